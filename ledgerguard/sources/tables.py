@@ -194,3 +194,20 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     df.write.mode(mode).parquet(path)
     return path
+
+
+def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` with its declared schema, failing when a column's
+    stored type differs from the declared one or a declared column is missing,
+    instead of converting values silently."""
+    path = table_path(data_dir, name)
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    for field in SCHEMAS[name].fields:
+        if field.name not in stored:
+            raise ValueError(f"{name}: column {field.name} is missing")
+        if stored[field.name] != field.dataType:
+            raise TypeError(
+                f"{name}.{field.name}: stored as {stored[field.name].simpleString()}, "
+                f"declared {field.dataType.simpleString()}"
+            )
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
