@@ -18,10 +18,14 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_key(requests, "seq")
 
 
-def judge_status_requests(bills: DataFrame, requests: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each request judged on its own from the invoice's stored status."""
+def judge_status_requests(
+    bills: DataFrame, requests: DataFrame, rules: DataFrame, keep: list[str] | None = None
+) -> DataFrame:
+    """Each request judged on its own from the invoice's stored status; the
+    ``keep`` columns of the requests are carried along."""
+    keep = keep or []
     found = bills.select(INVOICE_KEY, F.col("status").alias("old_status"), F.lit(True).alias("_found"))
-    pairs = requests.select("seq", INVOICE_KEY, "new_status").join(found, INVOICE_KEY, "left")
+    pairs = requests.select("seq", INVOICE_KEY, "new_status", *keep).join(found, INVOICE_KEY, "left")
     judged = TR.validate_transitions(pairs, status_rules(rules))
     missing = F.col("_found").isNull()
     return judged.select(
@@ -31,6 +35,7 @@ def judge_status_requests(bills: DataFrame, requests: DataFrame, rules: DataFram
         "new_status",
         (F.col("accepted") & ~missing).alias("accepted"),
         F.when(missing, F.lit(TR.NOT_FOUND)).otherwise(F.col("reason")).alias("reason"),
+        *keep,
     )
 
 

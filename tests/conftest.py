@@ -24,10 +24,8 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = local_session(cores="4", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = str(tmp_path_factory.mktemp("work"))
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(root)
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("work")))
     yield s
 
 
