@@ -3,7 +3,7 @@
 Each round every node takes the smallest label among itself and its
 neighbours, then jumps to its label's label (shortcutting), which roughly
 halves the remaining distance per round.  Labels are materialized with
-``checkpoint()`` each round so that the lineage stays short and a lost
+``materialize`` (a cached checkpoint) each round so that the lineage stays short and a lost
 executor only repeats one round.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerguard.session import ensure_checkpoint_dir
+from ledgerguard.session import ensure_checkpoint_dir, materialize
 
 MAX_ROUNDS = 200
 
@@ -27,28 +27,29 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .filter(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
+        .transform(materialize)
     )
     all_nodes = both.select(F.col("src").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.union(nodes.select("node"))
-    labels = all_nodes.distinct().withColumn("label", F.col("node")).checkpoint()
+    labels = all_nodes.distinct().withColumn("label", F.col("node")).transform(materialize)
     for _ in range(MAX_ROUNDS):
         spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).alias("_old")
+        )
+        hooked = (
+            labels.select("node", "label", F.col("label").alias("_old"))
+            .unionByName(spread)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         )
-        hooked = labels.union(spread).groupBy("node").agg(F.min("label").alias("label"))
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_up"))
         jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if not changed:
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"),
+            "_old",
+        ).transform(materialize)
+        labels = jumped.select("node", "label")
+        if not jumped.filter(F.col("label") != F.col("_old")).limit(1).count():
             return labels
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerguard.operators.common import checked_broadcast
-from ledgerguard.session import ensure_checkpoint_dir
+from ledgerguard.session import ensure_checkpoint_dir, materialize
 
 INVALID_TRANSITION = "INVALID_TRANSITION"
 NOT_FOUND = "NOT_FOUND"
@@ -167,7 +167,7 @@ def replay_transitions(
         .repartition("_key", "_chunk")
         .sortWithinPartitions("_key", "_chunk", "_seq")
         .mapInPandas(_variant_replayer(pairs, starts), T.StructType(fields))
-        .checkpoint()
+        .transform(materialize)
     )
 
     # 2. Compose the chunks of each key in order to find each chunk's start state.

@@ -10,7 +10,7 @@ from ledgerguard.operators import audits as A
 from ledgerguard.operators import changes as C
 from ledgerguard.operators import totals as TT
 from ledgerguard.plans.billing import INVOICE_KEY, TOTAL, amount, tables
-from ledgerguard.session import ensure_checkpoint_dir, run_folder
+from ledgerguard.session import ensure_checkpoint_dir, materialize, run_folder
 from ledgerguard.sources.tables import write_table
 
 LINE_ID = "invoice_line_id"
@@ -19,7 +19,7 @@ LINE_ID = "invoice_line_id"
 def judged_feed(spark: SparkSession, lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The distinct changes with their ``applied`` verdicts, materialized once."""
     ensure_checkpoint_dir(spark)
-    return C.judge_feed(lines, changes, LINE_ID).checkpoint()
+    return C.judge_feed(lines, changes, LINE_ID).transform(materialize)
 
 
 def upsert_line_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

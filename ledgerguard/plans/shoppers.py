@@ -12,7 +12,7 @@ from ledgerguard.operators import guards as G
 from ledgerguard.operators import requests as R
 from ledgerguard.operators.common import first_per_key
 from ledgerguard.plans.billing import tables
-from ledgerguard.session import ensure_checkpoint_dir, run_folder
+from ledgerguard.session import ensure_checkpoint_dir, materialize, run_folder
 from ledgerguard.sources.tables import write_table
 
 KEY, VALUE = "customer_id", "email"
@@ -55,7 +55,7 @@ def judge(shoppers: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests with their verdicts, materialized once."""
     ensure_checkpoint_dir(requests.sparkSession)
     verdicts = R.judge_requests(shoppers, requests, KEY, VALUE)
-    return requests.select("seq", "op", KEY, VALUE).join(verdicts, "seq").checkpoint()
+    return requests.select("seq", "op", KEY, VALUE).join(verdicts, "seq").transform(materialize)
 
 
 def insert_unique_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:

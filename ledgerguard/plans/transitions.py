@@ -9,7 +9,7 @@ from ledgerguard.operators import transitions as TR
 from ledgerguard.operators.common import first_per_key
 from ledgerguard.operators.guards import staged_constraints
 from ledgerguard.plans.billing import INVOICE_KEY, status_rules, tables
-from ledgerguard.session import run_folder
+from ledgerguard.session import materialize, run_folder
 from ledgerguard.sources.tables import write_table
 
 
@@ -138,7 +138,7 @@ def enforce_invoice_status(spark: SparkSession, data_dir: str, out_dir: str | No
     bills, rules = tables(spark, data_dir, "bills", "state_rules")
     requests = _requests(spark, data_dir)
     replayed = replay_requests(bills, requests, rules)
-    replayed = replayed.checkpoint()
+    replayed = replayed.transform(materialize)
     per_invoice = replayed.filter(F.col("reason").isNull() | (F.col("reason") != TR.NOT_FOUND)).groupBy(
         INVOICE_KEY
     ).agg(

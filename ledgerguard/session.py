@@ -22,6 +22,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "led
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -68,3 +69,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared work root for one run of ``job``."""
     return f"{work_root(spark)}/ledgerguard/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame that
+    reads it back, cutting the lineage; a lost executor later re-reads the
+    checkpoint instead of recomputing the steps before it.  An eager
+    checkpoint computes the rows once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
