@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerguard.operators.common import as_list, first_per_key
 from ledgerguard.operators.scans import chunk_span, dense_positions, last_before
+from ledgerguard.session import materialize
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
@@ -101,6 +102,8 @@ def judge_feed(
     feed = first_per_key(changes, seq).withColumn(
         "_id", F.coalesce(F.col(f"after.{id_field}"), F.col(f"before.{id_field}"))
     )
+    if not feed.isStreaming:
+        feed = materialize(feed)
     span = span or chunk_span(feed, seq)
     marker = F.when(F.col(op) == INSERT, F.lit(True)).when(F.col(op) == DELETE, F.lit(False))
     scanned = last_before(feed, "_id", seq, marker, "_was", span)

@@ -31,24 +31,15 @@ def last_before(df: DataFrame, key: str, seq: str, value: Column, name: str, spa
     chunk = F.floor(F.col(seq) / F.lit(span)).cast("long")
     d = df.withColumn("_chunk", chunk).withColumn("_v", value)
     inner = Window.partitionBy(key, "_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_in", F.last("_v", ignorenulls=True).over(inner))
-    ends = (
-        d.filter(F.col("_v").isNotNull())
-        .groupBy(key, "_chunk")
-        .agg(F.max_by("_v", F.col(seq)).alias("_end"))
+    scanned = d.withColumn("_in", F.last("_v", ignorenulls=True).over(inner))
+    # One summary row per chunk that holds rows (a key has at most MAX_CHUNKS):
+    # its last non-NULL value, carried forward to the chunks after it.
+    ends = d.groupBy(key, "_chunk").agg(
+        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col(seq))).alias("_end")
     )
-    return _join_carry(d, ends, key, name)
-
-
-def _join_carry(d: DataFrame, ends: DataFrame, key: str, name: str) -> DataFrame:
-    """Attach, to every row, the last chunk summary of an earlier chunk."""
-    # One row per chunk that holds rows; a key has at most MAX_CHUNKS of them.
-    outer = Window.partitionBy(key).orderBy("_chunk")
-    chunks = d.select(key, "_chunk").distinct().join(ends, [key, "_chunk"], "left")
-    chunks = chunks.withColumn(
-        "_carry", F.last("_end", ignorenulls=True).over(outer.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    out = d.join(chunks.select(key, "_chunk", "_carry"), [key, "_chunk"], "left")
+    outer = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(key, "_chunk", F.last("_end", ignorenulls=True).over(outer).alias("_carry"))
+    out = scanned.join(carry, [key, "_chunk"], "left")
     return out.withColumn(name, F.coalesce(F.col("_in"), F.col("_carry"))).drop("_chunk", "_v", "_in", "_carry")
 
 

@@ -139,6 +139,7 @@ def replay_transitions(
     ``state_after``.  A request for a key missing from ``initial`` is
     ``NOT_FOUND`` with NULL states.
     """
+    ensure_checkpoint_dir(requests.sparkSession)
     pairs = _rule_pairs(rules)
     starts = sorted({a for a, _ in pairs})
     span = _chunk_span(requests, seq, chunk_span)
@@ -149,11 +150,10 @@ def replay_transitions(
         "_key",
         "left",
     )
-    r = r.withColumn("_chunk", F.floor(F.col("_seq") / F.lit(span)).cast("long"))
+    r = r.withColumn("_chunk", F.floor(F.col("_seq") / F.lit(span)).cast("long")).transform(materialize)
     found = r.filter(F.col("_found").isNotNull())
 
     # 1. Replay every chunk from each non-trivial start state.
-    ensure_checkpoint_dir(requests.sparkSession)
     fields = [
         T.StructField("_seq", T.LongType()),
         T.StructField("_key", requests.schema[key].dataType),
