@@ -160,3 +160,40 @@ def reference_violations(
         "orphan_rows",
         F.when(F.col("orphan_rows") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)).alias("result"),
     )
+
+
+def check_total_change(
+    before: DataFrame,
+    after: DataFrame,
+    lines_before: DataFrame,
+    lines_after: DataFrame,
+    keys: DataFrame,
+    key: str,
+    total: str,
+    amount: Column,
+) -> DataFrame:
+    """For each key in ``keys`` present in both versions of the parents: did its
+    total move by exactly the change in its lines' sum, and does it now equal
+    its lines?  A NULL total before fails."""
+    picked = keys.select(key).distinct()
+    zero = F.lit(0).cast(MONEY_SUM)
+    cb = sum_by_key(lines_before.join(picked, key, "left_semi"), key, amount, "_cb")
+    ca = sum_by_key(lines_after.join(picked, key, "left_semi"), key, amount, "_ca")
+    j = (
+        after.select(key, F.col(total).alias("stored_after"))
+        .join(picked, key, "left_semi")
+        .join(before.select(key, F.col(total).alias("stored_before")), key)
+        .join(cb, key, "left")
+        .join(ca, key, "left")
+    )
+    calculated = F.coalesce(F.col("_ca"), zero)
+    expected = (F.col("stored_before") + calculated - F.coalesce(F.col("_cb"), zero)).cast(MONEY_SUM)
+    out = j.select(
+        key, "stored_before", "stored_after", calculated.cast(MONEY_SUM).alias("calculated_after"),
+        expected.alias("expected_after"),
+    )
+    ok = F.coalesce(
+        (F.col("stored_after") == F.col("expected_after")) & (F.col("stored_after") == F.col("calculated_after")),
+        F.lit(False),
+    )
+    return out.withColumn("result", F.when(ok, F.lit(PASS)).otherwise(F.lit(FAIL)))

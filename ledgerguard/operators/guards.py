@@ -25,18 +25,35 @@ def _verdict(df: DataFrame, reason: F.Column) -> DataFrame:
     return df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
-def guard_order(rows: DataFrame, earlier: str, later: str) -> DataFrame:
+class RejectedRows(ValueError):
+    """Raised in strict mode when any row is rejected; carries a sample."""
+
+
+def require_all_accepted(judged: DataFrame, sample: int = 5) -> DataFrame:
+    """Strict mode: run an action on the rejected rows and raise if there is
+    any, so that nothing is written when one row breaks a rule."""
+    bad = judged.filter(~F.col("accepted")).limit(sample).collect()
+    if bad:
+        raise RejectedRows(f"{len(bad)}+ rejected rows, for example: {[r.asDict() for r in bad]}")
+    return judged
+
+
+def guard_order(rows: DataFrame, earlier: str, later: str, strict: bool = False) -> DataFrame:
     """Reject rows whose ``later`` value strictly precedes ``earlier``.
 
-    Equal values pass, and so does a NULL on either side.
+    Equal values pass, and so does a NULL on either side.  With ``strict``,
+    any rejection raises instead.
     """
     bad = F.coalesce(F.col(later) < F.col(earlier), F.lit(False))
-    return _verdict(rows, F.when(bad, F.lit(ORDER_VIOLATION)))
+    judged = _verdict(rows, F.when(bad, F.lit(ORDER_VIOLATION)))
+    return require_all_accepted(judged) if strict else judged
 
 
-def guard_required(rows: DataFrame, col: str) -> DataFrame:
-    """Reject rows whose ``col`` is NULL or only U+0020 spaces."""
-    return _verdict(rows, F.when(is_blank(col), F.lit(REQUIRED)))
+def guard_required(rows: DataFrame, col: str, strict: bool = False) -> DataFrame:
+    """Reject rows whose ``col`` is NULL or only U+0020 spaces.  With
+    ``strict``, any rejection raises instead."""
+    judged = _verdict(rows, F.when(is_blank(col), F.lit(REQUIRED)))
+    return require_all_accepted(judged) if strict else judged
 
 
 def staged_constraints(
@@ -46,6 +63,7 @@ def staged_constraints(
     max_length: Mapping[str, int] | None = None,
     unique: Sequence[Sequence[str] | tuple[Sequence[str], str]] = (),
     base: DataFrame | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Check declared table constraints on rows about to be inserted.
 
@@ -93,5 +111,5 @@ def staged_constraints(
         df = df.withColumn(
             "reason", F.when(F.col("reason").isNull() & clash, F.lit(why)).otherwise(F.col("reason"))
         )
-    df = df.withColumn("accepted", F.col("reason").isNull())
-    return df.select(*rows.columns, "accepted", "reason")
+    df = df.withColumn("accepted", F.col("reason").isNull()).select(*rows.columns, "accepted", "reason")
+    return require_all_accepted(df) if strict else df

@@ -181,3 +181,18 @@ def request_groups(base: DataFrame, requests: DataFrame, key: str = "customer_id
     tagged = req.select(seq, key_node(F.col(key)).alias("node")).join(comps, "node")
     groups = tagged.groupBy("label").agg(F.min(seq).alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return tagged.join(groups, "label").select(seq, "group_id", "group_size")
+
+
+def insert_unique(base: DataFrame, requests: DataFrame, key: str = "customer_id", value: str = "email",
+                  seq: str = "seq", op: str = "op") -> DataFrame:
+    """Judge only the insert requests, each seeing the inserts accepted before it."""
+    return judge_requests(base, requests.filter(F.col(op) == INSERT), key, value, seq, op)
+
+
+def update_unique(base: DataFrame, requests: DataFrame, key: str = "customer_id", value: str = "email",
+                  seq: str = "seq", op: str = "op") -> DataFrame:
+    """Judge only the update requests, each seeing the updates accepted before it."""
+    return judge_requests(base, requests.filter(F.col(op) == UPDATE), key, value, seq, op)
+
+
+replay_unique = judge_requests

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerguard.functions.exprs import MONEY_SUM
 from ledgerguard.operators import audits as A
 from ledgerguard.operators import changes as C
 from ledgerguard.operators import totals as TT
@@ -129,29 +128,11 @@ def verify_total_maintenance(spark: SparkSession, data_dir: str, out_dir: str |
     bills, lines, changes = tables(spark, data_dir, "bills", "bill_lines", "line_changes")
     frozen = C.snapshot(spark, bills.select(INVOICE_KEY, F.col(TOTAL).alias("stored_before")), f"{out_dir}/before")
     new_lines, new_bills, touched = sync_tables(spark, bills, lines, changes, out_dir)
-    keys = touched.select(INVOICE_KEY)
-    calc_before = A.sum_by_key(lines.join(keys, INVOICE_KEY, "left_semi"), INVOICE_KEY, amount(), "_cb")
-    calc_after = A.sum_by_key(new_lines.join(keys, INVOICE_KEY, "left_semi"), INVOICE_KEY, amount(), "_ca")
-    zero = F.lit(0).cast(MONEY_SUM)
-    j = (
-        new_bills.filter(F.col("touched"))
-        .select(INVOICE_KEY, F.col(TOTAL).alias("stored_after"))
-        .join(frozen, INVOICE_KEY)
-        .join(calc_before, INVOICE_KEY, "left")
-        .join(calc_after, INVOICE_KEY, "left")
+    after = new_bills.filter(F.col("touched"))
+    return A.check_total_change(
+        frozen.withColumnRenamed("stored_before", TOTAL), after, lines, new_lines, touched, INVOICE_KEY, TOTAL,
+        amount(),
     )
-    calculated_after = F.coalesce(F.col("_ca"), zero)
-    expected = (F.col("stored_before") + calculated_after - F.coalesce(F.col("_cb"), zero)).cast(MONEY_SUM)
-    out = j.select(
-        INVOICE_KEY, "stored_before", "stored_after",
-        calculated_after.cast(MONEY_SUM).alias("calculated_after"),
-        expected.alias("expected_after"),
-    )
-    ok = F.coalesce(
-        (F.col("stored_after") == F.col("expected_after")) & (F.col("stored_after") == F.col("calculated_after")),
-        F.lit(False),
-    )
-    return out.withColumn("result", F.when(ok, F.lit(A.PASS)).otherwise(F.lit(A.FAIL)))
 
 
 VERIFY_TOTAL_MAINTENANCE_SQL = _APPLIED + """

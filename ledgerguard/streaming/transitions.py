@@ -47,33 +47,45 @@ def verdict_schema(key_type: T.DataType, key: str = "key") -> T.StructType:
 
 
 def _judge_with_state(pairs: set[tuple[str, str]]):
+    columns = ["seq", "key", "state_before", "new_status", "accepted", "reason", "state_after"]
+
     def judge(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs)).sort_values("_seq")
+        parts = list(pdfs)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts)
+        seqs = pdf["_seq"].tolist()
+        news = [None if v is None or v != v else v for v in pdf["_new"].tolist()]
+        order = sorted(range(len(seqs)), key=seqs.__getitem__)
         if state.exists:
             cur, last_seq, found = state.get
         else:
-            first = pdf.iloc[0]
-            cur = None if pd.isna(first["_init"]) else first["_init"]
-            last_seq, found = None, bool(first["_found"])
-        rows = []
+            init = pdf["_init"].iloc[0]
+            cur = None if init is None or init != init else init
+            last_seq, found = None, bool(pdf["_found"].iloc[0])
+        out = {c: [] for c in columns}
         newest = last_seq
-        for seq, new in zip(pdf["_seq"].tolist(), pdf["_new"].tolist()):
-            new = None if (new is None or (isinstance(new, float) and pd.isna(new))) else new
+        for i in order:
+            seq, new = seqs[i], news[i]
             if last_seq is not None and seq < last_seq:
-                rows.append((seq, key[0], cur, new, False, LATE, cur))
-                continue
-            newest = seq if newest is None else max(newest, seq)
-            if not found:
-                rows.append((seq, key[0], None, new, False, NOT_FOUND, None))
-                continue
-            before = cur
-            ok = cur is not None and new is not None and (cur == new or (cur, new) in pairs)
-            if ok:
-                cur = new
-            rows.append((seq, key[0], before, new, ok, None if ok else INVALID_TRANSITION, cur))
+                before, ok, why, after = cur, False, LATE, cur
+            else:
+                newest = seq if newest is None else max(newest, seq)
+                if not found:
+                    before, ok, why, after = None, False, NOT_FOUND, None
+                else:
+                    before = cur
+                    ok = cur is not None and new is not None and (cur == new or (cur, new) in pairs)
+                    if ok:
+                        cur = new
+                    why, after = (None if ok else INVALID_TRANSITION), cur
+            out["seq"].append(seq)
+            out["state_before"].append(before)
+            out["new_status"].append(new)
+            out["accepted"].append(ok)
+            out["reason"].append(why)
+            out["state_after"].append(after)
+        out["key"] = [key[0]] * len(order)
         state.update((cur, newest, found))
-        yield pd.DataFrame(rows, columns=["seq", "key", "state_before", "new_status", "accepted", "reason",
-                                          "state_after"])
+        yield pd.DataFrame(out, columns=columns)
 
     return judge
 

@@ -39,3 +39,13 @@ def test_duplicate_keys_quarantine_every_copy(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "c")], "k long, v string")
     got = {(r.k, r.v): r.violation for r in P.enforce_declared(rows, ["k", "v"], {"v": 1}, "k").collect()}
     assert got == {(1, "a"): "k PRIMARY KEY", (1, "b"): "k PRIMARY KEY", (2, None): "v NOT NULL", (3, "c"): None}
+
+
+def test_strict_guards_raise_before_writing(spark):
+    from ledgerguard.operators.guards import RejectedRows, guard_order, guard_required
+
+    rows = spark.createDataFrame([(1, "2000-01-01", "1990-01-01")], "id long, b string, h string")
+    with pytest.raises(RejectedRows):
+        guard_order(rows, "b", "h", strict=True)
+    fine = spark.createDataFrame([(1, "x")], "id long, email string")
+    assert guard_required(fine, "email", strict=True).count() == 1
