@@ -68,3 +68,26 @@ def dense_positions(df: DataFrame, order: str, name: str, span: int) -> DataFram
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_bucket", "_rn", "_offset")
     )
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str, span: int) -> DataFrame:
+    """``df`` plus column ``name``: the largest ``value`` among all rows with a
+    smaller ``order`` value (NULL for the first row).
+
+    Rows are scanned within fixed-width ranges of ``order``; each range adds
+    the maximum of the ranges before it, taken from one summary row per range.
+    """
+    bucket = F.floor(F.col(order) / F.lit(span)).cast("long")
+    d = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = d.withColumn("_in", F.max(value).over(inner))
+    tops = d.groupBy("_bucket").agg(F.max(value).alias("_top"))
+    carry = tops.select(
+        "_bucket",
+        F.max("_top").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    out = scanned.join(F.broadcast(carry), "_bucket")
+    best = F.when(F.col("_in").isNull(), F.col("_carry")).when(F.col("_carry").isNull(), F.col("_in")).otherwise(
+        F.greatest("_in", "_carry")
+    )
+    return out.withColumn(name, best).drop("_bucket", "_in", "_carry")

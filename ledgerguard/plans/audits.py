@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerguard.functions.exprs import MONEY_SUM, amount_sum, line_amount
 from ledgerguard.operators import audits as A
 from ledgerguard.operators.common import checked_broadcast
+from ledgerguard.operators.scans import chunk_span, running_max_before
 from ledgerguard.plans.billing import INVOICE_KEY, TOTAL, amount, known_states, status_rules, tables
 from ledgerguard.session import run_folder
 from ledgerguard.sources.tables import read_table, write_table
@@ -391,3 +392,50 @@ PREFLIGHT_INTEGRITY_CHECK_SQL = _CALCULATED + """
 SELECT check_name, CAST(violations AS BIGINT) AS violations, CASE WHEN violations = 0 THEN 'PASS' ELSE 'FAIL' END AS result
 FROM counts
 """
+
+
+def find_backdated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices dated earlier than some invoice with a smaller id: ids are
+    issued in time order, so such a date was back-dated or mistyped.  Each
+    row carries the latest date among the smaller ids."""
+    (bills,) = tables(spark, data_dir, "bills")
+    picked = bills.select(INVOICE_KEY, "invoice_date")
+    span = chunk_span(picked, INVOICE_KEY)
+    scanned = running_max_before(picked, INVOICE_KEY, "invoice_date", "latest_earlier_date", span)
+    return scanned.filter(F.col("invoice_date") < F.col("latest_earlier_date"))
+
+
+BACKDATED_INVOICES_SQL = """
+SELECT * FROM (
+  SELECT invoice_id, invoice_date,
+    max(invoice_date) OVER (ORDER BY invoice_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_date
+  FROM bills
+) WHERE invoice_date < latest_earlier_date
+"""
+
+
+def find_suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines whose factors cannot give a sensible amount, with the first
+    problem found: a NULL price, a NULL quantity, a quantity of zero or less,
+    or a negative price.  Total audits skip NULL products silently, so these
+    lines explain totals that look right but are not."""
+    (lines,) = tables(spark, data_dir, "bill_lines")
+    problem = (
+        F.when(F.col("unit_price").isNull(), F.lit("NULL_PRICE"))
+        .when(F.col("quantity").isNull(), F.lit("NULL_QUANTITY"))
+        .when(F.col("quantity") <= 0, F.lit("NON_POSITIVE_QUANTITY"))
+        .when(F.col("unit_price") < 0, F.lit("NEGATIVE_PRICE"))
+    )
+    return lines.select("invoice_line_id", INVOICE_KEY, problem.alias("problem")).filter(
+        F.col("problem").isNotNull()
+    )
+
+
+SUSPECT_LINES_SQL = """
+SELECT * FROM (
+  SELECT invoice_line_id, invoice_id,
+    CASE WHEN unit_price IS NULL THEN 'NULL_PRICE' WHEN quantity IS NULL THEN 'NULL_QUANTITY'
+         WHEN quantity <= 0 THEN 'NON_POSITIVE_QUANTITY' WHEN unit_price < 0 THEN 'NEGATIVE_PRICE' END AS problem
+  FROM bill_lines
+) WHERE problem IS NOT NULL
+"""

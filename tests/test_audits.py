@@ -21,6 +21,8 @@ CASES = [
     (P.top_invoices_by_lines, P.TOP_INVOICES_BY_LINES_SQL),
     (P.email_case_collisions, P.EMAIL_CASE_COLLISIONS_SQL),
     (P.preflight_integrity_check, P.PREFLIGHT_INTEGRITY_CHECK_SQL),
+    (P.find_backdated_invoices, P.BACKDATED_INVOICES_SQL),
+    (P.find_suspect_lines, P.SUSPECT_LINES_SQL),
 ]
 
 
@@ -29,3 +31,12 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(sql, d))
+
+
+def test_running_max_crosses_ranges(spark):
+    from ledgerguard.operators.scans import running_max_before
+
+    rows = spark.createDataFrame([(i, v) for i, v in [(1, 5), (2, 3), (7, 9), (8, 1), (15, 2), (16, 20)]],
+                                 "k long, v long")
+    got = {r.k: r.m for r in running_max_before(rows, "k", "v", "m", span=5).collect()}
+    assert got == {1: None, 2: 5, 7: 5, 8: 9, 15: 9, 16: 9}
