@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerguard.operators import guards as G
-from ledgerguard.plans.billing import INVOICE_KEY, TOTAL, amount, status_rules, tables
+from ledgerguard.plans.billing import INVOICE_KEY, amount, status_rules, tables
 from ledgerguard.plans.transitions import judge_status_requests
 from ledgerguard.session import run_folder
 from ledgerguard.sources.tables import SCHEMAS, stream_table, table_path
@@ -139,19 +139,15 @@ def stream_hourly_status_verdicts(
 def stream_invoice_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Lines and totals kept current from the line change stream; the latest
-    published totals with whether any batch touched each invoice."""
+    """Lines and totals kept current from the line change stream; the current
+    totals with whether any batch touched each invoice."""
     out = out_dir or run_folder(spark, "stream_invoice_totals")
     bills, lines = tables(spark, data_dir, "bills", "bill_lines")
-    q = ST.stream_totals(
+    run_to_end(ST.stream_totals(
         _feed(spark, data_dir, "line_changes", max_files_per_trigger), bills, lines, out, f"{out}/_checkpoint",
-        amount(), key=INVOICE_KEY, total=TOTAL,
-    )
-    run_to_end(q)
-    latest = ST.latest_version(spark, out, "bills")
-    if latest is None:
-        return bills.select(INVOICE_KEY, TOTAL, F.lit(False).alias("touched"))
-    return latest.select(INVOICE_KEY, TOTAL, "touched")
+        amount(),
+    ))
+    return ST.current_totals(spark, bills, out)
 
 
 def stream_customer_requests(

@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerguard.operators import changes as C
 from ledgerguard.operators import requests as R
-from ledgerguard.streaming.sinks import publish, write_batch
-from ledgerguard.streaming.totals import LOG, published_before, version_path
+from ledgerguard.streaming.sinks import LOG, publish, published_before, version_path, write_batch
 
 LATE = "LATE"
 

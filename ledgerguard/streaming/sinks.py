@@ -47,3 +47,25 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+LOG = "_commits"
+
+
+def version_path(root: str, batch_id: int, table: str) -> str:
+    """The folder of ``table`` as written by micro-batch ``batch_id``."""
+    return f"{root}/v/batch_id={batch_id}/{table}"
+
+
+def published_before(spark: SparkSession, root: str, batch_id: int):
+    """The newest batch id published under ``root`` before ``batch_id``, or None.
+
+    A batch replayed after a failure starts from the version published
+    before it, so it computes the same output again."""
+    try:
+        log = spark.read.parquet(f"{root}/{LOG}")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    return log.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]

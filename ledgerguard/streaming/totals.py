@@ -1,46 +1,49 @@
 """Invoice lines and totals kept current from a line change stream.
 
-Each micro-batch reads the last published version of both tables, applies
-its changes in seq order, recomputes the touched totals, writes both new
-tables under its batch id and only then publishes the version in a commit
-log.  A batch replayed after a failure starts again from the version
-published before it and overwrites its own folders, so no change is lost
-or applied twice.  Each line remembers the seq of its last applied change,
-and a change older than that, arriving in a later batch, is skipped.
+Each micro-batch works vectorized with the batch operators and writes only
+what it changed, so its writes are proportional to the micro-batch:
+
+1. The current state of the lines it names: the stored lines, overridden by
+   the newest state written for them by earlier batches.
+2. Its changes are judged in seq order against that state (a repeated seq,
+   or one not above the last change applied to its line in an earlier
+   batch, is skipped), and the new state of every changed line is written.
+3. Per invoice, the change in the exact sum of its lines is written; a
+   touched invoice's total becomes its stored line sum plus all sum changes
+   so far, which is the sum of its current lines, and is written too.
+4. The batch id is published last.
+
+Every folder is written under the batch id, and a batch replayed after a
+failure reads only what was published before it, so it writes the same
+output again.  The per-batch history it reads (changed lines and sum
+changes) grows with the changes processed, not with the tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerguard.functions.exprs import MONEY_SUM
 from ledgerguard.operators import changes as C
-from ledgerguard.operators import totals as TT
-from ledgerguard.streaming.sinks import publish
+from ledgerguard.operators.audits import sum_by_key
+from ledgerguard.operators.totals import money_cast
+from ledgerguard.streaming.sinks import LOG, publish, published_before, write_batch
 
-LOG = "_commits"
+LINE_ID, KEY = "invoice_line_id", "invoice_id"
 
 
-def version_path(root: str, batch_id: int, table: str) -> str:
-    return f"{root}/v/batch_id={batch_id}/{table}"
+def _history(spark: SparkSession, path: str, upto: int | None) -> DataFrame | None:
+    """The rows written under ``path`` by batches up to ``upto``."""
+    if upto is None:
+        return None
+    return spark.read.parquet(path).filter(F.col("batch_id") <= upto)
 
 
-def published_before(spark: SparkSession, root: str, batch_id: int):
-    """The newest version published by a batch earlier than ``batch_id``."""
-    try:
-        log = spark.read.parquet(f"{root}/{LOG}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-    row = log.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    return row
-
-
-def latest_version(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    v = published_before(spark, root, 1 << 62)
-    return None if v is None else spark.read.parquet(version_path(root, v, table))
+def _newest(df: DataFrame, key: str) -> DataFrame:
+    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
+    return df.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def stream_totals(
@@ -50,67 +53,102 @@ def stream_totals(
     root: str,
     checkpoint: str,
     amount: Column,
-    id_field: str = "invoice_line_id",
-    key: str = "invoice_id",
-    total: str = "total",
-    seq: str = "seq",
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Keep ``lines`` and the ``total`` of ``bills`` current from a change stream.
+    """Keep the billing lines and totals current from a change stream.
 
-    Versions are written under ``root``; :func:`latest_version` reads the
-    newest published one (``bills`` carries a ``touched`` flag, ``lines`` a
-    ``present`` flag and the ``last_seq`` applied to each line).
+    Writes ``<root>/lines`` (changed line states), ``<root>/sums`` (per-invoice
+    line-sum changes) and ``<root>/totals`` (recomputed totals) per batch, and
+    the commit log ``<root>/_commits``.
     """
+    spark = changes.sparkSession
     line_cols = lines.columns
-    bill_cols = bills.columns
+    base = bills.select(KEY, F.col("total").alias("stored_total")).join(
+        sum_by_key(lines, KEY, amount, "stored_sum"), KEY, "left"
+    ).withColumn("stored_sum", F.coalesce(F.col("stored_sum"), F.lit(0).cast(MONEY_SUM)))
+    base.write.mode("overwrite").parquet(f"{root}/_base")
+    total_type = bills.schema["total"].dataType
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         prev = published_before(spark, root, batch_id)
-        if prev is None:
-            state = lines.withColumn("present", F.lit(True)).withColumn("last_seq", F.lit(None).cast("long"))
-            totals = bills.withColumn("touched", F.lit(False))
-        else:
-            state = spark.read.parquet(version_path(root, prev, "lines"))
-            totals = spark.read.parquet(version_path(root, prev, "bills"))
-        feed = batch.withColumn("_id", F.coalesce(F.col(f"after.{id_field}"), F.col(f"before.{id_field}")))
-        seen = state.select(F.col(id_field).alias("_id"), F.col("last_seq").alias("_last"))
-        fresh = feed.join(seen, "_id", "left").filter(
-            F.col("_last").isNull() | (F.col(seq) > F.col("_last"))
-        ).drop("_id", "_last")
-        present = state.filter(F.col("present")).select(*line_cols)
-        judged = C.judge_feed(present, fresh, id_field, seq=seq).persist()
+        feed = batch.withColumn("_id", F.coalesce(F.col(f"after.{LINE_ID}"), F.col(f"before.{LINE_ID}")))
+        ids = feed.select(F.col("_id").alias(LINE_ID)).distinct()
+        stored = lines.join(ids, LINE_ID, "left_semi").withColumn("present", F.lit(True)).withColumn(
+            "last_seq", F.lit(None).cast("long")
+        )
+        changed = _history(spark, f"{root}/lines", prev)
+        if changed is not None:
+            newest = _newest(changed.join(ids, LINE_ID, "left_semi"), LINE_ID).drop("batch_id")
+            stored = stored.join(newest.select(LINE_ID), LINE_ID, "left_anti").unionByName(newest)
+        current = stored.persist()
+        seen = current.select(F.col(LINE_ID).alias("_id"), F.col("last_seq").alias("_last"))
+        fresh = feed.join(seen, "_id", "left").filter(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
+        fresh = fresh.drop("_id", "_last")
+        present = current.filter(F.col("present")).select(*line_cols)
+        judged = C.judge_feed(present, fresh, LINE_ID).persist()
         last = (
             judged.filter(F.col("applied"))
             .groupBy("_id")
             .agg(
-                F.max_by(F.struct(F.col("op").alias("_op"), F.col("after").alias("_after")), F.col(seq)).alias("_l"),
-                F.max(seq).alias("_seq"),
+                F.max_by(F.struct(F.col("op").alias("_op"), F.col("after").alias("_after")), F.col("seq")).alias("_l"),
+                F.max("seq").alias("last_seq"),
             )
         )
-        kept = state.join(last.select(F.col("_id").alias(id_field)), id_field, "left_anti")
-        changed = last.select(
-            *[F.coalesce(F.col(f"_l._after.{c}"), F.lit(None)).alias(c) for c in line_cols],
+        new_state = last.select(
+            F.col("_id").alias(LINE_ID),
+            *[F.col(f"_l._after.{c}").alias(c) for c in line_cols if c != LINE_ID],
             (F.col("_l._op") != C.DELETE).alias("present"),
-            F.col("_seq").alias("last_seq"),
-            F.col("_id"),
-        ).withColumn(id_field, F.col("_id")).drop("_id")
-        new_state = kept.unionByName(changed.select(*kept.columns))
-        new_state.write.mode("overwrite").parquet(version_path(root, batch_id, "lines"))
-        written = spark.read.parquet(version_path(root, batch_id, "lines"))
-        touched = C.touched_keys(judged, key)
-        maintained = TT.maintain_totals(
-            totals.select(*bill_cols), written.filter(F.col("present")).select(*line_cols), touched, key, total, amount
+            "last_seq",
+        )
+        write_batch(new_state, f"{root}/lines", batch_id)
+        written = spark.read.parquet(f"{root}/lines/batch_id={batch_id}")
+
+        # Sum changes: each changed line leaves its start invoice and joins its end invoice.
+        start = current.join(written.select(LINE_ID), LINE_ID, "left_semi").filter(F.col("present"))
+        moves = start.select(KEY, (-amount).alias("_d")).unionByName(
+            written.filter(F.col("present")).select(KEY, amount.alias("_d"))
         )
-        flags = totals.select(key, F.col("touched").alias("_was"))
-        new_totals = maintained.join(flags, key, "left").withColumn(
-            "touched", F.col("touched") | F.coalesce(F.col("_was"), F.lit(False))
-        ).drop("_was")
-        new_totals.write.mode("overwrite").parquet(version_path(root, batch_id, "bills"))
+        sums = moves.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+            F.coalesce(F.sum("_d"), F.lit(0)).cast(MONEY_SUM).alias("delta")
+        )
+        write_batch(sums, f"{root}/sums", batch_id)
+
+        touched = C.touched_keys(judged, KEY).select(KEY)
+        all_sums = spark.read.parquet(f"{root}/sums").filter(F.col("batch_id") <= batch_id)
+        so_far = all_sums.join(touched, KEY, "left_semi").groupBy(KEY).agg(F.sum("delta").alias("_moved"))
+        totals = (
+            spark.read.parquet(f"{root}/_base")
+            .join(touched, KEY, "left_semi")
+            .join(so_far, KEY, "left")
+            .select(
+                KEY,
+                money_cast(
+                    F.col("stored_sum") + F.coalesce(F.col("_moved"), F.lit(0).cast(MONEY_SUM)), total_type
+                ).alias("total"),
+            )
+        )
+        write_batch(totals, f"{root}/totals", batch_id)
         judged.unpersist()
+        current.unpersist()
         publish(spark, f"{root}/{LOG}", batch_id)
 
-    writer = changes.dropDuplicates([seq]).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = changes.dropDuplicates(["seq"]).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
+
+
+def current_totals(spark: SparkSession, bills: DataFrame, root: str) -> DataFrame:
+    """Every bill with its current total and whether any batch touched it."""
+    try:
+        emitted = spark.read.parquet(f"{root}/totals")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return bills.select(KEY, "total", F.lit(False).alias("touched"))
+        raise
+    latest = _newest(emitted, KEY).select(KEY, F.col("total").alias("_total"))
+    j = bills.select(KEY, "total").join(latest, KEY, "left")
+    return j.select(
+        KEY,
+        F.when(F.col("_total").isNotNull(), F.col("_total")).otherwise(F.col("total")).alias("total"),
+        F.col("_total").isNotNull().alias("touched"),
+    )
