@@ -116,7 +116,7 @@ def stream_status_transitions(
     bills, rules = tables(spark, data_dir, "bills", "state_rules")
     q = STR.stream_transitions(
         _feed(spark, data_dir, "status_requests", max_files_per_trigger),
-        bills.select(INVOICE_KEY, "status"), status_rules(rules), f"{out}/verdicts", f"{out}/_checkpoint",
+        bills.select(INVOICE_KEY, "status"), status_rules(rules), out, f"{out}/_checkpoint",
     )
     run_to_end(q)
     schema = STR.verdict_schema(T.LongType(), INVOICE_KEY)

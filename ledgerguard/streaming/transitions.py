@@ -1,36 +1,28 @@
 """Status requests judged as they arrive, against each key's last accepted state.
 
-The state of a key (its last accepted status, the last seq judged for it
-and whether the key exists) lives in the streaming state store and never
-expires: forgetting a final state would reopen it.  A request whose seq is
-below the last seq judged for its key in an earlier micro-batch is
-``LATE`` and changes nothing.
+Each micro-batch starts every key it names from the newest state written by
+earlier batches (its last accepted status and the last seq judged for it),
+or from the stored status for a key seen for the first time.  A request
+whose seq is below that last judged seq is ``LATE`` and changes nothing; the
+others are replayed with the batch replay, which splits a hot key into
+seq-range chunks.  Verdicts and the changed key states are written under
+the batch id and the batch is published last, so a replayed batch writes
+the same output.  States never expire: forgetting a final state would
+reopen it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerguard.operators.transitions import INVALID_TRANSITION, NOT_FOUND, _rule_pairs
-from ledgerguard.streaming.sinks import write_batch
+from ledgerguard.operators.transitions import NOT_FOUND, replay_transitions
+from ledgerguard.streaming.sinks import LOG, publish, published_before, write_batch
 
 LATE = "LATE"
 
-_STATE = T.StructType(
-    [
-        T.StructField("cur", T.StringType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("found", T.BooleanType()),
-    ]
-)
-
 
 def verdict_schema(key_type: T.DataType, key: str = "key") -> T.StructType:
     return T.StructType(
@@ -46,55 +38,19 @@ def verdict_schema(key_type: T.DataType, key: str = "key") -> T.StructType:
     )
 
 
-def _judge_with_state(pairs: set[tuple[str, str]]):
-    columns = ["seq", "key", "state_before", "new_status", "accepted", "reason", "state_after"]
-
-    def judge(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = list(pdfs)
-        pdf = parts[0] if len(parts) == 1 else pd.concat(parts)
-        seqs = pdf["_seq"].tolist()
-        news = [None if v is None or v != v else v for v in pdf["_new"].tolist()]
-        order = sorted(range(len(seqs)), key=seqs.__getitem__)
-        if state.exists:
-            cur, last_seq, found = state.get
-        else:
-            init = pdf["_init"].iloc[0]
-            cur = None if init is None or init != init else init
-            last_seq, found = None, bool(pdf["_found"].iloc[0])
-        out = {c: [] for c in columns}
-        newest = last_seq
-        for i in order:
-            seq, new = seqs[i], news[i]
-            if last_seq is not None and seq < last_seq:
-                before, ok, why, after = cur, False, LATE, cur
-            else:
-                newest = seq if newest is None else max(newest, seq)
-                if not found:
-                    before, ok, why, after = None, False, NOT_FOUND, None
-                else:
-                    before = cur
-                    ok = cur is not None and new is not None and (cur == new or (cur, new) in pairs)
-                    if ok:
-                        cur = new
-                    why, after = (None if ok else INVALID_TRANSITION), cur
-            out["seq"].append(seq)
-            out["state_before"].append(before)
-            out["new_status"].append(new)
-            out["accepted"].append(ok)
-            out["reason"].append(why)
-            out["state_after"].append(after)
-        out["key"] = [key[0]] * len(order)
-        state.update((cur, newest, found))
-        yield pd.DataFrame(out, columns=columns)
-
-    return judge
+def _newest_states(spark: SparkSession, root: str, upto: int | None, keys: DataFrame, key: str) -> DataFrame | None:
+    if upto is None:
+        return None
+    written = spark.read.parquet(f"{root}/states").filter(F.col("batch_id") <= upto).join(keys, key, "left_semi")
+    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
+    return written.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn", "batch_id")
 
 
 def stream_transitions(
     requests: DataFrame,
     initial: DataFrame,
     rules: DataFrame,
-    out_path: str,
+    root: str,
     checkpoint: str,
     key: str = "invoice_id",
     seq: str = "seq",
@@ -102,27 +58,49 @@ def stream_transitions(
     state: str = "status",
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Judge a stream of requests per key in seq order and append one verdict
-    row per distinct seq to ``out_path``.
+    """Judge a stream of requests per key in seq order; verdicts go to
+    ``<root>/verdicts`` and key states to ``<root>/states``.
 
     ``initial`` (static) gives each key's first state; a key missing from it
     gets ``NOT_FOUND``.  Repeated seqs are judged once, even across batches.
     """
-    pairs = set(_rule_pairs(rules))
-    key_type = requests.schema[key].dataType
-    joined = (
-        requests.dropDuplicates([seq])
-        .select(F.col(seq).alias("_seq"), F.col(key), F.col(new).alias("_new"))
-        .join(initial.select(key, F.col(state).alias("_init"), F.lit(True).alias("_found")), key, "left")
-        .withColumn("_found", F.coalesce(F.col("_found"), F.lit(False)))
-    )
-    judged = joined.groupBy(key).applyInPandasWithState(
-        _judge_with_state(pairs), verdict_schema(key_type), _STATE, "append", GroupStateTimeout.NoTimeout
-    ).withColumnRenamed("key", key)
+    spark = requests.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_path, batch_id)
-
-    writer = judged.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+        prev = published_before(spark, root, batch_id)
+        reqs = batch.select(seq, key, new).persist()
+        keys = reqs.select(key).distinct()
+        stored = initial.select(key, F.col(state).alias("status")).join(keys, key, "left_semi").withColumn(
+            "found", F.lit(True)
+        ).withColumn("last_seq", F.lit(None).cast("long"))
+        newest = _newest_states(spark, root, prev, keys, key)
+        current = stored if newest is None else stored.join(newest.select(key), key, "left_anti").unionByName(
+            newest.select(key, "status", "found", "last_seq")
+        )
+        current = current.persist()
+        tagged = reqs.join(current.select(key, "status", "last_seq"), key, "left")
+        late = tagged.filter(F.col("last_seq").isNotNull() & (F.col(seq) < F.col("last_seq"))).select(
+            seq, key, F.col("status").alias("state_before"), new, F.lit(False).alias("accepted"),
+            F.lit(LATE).alias("reason"), F.col("status").alias("state_after"),
+        )
+        timely = tagged.filter(F.col("last_seq").isNull() | (F.col(seq) >= F.col("last_seq"))).select(seq, key, new)
+        judged = replay_transitions(
+            timely, current.filter(F.col("found")).select(key, "status"), rules, key=key, seq=seq, new=new,
+            state="status",
+        )
+        verdicts = judged.unionByName(late)
+        write_batch(verdicts, f"{root}/verdicts", batch_id)
+        done = spark.read.parquet(f"{root}/verdicts/batch_id={batch_id}").filter(F.col("reason").isNull() | (F.col("reason") != LATE))
+        states = done.groupBy(key).agg(
+            F.max_by("state_after", F.col(seq)).alias("status"),
+            F.max(seq).alias("last_seq"),
+            F.max(F.when(F.col("reason") == NOT_FOUND, F.lit(0)).otherwise(F.lit(1))).cast("boolean").alias("found"),
+        )
+        write_batch(states, f"{root}/states", batch_id)
+        current.unpersist()
+        reqs.unpersist()
+        publish(spark, f"{root}/{LOG}", batch_id)
+
+    writer = requests.dropDuplicates([seq]).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()

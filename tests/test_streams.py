@@ -90,3 +90,52 @@ def test_many_batches_and_restart_equal_batch_job(spark, name, tmp_path):
     got = getattr(streams, name)(spark, d, out_dir=out, max_files_per_trigger=1).toPandas()
     want = batch_result(spark, name, d)
     assert rows_of(got) == rows_of(want)
+
+
+def late_model(bills, rules, batches):
+    """Streaming rules one request at a time: each batch in seq order, LATE below
+    the last seq judged for the key in an earlier batch."""
+    state = dict(bills)
+    last: dict = {}
+    seen: set = set()
+    out = {}
+    for rows in batches:
+        fresh = sorted({r[0]: r for r in rows if r[0] not in seen}.values())
+        seen |= {r[0] for r in fresh}
+        newest = dict(last)
+        for seq, key, new in fresh:
+            cur = state.get(key)
+            if key in last and seq < last[key]:
+                out[seq] = (cur, False, "LATE", cur)
+                continue
+            newest[key] = max(newest.get(key, seq), seq)
+            if key not in state:
+                out[seq] = (None, False, "NOT_FOUND", None)
+                continue
+            ok = cur is not None and new is not None and (cur == new or (cur, new) in rules)
+            if ok:
+                state[key] = new
+            out[seq] = (cur, ok, None if ok else "INVALID_TRANSITION", state[key])
+        last = newest
+    return out
+
+
+def test_late_status_requests_follow_streaming_rules(spark, tmp_path):
+    src = data_dir("sf0.001")
+    d = str(tmp_path / "data")
+    parts = split_copy(src, d, "status_requests", "seq", 3)
+    order = [parts[2], parts[0], parts[1]]
+    for i, part in enumerate(order):
+        write_part(d, "status_requests", i, part)
+    got = streams.stream_status_transitions(spark, d, out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+    got = {r.seq: (r.state_before, r.accepted, r.reason, r.state_after) for r in got.collect()}
+    bills = duck("SELECT invoice_id, status FROM bills", d)
+    rules = duck("SELECT from_state, to_state FROM state_rules WHERE table_name = 'bills' AND column_name = 'status'", d)
+    batches = [list(zip(p.column("seq").to_pylist(), p.column("invoice_id").to_pylist(), p.column("new_status").to_pylist()))
+               for p in order]
+    expected = late_model(
+        [(k, None if s is None or s != s else s) for k, s in bills.itertuples(index=False)],
+        set(rules.itertuples(index=False, name=None)), batches,
+    )
+    assert got == expected
+    assert any(v[2] == "LATE" for v in got.values())
