@@ -1,25 +1,45 @@
 """Shopper insert and e-mail requests judged as they arrive.
 
-Each micro-batch is judged with the batch rules against the shoppers
-version published by the batches before it; the new shoppers version, the
-verdicts and the quarantine are written under the batch id and published
-last, so a replayed batch is harmless.  A request whose seq is below the
-highest seq judged in an earlier batch is ``LATE`` and changes nothing.
+Each micro-batch is judged with the batch rules against the current
+shoppers: the stored rows overridden by the newest rows written by earlier
+batches.  It writes only the shopper rows it changed, its verdicts and its
+quarantine under its batch id, and publishes the batch last, with the
+highest seq judged so far; a replayed batch reads only what was published
+before it.  A request whose seq is below the highest seq judged in an
+earlier batch is ``LATE`` and changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerguard.operators import changes as C
 from ledgerguard.operators import requests as R
-from ledgerguard.streaming.sinks import LOG, publish, published_before, version_path, write_batch
+from ledgerguard.streaming.sinks import LOG, publish, published_before, write_batch
 
 LATE = "LATE"
 
 
+def current_shoppers(spark: SparkSession, shoppers: DataFrame, root: str, upto: int | None = None,
+                     key: str = "customer_id") -> DataFrame:
+    """The stored shoppers overridden by the newest rows written by batches up
+    to ``upto`` (all published batches when None)."""
+    try:
+        written = spark.read.parquet(f"{root}/shoppers")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return shoppers
+        raise
+    if upto is not None:
+        written = written.filter(F.col("batch_id") <= upto)
+    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
+    latest = written.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).select(
+        *shoppers.columns
+    )
+    return shoppers.join(latest.select(key), key, "left_anti").unionByName(latest)
+
+
 def stream_requests(
     requests: DataFrame,
     shoppers: DataFrame,
@@ -31,17 +51,17 @@ def stream_requests(
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Judge a stream of insert and update requests; verdicts go to
-    ``<root>/verdicts``, rejected requests to ``<root>/quarantine`` and each
-    shoppers version to ``<root>/v/batch_id=<n>/shoppers``."""
+    ``<root>/verdicts``, rejected requests to ``<root>/quarantine`` and the
+    changed shopper rows to ``<root>/shoppers``."""
+    spark = requests.sparkSession
     cols = shoppers.columns
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         prev = published_before(spark, root, batch_id)
         if prev is None:
             current, high = shoppers, None
         else:
-            current = spark.read.parquet(version_path(root, prev, "shoppers"))
+            current = current_shoppers(spark, shoppers, root, prev, key)
             high = spark.read.parquet(f"{root}/{LOG}").filter(F.col("batch_id") == prev).first()["max_seq"]
         batch = batch.persist()
         late = batch.filter(F.col(seq) < F.lit(high)) if high is not None else batch.limit(0)
@@ -49,18 +69,26 @@ def stream_requests(
         judged = timely.select(seq, "op", key, value).join(R.judge_requests(current, timely, key, value), seq)
         judged = judged.unionByName(
             late.select(seq, "op", key, value, F.lit(False).alias("accepted"), F.lit(LATE).alias("reason"))
-        ).persist()
-        accepted = judged.filter(F.col("accepted")).select(seq)
-        ins = timely.filter(F.col("op") == R.INSERT).join(accepted, seq, "left_semi")
-        upd = timely.filter(F.col("op") == R.UPDATE).join(accepted, seq, "left_semi")
-        grown = C.update_rows(C.insert_rows(current, ins), upd.select(seq, key, value), key, seq=seq)
-        grown.select(*cols).write.mode("overwrite").parquet(version_path(root, batch_id, "shoppers"))
+        )
         write_batch(judged.select(seq, "op", key, "accepted", "reason"), f"{root}/verdicts", batch_id)
-        write_batch(batch.join(judged.filter(~F.col("accepted")).select(seq, "reason"), seq), f"{root}/quarantine",
+        verdicts = spark.read.parquet(f"{root}/verdicts/batch_id={batch_id}")
+        accepted = verdicts.filter(F.col("accepted")).select(seq)
+        inserts = timely.filter(F.col("op") == R.INSERT).join(accepted, seq, "left_semi")
+        updates = timely.filter(F.col("op") == R.UPDATE).join(accepted, seq, "left_semi")
+        new_rows = inserts.select(*[c for c in cols if c in inserts.columns]).unionByName(
+            shoppers.limit(0).select(*[c for c in cols if c in inserts.columns]), allowMissingColumns=True
+        )
+        new_rows = new_rows.select(*[F.col(c) if c in new_rows.columns else F.lit(None).cast(shoppers.schema[c].dataType).alias(c)
+                                     for c in cols])
+        last_email = updates.groupBy(key).agg(F.max_by(value, F.col(seq)).alias("_email"))
+        grown = current.unionByName(new_rows)
+        changed = grown.join(last_email, key).withColumn(value, F.col("_email")).drop("_email")
+        touched = new_rows.join(last_email.select(key), key, "left_anti").unionByName(changed)
+        write_batch(touched.select(*cols), f"{root}/shoppers", batch_id)
+        write_batch(batch.join(verdicts.filter(~F.col("accepted")).select(seq, "reason"), seq), f"{root}/quarantine",
                     batch_id)
         top = timely.agg(F.max(seq)).first()[0]
         newest = max(x for x in (high, top) if x is not None) if (high is not None or top is not None) else None
-        judged.unpersist()
         batch.unpersist()
         publish(spark, f"{root}/{LOG}", batch_id, max_seq=newest)
 
