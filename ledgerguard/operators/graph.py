@@ -1,6 +1,6 @@
 """Connected components of an edge list, as iterated Spark joins.
 
-Each round every node takes the smallest label among itself and its
+Each round every node twice takes the smallest label among itself and its
 neighbours, then jumps to its label's label (shortcutting), which roughly
 halves the remaining distance per round.  Labels are materialized with
 ``materialize`` (a cached checkpoint) each round so that the lineage stays short and a lost
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerguard.session import ensure_checkpoint_dir, materialize
 
 MAX_ROUNDS = 200
+HOPS_PER_ROUND = 2
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
@@ -34,15 +35,17 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         all_nodes = all_nodes.union(nodes.select("node"))
     labels = all_nodes.distinct().withColumn("label", F.col("node")).transform(materialize)
     for _ in range(MAX_ROUNDS):
-        spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).alias("_old")
-        )
-        hooked = (
-            labels.select("node", "label", F.col("label").alias("_old"))
-            .unionByName(spread)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
-        )
+        # Two hops of min-label propagation, then one shortcut, per checkpoint.
+        hooked = labels.select("node", "label", F.col("label").alias("_old"))
+        for _hop in range(HOPS_PER_ROUND):
+            spread = both.join(hooked.select(F.col("node").alias("src"), "label"), "src").select(
+                F.col("dst").alias("node"), "label", F.lit(None).alias("_old")
+            )
+            hooked = (
+                hooked.unionByName(spread)
+                .groupBy("node")
+                .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
+            )
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_up"))
         jumped = hooked.join(parent, "label", "left").select(
             "node",

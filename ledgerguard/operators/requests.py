@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from ledgerguard.functions.exprs import is_blank
 from ledgerguard.operators.common import first_per_key
 from ledgerguard.operators.graph import connected_components
+from ledgerguard.session import materialize
 
 INSERT, UPDATE = "INSERT", "UPDATE"
 REQUIRED, DUPLICATE, DUPLICATE_KEY = "REQUIRED", "DUPLICATE", "DUPLICATE_KEY"
@@ -140,6 +141,8 @@ def judge_requests(
     rows = rows.join(named, "_key", "left_semi").join(frozen, "_value", "left").withColumn(
         "_frozen", F.col("_frozen").isNotNull()
     )
+    if not req.isStreaming:
+        req, rows = materialize(req), materialize(rows)
     links = F.col("_blank") | F.col("_frozen")
     edges = (
         req.filter(~links).select(key_node(F.col("_key")).alias("src"), value_node(F.col("_value")).alias("dst"))
