@@ -185,8 +185,9 @@ def reset_invoice_status(spark: SparkSession, data_dir: str, out_dir: str | None
     new bills table is written and its invoice, status and update flag returned."""
     out_dir = out_dir or run_folder(spark, "reset_invoice_status")
     bills, requests = tables(spark, data_dir, "bills", "status_requests")
-    written = write_table(reset_status(bills, requests), f"{out_dir}/bills")
-    return spark.read.parquet(written).select(INVOICE_KEY, "status", "updated")
+    reset = materialize(reset_status(bills, requests))
+    write_table(reset.select(*bills.columns), f"{out_dir}/bills")
+    return reset.select(INVOICE_KEY, "status", "updated")
 
 
 RESET_INVOICE_STATUS_SQL = """
