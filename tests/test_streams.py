@@ -66,9 +66,10 @@ def write_part(dst, table, i, part):
     pq.write_table(part, os.path.join(folder, f"part-{i:04d}.parquet"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", list(FEEDS))
-def test_single_batch_equals_batch_job(spark, name, tmp_path):
-    d = data_dir("sf0.001")
+def test_single_batch_equals_batch_job(spark, name, folder, tmp_path):
+    d = data_dir(folder)
     got = getattr(streams, name)(spark, d, out_dir=str(tmp_path / "out")).toPandas()
     want = batch_result(spark, name, d)
     assert list(got.columns) == list(want.columns)
