@@ -56,3 +56,43 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         if not jumped.filter(F.col("label") != F.col("_old")).limit(1).count():
             return labels
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
+
+
+def dependency_levels(nodes: DataFrame, deps: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """``(node, level)`` for every node: 0 without dependencies, else one more
+    than its deepest dependency; NULL on a dependency cycle or behind one.
+
+    ``deps`` holds ``(node, dep)`` pairs; dependencies on nodes missing from
+    ``nodes``, and on the node itself, are ignored.  Levels are assigned in
+    rounds of joins: a node gets its level once all of its dependencies have
+    one.  Each round is checkpointed; the number of rounds is the depth of the
+    deepest chain.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    nodes = nodes.select("node").distinct()
+    deps = (
+        deps.select("node", "dep")
+        .filter(F.col("node") != F.col("dep"))
+        .distinct()
+        .join(nodes.select(F.col("node").alias("dep")), "dep", "left_semi")
+        .join(nodes, "node", "left_semi")
+        .transform(materialize)
+    )
+    levels = nodes.join(deps.select("node").distinct(), "node", "left_anti").withColumn(
+        "level", F.lit(0)
+    ).transform(materialize)
+    pending = deps
+    for _ in range(max_rounds):
+        known = levels.select(F.col("node").alias("dep"), F.col("level").alias("_dl"))
+        ready = (
+            pending.join(known, "dep", "left")
+            .groupBy("node")
+            .agg(F.count(F.lit(1)).alias("_n"), F.count("_dl").alias("_known"), F.max("_dl").alias("_max"))
+            .filter(F.col("_n") == F.col("_known"))
+            .select("node", (F.col("_max") + 1).alias("level"))
+        ).transform(materialize)
+        if ready.limit(1).count() == 0:
+            break
+        levels = levels.unionByName(ready).transform(materialize)
+        pending = pending.join(ready.select("node"), "node", "left_anti").transform(materialize)
+    return nodes.join(levels, "node", "left").select("node", F.col("level").cast("int"))

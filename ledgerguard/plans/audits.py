@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerguard.functions.exprs import MONEY_SUM, amount_sum, line_amount
 from ledgerguard.operators import audits as A
 from ledgerguard.operators.common import checked_broadcast
+from ledgerguard.operators.graph import dependency_levels
 from ledgerguard.operators.scans import chunk_span, running_max_before
 from ledgerguard.plans.billing import INVOICE_KEY, TOTAL, amount, known_states, status_rules, tables
 from ledgerguard.session import run_folder
@@ -439,3 +440,48 @@ SELECT * FROM (
   FROM bill_lines
 ) WHERE problem IS NOT NULL
 """
+
+
+def track_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks sold at more than one unit price: a line copies its track's price
+    when it is written, so several prices for one track mean the copies
+    drifted.  Lines are first counted per track and price, so a heavily sold
+    track costs one partial count per task."""
+    (lines,) = tables(spark, data_dir, "bill_lines")
+    per_price = (
+        lines.filter(F.col("unit_price").isNotNull())
+        .groupBy("track_id", "unit_price")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return (
+        per_price.groupBy("track_id")
+        .agg(
+            F.count(F.lit(1)).alias("prices"),
+            F.sum("_n").cast("bigint").alias("lines"),
+            F.min("unit_price").alias("min_price"),
+            F.max("unit_price").alias("max_price"),
+        )
+        .filter(F.col("prices") > 1)
+    )
+
+
+TRACK_PRICE_DRIFT_SQL = """
+SELECT track_id, count(DISTINCT unit_price) AS prices, count(*) AS lines,
+       min(unit_price) AS min_price, max(unit_price) AS max_price
+FROM bill_lines WHERE unit_price IS NOT NULL
+GROUP BY track_id HAVING count(DISTINCT unit_price) > 1
+"""
+
+
+def staff_reporting_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staff member's depth in the reporting hierarchy: 0 at the top (no
+    manager, or a manager who is not on the staff), else one more than the
+    manager's.  A reporting chain that loops gives NULL to every member on or
+    below the loop."""
+    (staff,) = tables(spark, data_dir, "staff")
+    nodes = staff.select(F.col("employee_id").alias("node"))
+    deps = staff.filter(F.col("reports_to").isNotNull()).select(
+        F.col("employee_id").alias("node"), F.col("reports_to").alias("dep")
+    )
+    levels = dependency_levels(nodes, deps).withColumnRenamed("node", "employee_id")
+    return staff.select("employee_id", "reports_to").join(levels, "employee_id")

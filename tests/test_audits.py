@@ -23,6 +23,7 @@ CASES = [
     (P.preflight_integrity_check, P.PREFLIGHT_INTEGRITY_CHECK_SQL),
     (P.find_backdated_invoices, P.BACKDATED_INVOICES_SQL),
     (P.find_suspect_lines, P.SUSPECT_LINES_SQL),
+    (P.track_price_drift, P.TRACK_PRICE_DRIFT_SQL),
 ]
 
 
@@ -40,3 +41,31 @@ def test_running_max_crosses_ranges(spark):
                                  "k long, v long")
     got = {r.k: r.m for r in running_max_before(rows, "k", "v", "m", span=5).collect()}
     assert got == {1: None, 2: 5, 7: 5, 8: 9, 15: 9, 16: 9}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staff_levels_equal_walking_up_the_chain(spark, folder):
+    d = data_dir(folder)
+    staff = duck("SELECT employee_id, reports_to FROM staff", d)
+    boss = {int(e): (None if r != r or r is None else int(r)) for e, r in staff.itertuples(index=False)}
+
+    def level(e):
+        seen, depth = set(), 0
+        while boss.get(e) is not None and boss[e] in boss and boss[e] != e:
+            if e in seen:
+                return None
+            seen.add(e)
+            e, depth = boss[e], depth + 1
+        return depth
+
+    got = {r.employee_id: r.level for r in P.staff_reporting_levels(spark, d).collect()}
+    assert got == {e: level(e) for e in boss}
+
+
+def test_staff_levels_flag_loops(spark):
+    from ledgerguard.operators.graph import dependency_levels
+
+    nodes = spark.createDataFrame([(i,) for i in range(1, 7)], "node long")
+    deps = spark.createDataFrame([(2, 1), (3, 2), (4, 5), (5, 4), (6, 4), (1, 1)], "node long, dep long")
+    got = {r.node: r.level for r in dependency_levels(nodes, deps).collect()}
+    assert got == {1: 0, 2: 1, 3: 2, 4: None, 5: None, 6: None}
