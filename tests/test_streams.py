@@ -140,3 +140,60 @@ def test_late_status_requests_follow_streaming_rules(spark, tmp_path):
     )
     assert got == expected
     assert any(v[2] == "LATE" for v in got.values())
+
+
+def totals_model(bills, lines, batches):
+    """Streaming totals one change at a time: per batch in seq order, skipping a
+    change not above the last change applied to its line in an earlier batch."""
+    from decimal import Decimal
+
+    total = dict(bills)
+    state = {r[0]: r for r in lines}
+    applied_seq: dict = {}
+    seen: set = set()
+    touched_ever: set = set()
+    for rows in batches:
+        fresh = sorted({r[0]: r for r in rows if r[0] not in seen}.values(), key=lambda r: r[0])
+        seen |= {r[0] for r in fresh}
+        before_batch = dict(applied_seq)
+        touched = set()
+        for seq, op, before, after in fresh:
+            lid = (after or before)["invoice_line_id"]
+            if lid in before_batch and seq <= before_batch[lid]:
+                continue
+            if op == "INSERT" and lid not in state:
+                state[lid] = tuple(after[c] for c in ("invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity"))
+            elif op == "UPDATE" and lid in state:
+                state[lid] = tuple(after[c] for c in ("invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity"))
+            elif op == "DELETE" and lid in state:
+                del state[lid]
+            else:
+                continue
+            applied_seq[lid] = seq
+            touched |= {x["invoice_id"] for x in (before, after) if x and x["invoice_id"] is not None}
+        for inv in touched:
+            if inv in total:
+                total[inv] = sum((r[3] * r[4] for r in state.values() if r[1] == inv and r[3] is not None
+                                  and r[4] is not None), Decimal(0)).quantize(Decimal("0.01"))
+                touched_ever.add(inv)
+    return {k: (v, k in touched_ever) for k, v in total.items()}
+
+
+def test_late_line_changes_follow_streaming_rules(spark, tmp_path):
+    src = data_dir("sf0.001")
+    d = str(tmp_path / "data")
+    parts = split_copy(src, d, "line_changes", "seq", 3)
+    order = [parts[1], parts[0], parts[2]]
+    for i, part in enumerate(order):
+        write_part(d, "line_changes", i, part)
+    got = streams.stream_invoice_totals(spark, d, out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+    got = {r.invoice_id: (r.total, r.touched) for r in got.collect()}
+    bills = duck("SELECT invoice_id, total FROM bills", d)
+    lines = pq.read_table(os.path.join(d, "bill_lines.parquet")).to_pylist()
+    expected = totals_model(
+        [(int(k), None if t is None or t != t else t) for k, t in bills.itertuples(index=False)],
+        [tuple(r[c] for c in ("invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity")) for r in lines],
+        [[(r["seq"], r["op"], r["before"], r["after"]) for r in p.select(["seq", "op", "before", "after"]).to_pylist()]
+         for p in order],
+    )
+    assert got == expected
