@@ -36,6 +36,9 @@ NOT_FOUND = "NOT_FOUND"
 
 # Largest rule table that the replay ships to every task.
 MAX_RULES = 100_000
+# Each chunk is replayed once per distinct from-state of the rules, so the
+# replay's work grows with their number; a state diagram has a handful.
+MAX_START_STATES = 256
 # Seq values per replay chunk; a chunk is the unit of parallel work.
 DEFAULT_CHUNK_SPAN = 1 << 20
 # Chunks per key are kept below this by widening the span for long feeds.
@@ -142,6 +145,8 @@ def replay_transitions(
     ensure_checkpoint_dir(requests.sparkSession)
     pairs = _rule_pairs(rules)
     starts = sorted({a for a, _ in pairs})
+    if len(starts) > MAX_START_STATES:
+        raise ValueError(f"rules leave {len(starts)} states; the replay supports at most {MAX_START_STATES}")
     span = _chunk_span(requests, seq, chunk_span)
     n = len(starts)
 
