@@ -137,7 +137,11 @@ def stream_hourly_status_verdicts(
 
 
 def stream_invoice_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = ST.COMPACT_EVERY,
 ) -> DataFrame:
     """Lines and totals kept current from the line change stream; the current
     totals with whether any batch touched each invoice."""
@@ -145,7 +149,7 @@ def stream_invoice_totals(
     bills, lines = tables(spark, data_dir, "bills", "bill_lines")
     run_to_end(ST.stream_totals(
         _feed(spark, data_dir, "line_changes", max_files_per_trigger), bills, lines, out, f"{out}/_checkpoint",
-        amount(),
+        amount(), compact_every=compact_every,
     ))
     return ST.current_totals(spark, bills, out)
 

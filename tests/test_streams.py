@@ -179,14 +179,16 @@ def totals_model(bills, lines, batches):
     return {k: (v, k in touched_ever) for k, v in total.items()}
 
 
-def test_late_line_changes_follow_streaming_rules(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [None, 1, 2])
+def test_late_line_changes_follow_streaming_rules(spark, tmp_path, compact_every):
     src = data_dir("sf0.001")
     d = str(tmp_path / "data")
     parts = split_copy(src, d, "line_changes", "seq", 3)
     order = [parts[1], parts[0], parts[2]]
     for i, part in enumerate(order):
         write_part(d, "line_changes", i, part)
-    got = streams.stream_invoice_totals(spark, d, out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+    got = streams.stream_invoice_totals(spark, d, out_dir=str(tmp_path / "out"), max_files_per_trigger=1,
+                                        compact_every=compact_every)
     got = {r.invoice_id: (r.total, r.touched) for r in got.collect()}
     bills = duck("SELECT invoice_id, total FROM bills", d)
     lines = pq.read_table(os.path.join(d, "bill_lines.parquet")).to_pylist()
@@ -197,3 +199,18 @@ def test_late_line_changes_follow_streaming_rules(spark, tmp_path):
          for p in order],
     )
     assert got == expected
+
+
+def test_totals_stream_with_compaction_and_restart_equals_batch_job(spark, tmp_path):
+    src = data_dir("sf0.001")
+    d = str(tmp_path / "data")
+    parts = split_copy(src, d, "line_changes", "seq", 5)
+    out = str(tmp_path / "out")
+    for i, part in enumerate(parts[:3]):
+        write_part(d, "line_changes", i, part)
+    streams.stream_invoice_totals(spark, d, out_dir=out, max_files_per_trigger=1, compact_every=2)
+    for i, part in enumerate(parts[3:], start=3):
+        write_part(d, "line_changes", i, part)
+    got = streams.stream_invoice_totals(spark, d, out_dir=out, max_files_per_trigger=1, compact_every=2).toPandas()
+    assert os.path.isdir(os.path.join(out, "compacted"))
+    assert rows_of(got) == rows_of(batch_result(spark, "stream_invoice_totals", d))
