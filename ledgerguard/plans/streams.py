@@ -108,7 +108,11 @@ def stream_change_dedup(
 
 
 def stream_status_transitions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = ST.COMPACT_EVERY,
 ) -> DataFrame:
     """Status requests replayed as they arrive, each invoice's last accepted state
     kept across micro-batches."""
@@ -117,6 +121,7 @@ def stream_status_transitions(
     q = STR.stream_transitions(
         _feed(spark, data_dir, "status_requests", max_files_per_trigger),
         bills.select(INVOICE_KEY, "status"), status_rules(rules), out, f"{out}/_checkpoint",
+        compact_every=compact_every,
     )
     run_to_end(q)
     schema = STR.verdict_schema(T.LongType(), INVOICE_KEY)
@@ -155,13 +160,17 @@ def stream_invoice_totals(
 
 
 def stream_customer_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = ST.COMPACT_EVERY,
 ) -> DataFrame:
     """Shopper requests judged as they arrive, accepted e-mails and ids kept across batches."""
     out = out_dir or run_folder(spark, "stream_customer_requests")
     (shoppers,) = tables(spark, data_dir, "shoppers")
     q = SR.stream_requests(_feed(spark, data_dir, "customer_requests", max_files_per_trigger), shoppers, out,
-                           f"{out}/_checkpoint")
+                           f"{out}/_checkpoint", compact_every=compact_every)
     run_to_end(q)
     schema = T.StructType(
         [T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),

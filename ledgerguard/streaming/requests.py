@@ -6,7 +6,9 @@ batches.  It writes only the shopper rows it changed, its verdicts and its
 quarantine under its batch id, and publishes the batch last, with the
 highest seq judged so far; a replayed batch reads only what was published
 before it.  A request whose seq is below the highest seq judged in an
-earlier batch is ``LATE`` and changes nothing.
+earlier batch is ``LATE`` and changes nothing.  Every ``compact_every``
+batches the current shoppers are written whole, so a batch reads a bounded
+history.
 """
 
 from __future__ import annotations
@@ -16,28 +18,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerguard.operators import requests as R
-from ledgerguard.streaming.sinks import LOG, publish, published_before, write_batch
+from ledgerguard.streaming.sinks import (
+    COMPACT_EVERY,
+    LOG,
+    compacted_path,
+    due_for_compaction,
+    history,
+    last_compaction,
+    publish,
+    published_before,
+    record_compaction,
+    write_batch,
+)
 
 LATE = "LATE"
 
 
 def current_shoppers(spark: SparkSession, shoppers: DataFrame, root: str, upto: int | None = None,
                      key: str = "customer_id") -> DataFrame:
-    """The stored shoppers overridden by the newest rows written by batches up
-    to ``upto`` (all published batches when None)."""
-    try:
-        written = spark.read.parquet(f"{root}/shoppers")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return shoppers
-        raise
-    if upto is not None:
-        written = written.filter(F.col("batch_id") <= upto)
+    """The shoppers as of batch ``upto`` (the newest published batch when None):
+    the newest compaction, or the stored rows, overridden by the rows written
+    by later batches."""
+    if upto is None:
+        upto = published_before(spark, root, 1 << 62)
+    if upto is None:
+        return shoppers
+    done = last_compaction(spark, root, upto)
+    base = shoppers if done is None else spark.read.parquet(compacted_path(root, done, "shoppers"))
+    written = history(spark, f"{root}/shoppers", done, upto)
+    if written is None:
+        return base.select(*shoppers.columns)
     newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
     latest = written.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).select(
         *shoppers.columns
     )
-    return shoppers.join(latest.select(key), key, "left_anti").unionByName(latest)
+    return base.select(*shoppers.columns).join(latest.select(key), key, "left_anti").unionByName(latest)
 
 
 def stream_requests(
@@ -49,6 +64,7 @@ def stream_requests(
     value: str = "email",
     seq: str = "seq",
     trigger_once: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Judge a stream of insert and update requests; verdicts go to
     ``<root>/verdicts``, rejected requests to ``<root>/quarantine`` and the
@@ -87,6 +103,11 @@ def stream_requests(
         write_batch(touched.select(*cols), f"{root}/shoppers", batch_id)
         write_batch(batch.join(verdicts.filter(~F.col("accepted")).select(seq, "reason"), seq), f"{root}/quarantine",
                     batch_id)
+        if due_for_compaction(batch_id, compact_every):
+            current_shoppers(spark, shoppers, root, batch_id, key).write.mode("overwrite").parquet(
+                compacted_path(root, batch_id, "shoppers")
+            )
+            record_compaction(spark, root, batch_id)
         top = timely.agg(F.max(seq)).first()[0]
         newest = max(x for x in (high, top) if x is not None) if (high is not None or top is not None) else None
         batch.unpersist()

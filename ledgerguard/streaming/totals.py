@@ -29,37 +29,20 @@ from ledgerguard.functions.exprs import MONEY_SUM
 from ledgerguard.operators import changes as C
 from ledgerguard.operators.audits import sum_by_key
 from ledgerguard.operators.totals import money_cast
-from ledgerguard.streaming.sinks import LOG, publish, published_before, write_batch
+from ledgerguard.streaming.sinks import (
+    COMPACT_EVERY,
+    LOG,
+    compacted_path,
+    due_for_compaction,
+    history,
+    last_compaction,
+    publish,
+    published_before,
+    record_compaction,
+    write_batch,
+)
 
 LINE_ID, KEY = "invoice_line_id", "invoice_id"
-COMPACTIONS = "_compactions"
-# Batches between compactions of the written history into new stored state.
-COMPACT_EVERY = 64
-
-
-def _history(spark: SparkSession, path: str, after: int | None, upto: int | None) -> DataFrame | None:
-    """The rows written under ``path`` by batches after ``after`` up to ``upto``."""
-    if upto is None or (after is not None and upto <= after):
-        return None
-    rows = spark.read.parquet(path).filter(F.col("batch_id") <= upto)
-    return rows if after is None else rows.filter(F.col("batch_id") > after)
-
-
-def _compaction(spark: SparkSession, root: str, upto: int | None) -> int | None:
-    """The newest compaction written by a batch up to ``upto``, or None."""
-    if upto is None:
-        return None
-    try:
-        log = spark.read.parquet(f"{root}/{COMPACTIONS}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-    return log.filter(F.col("batch_id") <= upto).agg(F.max("batch_id")).first()[0]
-
-
-def _compacted(root: str, c: int, table: str) -> str:
-    return f"{root}/compacted/batch_id={c}/{table}"
 
 
 def _newest(df: DataFrame, key: str) -> DataFrame:
@@ -98,35 +81,35 @@ def stream_totals(
         """Every line's state as of compaction ``done`` (the stored lines before any)."""
         if done is None:
             return lines.withColumn("present", F.lit(True)).withColumn("last_seq", F.lit(None).cast("long"))
-        return spark.read.parquet(_compacted(root, done, "lines"))
+        return spark.read.parquet(compacted_path(root, done, "lines"))
 
     def base_sums(done: int | None) -> DataFrame:
-        return spark.read.parquet(f"{root}/_base" if done is None else _compacted(root, done, "base"))
+        return spark.read.parquet(f"{root}/_base" if done is None else compacted_path(root, done, "base"))
 
     def compact(done: int | None, upto: int) -> None:
         """Fold the history of batches after ``done`` up to ``upto`` into new
         stored state; a replayed batch rewrites the same folders."""
         states = line_states(done)
-        changed = _history(spark, f"{root}/lines", done, upto)
+        changed = history(spark, f"{root}/lines", done, upto)
         if changed is not None:
             newest = _newest(changed, LINE_ID).drop("batch_id")
             states = states.join(newest.select(LINE_ID), LINE_ID, "left_anti").unionByName(newest)
-        states.write.mode("overwrite").parquet(_compacted(root, upto, "lines"))
-        moved = _history(spark, f"{root}/sums", done, upto).groupBy(KEY).agg(F.sum("delta").alias("_moved"))
+        states.write.mode("overwrite").parquet(compacted_path(root, upto, "lines"))
+        moved = history(spark, f"{root}/sums", done, upto).groupBy(KEY).agg(F.sum("delta").alias("_moved"))
         base_sums(done).join(moved, KEY, "left").select(
             KEY, "stored_total",
             (F.col("stored_sum") + F.coalesce(F.col("_moved"), F.lit(0))).cast(MONEY_SUM).alias("stored_sum"),
-        ).write.mode("overwrite").parquet(_compacted(root, upto, "base"))
-        totals_as_of(spark, root, done, upto).write.mode("overwrite").parquet(_compacted(root, upto, "totals"))
-        spark.createDataFrame([(upto,)], "batch_id long").write.mode("append").parquet(f"{root}/{COMPACTIONS}")
+        ).write.mode("overwrite").parquet(compacted_path(root, upto, "base"))
+        totals_as_of(spark, root, done, upto).write.mode("overwrite").parquet(compacted_path(root, upto, "totals"))
+        record_compaction(spark, root, upto)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = published_before(spark, root, batch_id)
-        done = _compaction(spark, root, prev)
+        done = last_compaction(spark, root, prev)
         feed = batch.withColumn("_id", F.coalesce(F.col(f"after.{LINE_ID}"), F.col(f"before.{LINE_ID}")))
         ids = feed.select(F.col("_id").alias(LINE_ID)).distinct()
         stored = line_states(done).join(ids, LINE_ID, "left_semi")
-        changed = _history(spark, f"{root}/lines", done, prev)
+        changed = history(spark, f"{root}/lines", done, prev)
         if changed is not None:
             newest = _newest(changed.join(ids, LINE_ID, "left_semi"), LINE_ID).drop("batch_id")
             stored = stored.join(newest.select(LINE_ID), LINE_ID, "left_anti").unionByName(newest)
@@ -164,7 +147,7 @@ def stream_totals(
         write_batch(sums, f"{root}/sums", batch_id)
 
         touched = C.touched_keys(judged, KEY).select(KEY)
-        all_sums = _history(spark, f"{root}/sums", done, batch_id)
+        all_sums = history(spark, f"{root}/sums", done, batch_id)
         so_far = all_sums.join(touched, KEY, "left_semi").groupBy(KEY).agg(F.sum("delta").alias("_moved"))
         totals = (
             base_sums(done)
@@ -178,7 +161,7 @@ def stream_totals(
             )
         )
         write_batch(totals, f"{root}/totals", batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
+        if due_for_compaction(batch_id, compact_every):
             compact(done, batch_id)
         judged.unpersist()
         current.unpersist()
@@ -194,8 +177,8 @@ def totals_as_of(spark: SparkSession, root: str, done: int | None, upto: int) ->
     compaction ``done`` overridden by the totals written after it."""
     parts = []
     if done is not None:
-        parts.append(spark.read.parquet(_compacted(root, done, "totals")).withColumn("batch_id", F.lit(done)))
-    later = _history(spark, f"{root}/totals", done, upto)
+        parts.append(spark.read.parquet(compacted_path(root, done, "totals")).withColumn("batch_id", F.lit(done)))
+    later = history(spark, f"{root}/totals", done, upto)
     if later is not None:
         parts.append(later.select(KEY, "total", F.col("batch_id").cast("int")))
     if not parts:
@@ -209,7 +192,7 @@ def current_totals(spark: SparkSession, bills: DataFrame, root: str) -> DataFram
     last = published_before(spark, root, 1 << 62)
     if last is None:
         return bills.select(KEY, "total", F.lit(False).alias("touched"))
-    latest = totals_as_of(spark, root, _compaction(spark, root, last), last).select(
+    latest = totals_as_of(spark, root, last_compaction(spark, root, last), last).select(
         KEY, F.col("total").alias("_total")
     )
     j = bills.select(KEY, "total").join(latest, KEY, "left")

@@ -7,7 +7,8 @@ whose seq is below that last judged seq is ``LATE`` and changes nothing; the
 others are replayed with the batch replay, which splits a hot key into
 seq-range chunks.  Verdicts and the changed key states are written under
 the batch id and the batch is published last, so a replayed batch writes
-the same output.  States never expire: forgetting a final state would
+the same output.  Every ``compact_every`` batches the written states are
+folded into one compacted table, so a batch reads a bounded history.  States never expire: forgetting a final state would
 reopen it.
 """
 
@@ -19,7 +20,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerguard.operators.transitions import NOT_FOUND, replay_transitions
-from ledgerguard.streaming.sinks import LOG, publish, published_before, write_batch
+from ledgerguard.streaming.sinks import (
+    COMPACT_EVERY,
+    LOG,
+    compacted_path,
+    due_for_compaction,
+    history,
+    last_compaction,
+    publish,
+    published_before,
+    record_compaction,
+    write_batch,
+)
 
 LATE = "LATE"
 
@@ -38,12 +50,30 @@ def verdict_schema(key_type: T.DataType, key: str = "key") -> T.StructType:
     )
 
 
-def _newest_states(spark: SparkSession, root: str, upto: int | None, keys: DataFrame, key: str) -> DataFrame | None:
+def _newest(rows: DataFrame, key: str) -> DataFrame:
+    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
+    return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn", "batch_id")
+
+
+def key_states(spark: SparkSession, root: str, upto: int | None, keys: DataFrame | None, key: str) -> DataFrame | None:
+    """The newest written state of each key as of batch ``upto`` (only ``keys``
+    when given): the newest compaction overridden by the states written after it."""
     if upto is None:
         return None
-    written = spark.read.parquet(f"{root}/states").filter(F.col("batch_id") <= upto).join(keys, key, "left_semi")
-    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    return written.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn", "batch_id")
+    done = last_compaction(spark, root, upto)
+    parts = []
+    if done is not None:
+        parts.append(spark.read.parquet(compacted_path(root, done, "states")).withColumn("batch_id", F.lit(done)))
+    later = history(spark, f"{root}/states", done, upto)
+    if later is not None:
+        parts.append(later)
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1].withColumn("batch_id", F.col("batch_id").cast("int")))
+    rows = rows.withColumn("batch_id", F.col("batch_id").cast("int"))
+    if keys is not None:
+        rows = rows.join(keys, key, "left_semi")
+    return _newest(rows, key)
 
 
 def stream_transitions(
@@ -57,6 +87,7 @@ def stream_transitions(
     new: str = "new_status",
     state: str = "status",
     trigger_once: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Judge a stream of requests per key in seq order; verdicts go to
     ``<root>/verdicts`` and key states to ``<root>/states``.
@@ -73,7 +104,7 @@ def stream_transitions(
         stored = initial.select(key, F.col(state).alias("status")).join(keys, key, "left_semi").withColumn(
             "found", F.lit(True)
         ).withColumn("last_seq", F.lit(None).cast("long"))
-        newest = _newest_states(spark, root, prev, keys, key)
+        newest = key_states(spark, root, prev, keys, key)
         current = stored if newest is None else stored.join(newest.select(key), key, "left_anti").unionByName(
             newest.select(key, "status", "found", "last_seq")
         )
@@ -97,6 +128,11 @@ def stream_transitions(
             F.max(F.when(F.col("reason") == NOT_FOUND, F.lit(0)).otherwise(F.lit(1))).cast("boolean").alias("found"),
         )
         write_batch(states, f"{root}/states", batch_id)
+        if due_for_compaction(batch_id, compact_every):
+            key_states(spark, root, batch_id, None, key).write.mode("overwrite").parquet(
+                compacted_path(root, batch_id, "states")
+            )
+            record_compaction(spark, root, batch_id)
         current.unpersist()
         reqs.unpersist()
         publish(spark, f"{root}/{LOG}", batch_id)

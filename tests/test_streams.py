@@ -121,14 +121,16 @@ def late_model(bills, rules, batches):
     return out
 
 
-def test_late_status_requests_follow_streaming_rules(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [None, 1])
+def test_late_status_requests_follow_streaming_rules(spark, tmp_path, compact_every):
     src = data_dir("sf0.001")
     d = str(tmp_path / "data")
     parts = split_copy(src, d, "status_requests", "seq", 3)
     order = [parts[2], parts[0], parts[1]]
     for i, part in enumerate(order):
         write_part(d, "status_requests", i, part)
-    got = streams.stream_status_transitions(spark, d, out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+    got = streams.stream_status_transitions(spark, d, out_dir=str(tmp_path / "out"), max_files_per_trigger=1,
+                                            compact_every=compact_every)
     got = {r.seq: (r.state_before, r.accepted, r.reason, r.state_after) for r in got.collect()}
     bills = duck("SELECT invoice_id, status FROM bills", d)
     rules = duck("SELECT from_state, to_state FROM state_rules WHERE table_name = 'bills' AND column_name = 'status'", d)
@@ -214,3 +216,20 @@ def test_totals_stream_with_compaction_and_restart_equals_batch_job(spark, tmp_p
     got = streams.stream_invoice_totals(spark, d, out_dir=out, max_files_per_trigger=1, compact_every=2).toPandas()
     assert os.path.isdir(os.path.join(out, "compacted"))
     assert rows_of(got) == rows_of(batch_result(spark, "stream_invoice_totals", d))
+
+
+@pytest.mark.parametrize("name", ["stream_status_transitions", "stream_customer_requests"])
+def test_compacting_streams_with_restart_equal_batch_job(spark, name, tmp_path):
+    src = data_dir("sf0.001")
+    table, order = FEEDS[name]
+    d = str(tmp_path / "data")
+    parts = split_copy(src, d, table, order, 4)
+    out = str(tmp_path / "out")
+    for i, part in enumerate(parts[:2]):
+        write_part(d, table, i, part)
+    getattr(streams, name)(spark, d, out_dir=out, max_files_per_trigger=1, compact_every=1)
+    for i, part in enumerate(parts[2:], start=2):
+        write_part(d, table, i, part)
+    got = getattr(streams, name)(spark, d, out_dir=out, max_files_per_trigger=1, compact_every=1).toPandas()
+    assert os.path.isdir(os.path.join(out, "compacted"))
+    assert rows_of(got) == rows_of(batch_result(spark, name, d))
