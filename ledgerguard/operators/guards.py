@@ -21,8 +21,11 @@ DUPLICATE = "DUPLICATE"
 DUPLICATE_KEY = "DUPLICATE_KEY"
 
 
-def _verdict(df: DataFrame, reason: F.Column) -> DataFrame:
-    return df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+def _verdict(df: DataFrame, reason: F.Column, message: F.Column | None = None) -> DataFrame:
+    out = df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    if message is not None:
+        out = out.withColumn("message", F.when(~F.col("accepted"), message))
+    return out
 
 
 class RejectedRows(ValueError):
@@ -41,18 +44,22 @@ def require_all_accepted(judged: DataFrame, sample: int = 5) -> DataFrame:
 def guard_order(rows: DataFrame, earlier: str, later: str, strict: bool = False) -> DataFrame:
     """Reject rows whose ``later`` value strictly precedes ``earlier``.
 
-    Equal values pass, and so does a NULL on either side.  With ``strict``,
-    any rejection raises instead.
+    Equal values pass, and so does a NULL on either side.  A rejected row's
+    ``message`` names both values.  With ``strict``, any rejection raises
+    instead.
     """
     bad = F.coalesce(F.col(later) < F.col(earlier), F.lit(False))
-    judged = _verdict(rows, F.when(bad, F.lit(ORDER_VIOLATION)))
+    message = F.format_string(
+        f"{later} %s precedes {earlier} %s", F.col(later).cast("string"), F.col(earlier).cast("string")
+    )
+    judged = _verdict(rows, F.when(bad, F.lit(ORDER_VIOLATION)), message)
     return require_all_accepted(judged) if strict else judged
 
 
 def guard_required(rows: DataFrame, col: str, strict: bool = False) -> DataFrame:
     """Reject rows whose ``col`` is NULL or only U+0020 spaces.  With
     ``strict``, any rejection raises instead."""
-    judged = _verdict(rows, F.when(is_blank(col), F.lit(REQUIRED)))
+    judged = _verdict(rows, F.when(is_blank(col), F.lit(REQUIRED)), F.lit(f"{col} is required"))
     return require_all_accepted(judged) if strict else judged
 
 

@@ -54,7 +54,8 @@ def allowed(old, new, rule_hit) -> F.Column:
 def validate_transitions(
     pairs: DataFrame, rules: DataFrame, old: str = "old_status", new: str = "new_status"
 ) -> DataFrame:
-    """``pairs`` plus ``accepted`` and ``reason``, judging each pair on its own.
+    """``pairs`` plus ``accepted``, ``reason`` and ``message`` (naming both
+    states of a rejected pair), judging each pair on its own.
 
     ``rules`` holds ``from_state`` and ``to_state``, already restricted to
     one table and column.
@@ -66,10 +67,15 @@ def validate_transitions(
     )
     j = pairs.join(edges, (F.col(old) == F.col("_from")) & (F.col(new) == F.col("_to")), "left")
     ok = allowed(F.col(old), F.col(new), F.col("_rule"))
+    message = F.format_string(
+        "transition from %s to %s is not allowed",
+        F.coalesce(F.col(old), F.lit("NULL")), F.coalesce(F.col(new), F.lit("NULL")),
+    )
     return (
         j.withColumn("accepted", ok)
         .drop("_from", "_to", "_rule")
         .withColumn("reason", F.when(~F.col("accepted"), F.lit(INVALID_TRANSITION)))
+        .withColumn("message", F.when(~F.col("accepted"), message))
     )
 
 

@@ -49,3 +49,14 @@ def test_strict_guards_raise_before_writing(spark):
         guard_order(rows, "b", "h", strict=True)
     fine = spark.createDataFrame([(1, "x")], "id long, email string")
     assert guard_required(fine, "email", strict=True).count() == 1
+
+
+def test_rejections_carry_a_message(spark):
+    from ledgerguard.operators.guards import guard_order
+
+    rows = spark.createDataFrame(
+        [(1, "2000-01-01", "1990-01-01"), (2, "1980-01-01", "2005-01-01")], "id long, birth string, hire string"
+    )
+    got = {r.id: (r.reason, r.message) for r in guard_order(rows, "birth", "hire").collect()}
+    assert got[1] == ("ORDER_VIOLATION", "hire 1990-01-01 precedes birth 2000-01-01")
+    assert got[2] == (None, None)
