@@ -26,20 +26,11 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
         raise
 
 
-def publish(spark: SparkSession, log: str, batch_id: int, **facts) -> None:
-    """Record that batch ``batch_id`` finished writing all of its tables."""
-    row = {"batch_id": batch_id, **facts}
-    spark.createDataFrame([row]).write.mode("append").parquet(log)
-
-
-def last_published(spark: SparkSession, log: str):
-    """The latest published row of the commit log, or None."""
-    try:
-        return spark.read.parquet(log).orderBy(F.col("batch_id").desc()).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+def publish(spark: SparkSession, log: str, batch_id: int, **facts: int | None) -> None:
+    """Record that batch ``batch_id`` finished writing all of its tables,
+    with integer facts about it (NULL allowed)."""
+    schema = ", ".join(["batch_id long"] + [f"{k} long" for k in facts])
+    spark.createDataFrame([(batch_id, *facts.values())], schema).write.mode("append").parquet(log)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -52,11 +43,6 @@ def run_to_end(query: StreamingQuery) -> None:
 LOG = "_commits"
 
 
-def version_path(root: str, batch_id: int, table: str) -> str:
-    """The folder of ``table`` as written by micro-batch ``batch_id``."""
-    return f"{root}/v/batch_id={batch_id}/{table}"
-
-
 def published_before(spark: SparkSession, root: str, batch_id: int):
     """The newest batch id published under ``root`` before ``batch_id``, or None.
 

@@ -152,3 +152,16 @@ SQL_CASES = [
 def test_matches_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(sql, d))
+
+
+def test_insert_and_update_rules_alone(spark):
+    base = spark.createDataFrame([(1, "one@example.com")], "customer_id long, email string")
+    # Invented addresses for the test.
+    req = spark.createDataFrame(
+        [(1, "INSERT", 2, "one@example.com"), (2, "UPDATE", 1, "two@example.com"), (3, "INSERT", 3, "one@example.com")],
+        "seq long, op string, customer_id long, email string",
+    )
+    ins = {r.seq: r.reason for r in R.insert_unique(base, req).collect()}
+    upd = {r.seq: r.reason for r in R.update_unique(base, req).collect()}
+    assert ins == {1: "DUPLICATE", 3: "DUPLICATE"}
+    assert upd == {2: None}
