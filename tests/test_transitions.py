@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from conftest import assert_same, data_dir, duck
@@ -98,3 +100,17 @@ def test_validate_pairs_are_independent(spark):
     assert verdicts[(None, None)] == (False, "INVALID_TRANSITION")
     assert verdicts[("X", "X")] == (True, None)
     assert verdicts[("OPEN", "X")] == (False, "INVALID_TRANSITION")
+
+
+STATES = st.sampled_from(["OPEN", "PAID", "CANCELLED", "paid", "X", None])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    initial=st.dictionaries(st.integers(0, 4), STATES, max_size=5),
+    requests=st.lists(st.tuples(st.integers(0, 6), STATES), min_size=1, max_size=40),
+    span=st.integers(1, 12),
+)
+def test_replay_equals_model_for_generated_feeds(spark, initial, requests, span):
+    reqs = [(seq, k, new) for seq, (k, new) in enumerate(requests, start=1)]
+    assert run(spark, initial, reqs, span) == model(initial, reqs, set(RULES))
