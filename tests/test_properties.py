@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from conftest import data_dir
 from ledgerguard.operators import audits as A
@@ -70,3 +72,22 @@ def test_random_interacting_requests_equal_model(spark, seed):
         spark.createDataFrame(reqs + reqs[:5], "seq long, op string, customer_id long, email string"),
     ).collect()
     assert {r.seq: (r.accepted, r.reason) for r in got} == requests_model(base, reqs)
+
+
+# Invented addresses; a pool this small makes requests interact.
+VALUES = st.sampled_from([None, "", " ", "a@x", "A@x", "b@x", "hub@x"])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    base=st.lists(st.tuples(st.integers(0, 5), VALUES), max_size=6, unique_by=lambda r: r[0]),
+    reqs=st.lists(st.tuples(st.sampled_from(["INSERT", "UPDATE"]), st.integers(0, 7), VALUES), min_size=1,
+                  max_size=25),
+)
+def test_generated_request_feeds_equal_model(spark, base, reqs):
+    feed = [(seq, op, k, v) for seq, (op, k, v) in enumerate(reqs, start=1)]
+    got = R.judge_requests(
+        spark.createDataFrame(base, "customer_id long, email string"),
+        spark.createDataFrame(feed, "seq long, op string, customer_id long, email string"),
+    ).collect()
+    assert {r.seq: (r.accepted, r.reason) for r in got} == requests_model(base, feed)
