@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerguard.operators.common import checked_broadcast
@@ -47,11 +47,9 @@ def heavy_keys(
         return rows.sparkSession.createDataFrame([], f"{key} bigint, estimated_share double")
     fraction = min(1.0, sample_rows / total)
     sample = bernoulli_sample(rows.select(key, row_id), row_id, fraction, seed)
+    sampled_total = max(sample.count(), 1)
     drawn = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    sampled_total = F.sum("_n").over(Window.partitionBy())
-    cand = drawn.withColumn("_share", F.col("_n") / sampled_total).filter(
-        F.col("_share") >= F.lit(min_share / 2)
-    ).select(key)
+    cand = drawn.filter(F.col("_n") >= F.lit(min_share / 2 * sampled_total)).select(key)
     exact = rows.join(checked_broadcast(cand, int(2 / min_share) + 1), key, "left_semi").groupBy(key).agg(
         (F.count(F.lit(1)) / F.lit(total)).alias("estimated_share")
     )
