@@ -54,7 +54,8 @@ _folded = _exact.copy()
 _folded[ord("A") : ord("Z") + 1] = _exact[ord("a") : ord("z") + 1]
 
 
-def _sums(values: np.ndarray) -> np.ndarray:
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2, ... values modulo 2^64."""
     out = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values, out=out[1:])
     return out
@@ -94,7 +95,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """The hash of each given word.  With ``fold_case``, A-Z count as a-z."""
     up, down = _bytes.upto(len(data))
-    sums = _sums((_folded if fold_case else _exact)[data] * up[: len(data)])
+    sums = running_sums((_folded if fold_case else _exact)[data] * up[: len(data)])
     lengths = ends - starts
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + lengths.astype(np.uint64))
     for i in np.flatnonzero(lengths > _LONG_WORD):  # sums of powers are weak hashes of long repetitive words
@@ -120,7 +121,7 @@ def hash_windows(hashes: np.ndarray, size: int, family: int = 0) -> np.ndarray:
     if n <= 0:
         return np.zeros(0, np.uint64)
     up, down = _words[family].upto(len(hashes))
-    sums = _sums((mix(hashes) if family else hashes) * up[: len(hashes)])
+    sums = running_sums((mix(hashes) if family else hashes) * up[: len(hashes)])
     return mix((sums[size:] - sums[:n]) * down[:n])
 
 
