@@ -5,11 +5,14 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +23,8 @@ from ledgerguard.llm.words import text_slices
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: How these vocabularies cut a text into pieces before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT_PIECES = 500_000
-REPLAY_BYTES = 1 << 23
+KEPT_PIECES = 1_000_000
+REPLAY_BYTES = 1 << 21
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -30,7 +33,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+def merge_table(ranks: dict[bytes, int]) -> dict[int, int]:
+    """For each pair of ids that may merge (the left one shifted by 32 bits), the id they become."""
+    return {
+        left << 32 | right: rank
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
+    }
+
+
+def replay_merges(pieces: list[bytes], ranks: dict[bytes, int], merges: dict[int, int]) -> list[list[int]]:
     """Encode all pieces together, one merge after the other in order of rank.
 
     ``places`` is an inverted index: for each rank, the positions where two
@@ -39,51 +52,51 @@ def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int
     in hand, that one comes first and the rest of the positions wait, so every
     piece sees its merges in the order in which it would alone.
     """
-    found: list[list[int] | None] = [[ranks[p]] if p in ranks else None for p in pieces]
-    todo = [i for i, ids in enumerate(found) if ids is None]
-    tokens: list[bytes | None] = []
-    after: list[int] = []
-    before: list[int] = []
+    single = [ranks.get(bytes([b])) for b in range(256)]
+    look, gone = merges.get, -1
+    tokens: list[int] = []
     starts = []
+    for piece in pieces:
+        starts.append(len(tokens))
+        tokens += [ranks[piece]] if piece in ranks else map(single.__getitem__, piece)
+        tokens.append(gone)  # a wall that nothing merges with
+    starts.append(len(tokens))
+    after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
     places: defaultdict[int, list[int]] = defaultdict(list)
-    for i in todo:
-        piece, start = pieces[i], len(tokens)
-        starts.append(start)
-        tokens += [piece[k : k + 1] for k in range(len(piece))]
-        after += range(start + 1, len(tokens) + 1)
-        before += range(start - 1, len(tokens) - 1)
-        if piece:
-            after[-1] = before[start] = -1
-        for k in range(len(piece) - 1):
-            if (rank := ranks.get(piece[k : k + 2])) is not None:
-                places[rank].append(start + k)
+    for left, (a, b) in enumerate(zip(tokens, tokens[1:])):
+        if a >= 0 <= b and (rank := look(a << 32 | b)) is not None:
+            places[rank].append(left)
     queue = list(places)
     heapq.heapify(queue)
     while queue:
         rank = heapq.heappop(queue)
-        spots = sorted(places.pop(rank, ()))
+        spots = places.pop(rank, ())
+        if len(spots) > 1:
+            spots.sort()
         for n, left in enumerate(spots):
             right = after[left]
-            if tokens[left] is None or right < 0 or ranks.get(merged := tokens[left] + tokens[right]) != rank:
+            a, b = tokens[left], tokens[right]
+            if a < 0 or b < 0 or look(a << 32 | b) != rank:
                 continue  # an earlier merge took one of the two
-            tokens[left], tokens[right] = merged, None
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
+            tokens[left], tokens[right] = rank, gone
+            after[left] = right = after[right]
+            before[right] = left
             sooner = False
-            for a, b in ((before[left], left), (left, after[left])):
-                if a >= 0 and b >= 0 and (new := ranks.get(tokens[a] + tokens[b])) is not None:
-                    if new not in places:
-                        heapq.heappush(queue, new)
-                    places[new].append(a)
-                    sooner |= new <= rank
+            if (a := tokens[before[left]]) >= 0 and (new := look(a << 32 | rank)) is not None:
+                if new not in places:
+                    heapq.heappush(queue, new)
+                places[new].append(before[left])
+                sooner = new <= rank
+            if (b := tokens[right]) >= 0 and (new := look(rank << 32 | b)) is not None:
+                if new not in places:
+                    heapq.heappush(queue, new)
+                places[new].append(left)
+                sooner |= new <= rank
             if sooner:
                 places[rank] += spots[n + 1 :]
                 heapq.heappush(queue, rank)
                 break
-    for i, start in zip(todo, starts):
-        found[i] = [ranks[t] for t in tokens[start : start + len(pieces[i])] if t is not None]
-    return found
+    return [[t for t in tokens[a:b] if t >= 0] for a, b in zip(starts, starts[1:])]
 
 
 class ByteTokenizer:
@@ -91,16 +104,19 @@ class ByteTokenizer:
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
+        self.merges = merge_table(self.ranks)
         self.split = regex.compile(SPLIT).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian signed 32-bit integers."""
         if len(self.known) > KEPT_PIECES:
             self.known = {}
         split = [self.split(t) for t in texts]
         new = list(set(chain.from_iterable(split)) - self.known.keys())
-        self.known.update(zip(new, replay_merges([p.encode() for p in new], self.ranks)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
+        ids = replay_merges([p.encode() for p in new], self.ranks, self.merges)
+        self.known.update(zip(new, (array("i", i).tobytes() for i in ids)))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
 @functools.lru_cache(maxsize=2)
@@ -110,8 +126,11 @@ def byte_tokenizer(path: str) -> ByteTokenizer:
 
 
 @functools.lru_cache(maxsize=2)
-def token_bytes(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
+def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens in order of id, and where each token's end."""
+    tokens = {rank: token for token, rank in read_ranks(path).items()}
+    spelled = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+    return np.frombuffer(b"".join(spelled), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in spelled])])
 
 
 def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
@@ -127,9 +146,9 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
             for first, data, offsets in text_slices(batch.column(1), REPLAY_BYTES):
                 raw, ends = data.tobytes(), offsets.tolist()
                 ids = byte_tokenizer(ranks).encode([raw[a:b].decode() for a, b in zip(ends, ends[1:])])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(ids)), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"]
-                )
+                bounds = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(ids)), lists], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -138,13 +157,17 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = token_bytes(ranks).__getitem__
+        spelled, ends = token_bytes(ranks)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                texts = [b"".join(map(spell, ids or ())) for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"]
-                )
+                lists = part.column("ids")
+                ids = lists.flatten().to_numpy()
+                sizes = ends[ids + 1] - ends[ids]
+                before = np.concatenate([[0], np.cumsum(sizes)])
+                text = spelled[np.repeat(ends[ids] - before[:-1], sizes) + np.arange(before[-1])].tobytes()
+                cuts = before[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])]
+                decoded = pa.array([text[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, "decoded"])
 
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
     return encoded.mapInArrow(decode, f"{kinds}, decoded binary")

@@ -105,7 +105,8 @@ def test_lower_ranked_neighbours_merge_first():
     ranks = {bytes([c]): 100 + c for c in b"abcd"} | {b"cd": 9, b"bcd": 5, b"ab": 7, b"abc": 8, b"da": 6}
     plain = tiktoken.Encoding("own", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
     words = ["abcd", "cdcdcd", "dabcdabcd", "bcdbcdab", "aabbccdd", "a"]
-    assert byte_bpe.replay_merges([w.encode() for w in words], ranks) == [plain.encode_ordinary(w) for w in words]
+    merges = byte_bpe.merge_table(ranks)
+    assert byte_bpe.replay_merges([w.encode() for w in words], ranks, merges) == [plain.encode_ordinary(w) for w in words]
 
 
 def test_no_documents_no_ids(no_docs):
