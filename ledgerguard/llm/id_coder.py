@@ -19,9 +19,10 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 _ZONE_BITS, _COUNT_BITS = 12, 20
-_LAST, _PAIR = 9, 11  # bits of the order-1 and order-2 tables
+_LAST, _PAIR = 8, 9  # bits of the order-1 and order-2 tables
+_MOST2, _MOST1 = np.int32(3500), np.int32(500)  # the most that either predictor is trusted, of 4096
 _WORD, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 _U32 = np.uint64(1 << 32)
 
@@ -43,11 +44,9 @@ class _Model:
     def __init__(self, lanes: int):
         self.lane = np.arange(lanes)
         self.last = np.zeros((lanes << _LAST), np.uint32)
-        self.pair = np.zeros((lanes << _PAIR), np.uint32)
-        self.sure = np.zeros((lanes << _PAIR), np.uint8)
-        self.right2 = np.ones(lanes * 8, np.int64)
-        self.right1 = np.ones(lanes * 8, np.int64)
-        self.asked = np.full(lanes * 8, 4, np.int64)
+        self.pair = np.zeros((lanes << _PAIR), np.uint32)  # an id and, in two low bits, how often it was right
+        self.trust2 = np.full(lanes * 8, 1 << (_ZONE_BITS - 2), np.int32)
+        self.trust1 = np.full(lanes * 8, 1 << (_ZONE_BITS - 2), np.int32)
         self.one = np.zeros(lanes, np.uint32)
         self.two = np.zeros(lanes, np.uint32)
 
@@ -57,21 +56,22 @@ class _Model:
         self.at1 = (lane << _LAST) + ((one * np.uint32(0x9E3779B1)) >> np.uint32(32 - _LAST))
         both = one * np.uint32(0x85EBCA6B) ^ self.two[:n] * np.uint32(0xC2B2AE35)
         self.at2 = (lane << _PAIR) + ((both * np.uint32(0x9E3779B1)) >> np.uint32(32 - _PAIR))
-        guess2, guess1 = self.pair[self.at2], self.last[self.at1]
-        self.state = (lane << 3) + (self.sure[self.at2] << 1) + (guess2 == guess1)
-        asked, room = self.asked[self.state], (1 << _ZONE_BITS) - 3
-        zone2 = 1 + self.right2[self.state] * room // asked
-        zone1 = 1 + self.right1[self.state] * room // asked
-        return guess2, guess1, zone2.astype(np.uint64), zone1.astype(np.uint64)
+        entry, guess1 = self.pair[self.at2], self.last[self.at1]
+        guess2, self.sure = entry >> np.uint32(2), entry & np.uint32(3)
+        self.state = (lane << 3) + (self.sure << np.uint32(1)) + (guess2 == guess1)
+        self.zone2, self.zone1 = self.trust2[self.state], self.trust1[self.state]
+        return guess2, guess1, self.zone2.astype(np.uint64), self.zone1.astype(np.uint64)
 
     def learn(self, n: int, ids: np.ndarray, hit2: np.ndarray, hit1: np.ndarray) -> None:
-        sure = self.sure[self.at2]
-        self.sure[self.at2] = np.where(hit2, np.minimum(sure + 1, 3), np.where(sure > 1, sure - 1, 0))
-        self.pair[self.at2] = ids
+        """Remember what followed, and move the two trusts a sixteenth of the way to what happened.
+
+        Together they stay below the whole scale, so all three zones have room.
+        """
+        sure = np.where(hit2, np.minimum(self.sure + np.uint32(1), np.uint32(3)), self.sure >> np.uint32(1))
+        self.pair[self.at2] = ids << np.uint32(2) | sure
         self.last[self.at1] = ids
-        self.right2[self.state] += hit2
-        self.right1[self.state] += hit1
-        self.asked[self.state] += 1
+        self.trust2[self.state] = self.zone2 + ((hit2 * _MOST2 - self.zone2) >> 4) + 1
+        self.trust1[self.state] = self.zone1 + ((hit1 * _MOST1 - self.zone1) >> 4) + 1
         self.two[:n], self.one[:n] = self.one[:n], ids
 
 
