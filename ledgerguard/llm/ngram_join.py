@@ -114,7 +114,7 @@ def _frequent(docs: DataFrame, size: int, percent: int) -> tuple[np.ndarray, np.
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``node`` and its whole shingle set, for the given nodes."""
+    """``node`` and its whole shingle set, for the given nodes (several times if rows repeat)."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,9 +130,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     wanted = nodes.select(F.col("doc_id").alias("__wanted"))
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("__wanted")), "left_semi").select("text")
     found = texts.mapInArrow(expand, "set_a long, set_b long, shingles array<long>")
-    return found.join(nodes.select("node", "set_a", "set_b"), ["set_a", "set_b"]).groupBy("node").agg(
-        F.first("shingles").alias("shingles")
-    )
+    return found.join(nodes.select("node", "set_a", "set_b"), ["set_a", "set_b"]).select("node", "shingles")
 
 
 def _side(table: DataFrame, side: str) -> DataFrame:
@@ -145,11 +143,12 @@ def _fitting(percent: int) -> Column:
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
-def _verify(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (``node_a``, ``node_b``) whose sets are similar enough.
 
     The places where two parity bitmaps differ are at most as many as the
-    shingles that only one set has, so most pairs fall without their sets.
+    shingles that only one set has, so most pairs fall without their sets, and
+    only the texts of the others are read again.
     """
     maps = nodes.select("node", "n", "bits", "half")
     other = F.when(F.size("bits_b") == F.size("bits_a"), F.col("bits_b")).otherwise(F.col("half_b"))
@@ -158,14 +157,18 @@ def _verify(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -
     differing = F.aggregate(
         F.zip_with(own, other, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n
     )
-    likely = (
+    likely = store(
         pairs.distinct()
         .join(_side(maps, "a"), "node_a")
         .join(_side(maps, "b"), "node_b")
         .where(_fitting(percent))
         .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-        .select("node_a", "node_b", "n_a", "n_b")
+        .select("node_a", "node_b", "n_a", "n_b"),
+        "shingle_pairs",
     )
+    paired = likely.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
+    wanted = store(nodes.select("node", "doc_id", "set_a", "set_b").join(paired, "node"), "shingle_wanted")
+    sets = store(_sets(docs, wanted, size), "shingle_sets")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         likely.join(_side(sets, "a"), "node_a")
@@ -210,7 +213,6 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     shared = posted.groupBy("shingle").agg(F.sum("members").alias("all")).where("all > 1").select("shingle")
     postings = store(posted.join(shared, "shingle").select("shingle", "group", "n"), "shingle_postings")
     active = nodes.join(postings.select("group").distinct(), "group", "left_semi")
-    sets = store(_sets(docs, active, size), "shingle_sets")
     members = active.select("group", "node")
     links = None
     labels = members.select("node", F.col("node").alias("label"))
@@ -248,7 +250,7 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
                 .join(sides[1], "group_b")
             )
         pairs = found.where("label_a <> label_b").select("node_a", "node_b")
-        new = store(_verify(pairs, active, sets, percent), "shingle_links")
+        new = store(_verify(pairs, active, docs, size, percent), "shingle_links")
         links = new if links is None else links.unionByName(new)
         labels = connected_components(links).select("node", "label")
     return _components(signed, nodes, labels)
