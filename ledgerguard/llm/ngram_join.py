@@ -19,7 +19,9 @@ PERCENT = 80
 FREQUENT = 8
 #: Of the frequent shingles, how many the tasks are told.  It shapes the order of shingles only, never the result.
 TOLD_FREQUENT = 1 << 20
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
+#: Longs of the short bitmap that every candidate pair is tested on while it is being joined.
+SHORT_LONGS = 8
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,7 @@ def _set_hashes(found: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list
     return [pa.array((t[ends] - t[starts]).view(np.int64)) for t in totals]
 
 
-SIGNED = "doc_id long, print long, n long, set_a long, set_b long, prefix array<long>, bits array<long>, half array<long>"
+SIGNED = "doc_id long, print long, n long, set_a long, set_b long, prefix array<long>, bits array<long>, half array<long>, short array<long>"
 
 
 def _sign(docs: DataFrame, size: int, percent: int, frequent: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
@@ -94,8 +96,9 @@ def _sign(docs: DataFrame, size: int, percent: int, frequent: tuple[np.ndarray,
                         _lists(found[order][early], lengths),
                         _parities(found, owner, bits),
                         _parities(found, owner, np.maximum(bits // 2, 64)),
+                        _parities(found, owner, np.full(len(n), 64 * SHORT_LONGS)),
                     ],
-                    ["doc_id", "print", "n", "set_a", "set_b", "prefix", "bits", "half"],
+                    ["doc_id", "print", "n", "set_a", "set_b", "prefix", "bits", "half", "short"],
                 )
 
     return docs.select("doc_id", F.xxhash64("text"), "text").mapInArrow(sign, SIGNED)
@@ -143,6 +146,11 @@ def _fitting(percent: int) -> Column:
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
+def _near(differing: Column, percent: int) -> Column:
+    """Whether sets with so many shingles (or more) that only one of them has can be similar enough."""
+    return (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
 def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (``node_a``, ``node_b``) whose sets are similar enough.
 
@@ -162,7 +170,7 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perc
         .join(_side(maps, "a"), "node_a")
         .join(_side(maps, "b"), "node_b")
         .where(_fitting(percent))
-        .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+        .where(_near(differing, percent))
         .select("node_a", "node_b", "n_a", "n_b"),
         "shingle_pairs",
     )
@@ -190,8 +198,9 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     share a shingle of their prefixes are candidates.  A few rounds first compare
     every group with one chosen group per shingle, which joins large families of
     near copies at a cost in proportion to their size.  Then all remaining
-    candidate pairs that these links have not yet connected are compared, so no link
-    that could change the result is left out.
+    candidate pairs that these links have not yet connected are compared, first by
+    short bitmaps within the join, so no link that could change the result is left
+    out and few pairs are written.
 
     A-Z count as a-z.  A text with fewer than ``size`` words is one shingle; one
     without words, or NULL, has none, is linked with nothing, and is its own
@@ -203,7 +212,7 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     nodes = store(
         signed.where("n > 0")
         .groupBy("n", "set_a", "set_b")
-        .agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("prefix", "bits", "half")).alias("s"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("prefix", "bits", "half", "short")).alias("s"))
         .select("n", "set_a", "set_b", "doc_id", "s.*", F.xxhash64("n", "s.prefix").alias("group"))
         .withColumn("node", F.monotonically_increasing_id()),
         "shingle_nodes",
@@ -238,16 +247,17 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
             )
             found = stars.where(_fitting(percent)).distinct().join(sides[0], "node_a").join(sides[1], "group_b")
         else:
-            rest = open_postings.join(unsettled.select("shingle"), "shingle").select("shingle", "group", "n", "low", "high")
-            settled = (F.col("low_a") == F.col("high_b")) & (F.col("high_a") == F.col("low_b"))
-            found = (
-                _side(rest, "a")
-                .join(_side(rest, "b"), F.col("shingle_a") == F.col("shingle_b"))
-                .where((F.col("group_a") <= F.col("group_b")) & _fitting(percent) & ~settled)
-                .select("group_a", "group_b")
-                .distinct()
-                .join(sides[0], "group_a")
-                .join(sides[1], "group_b")
+            short = [F.get("short", F.lit(i)).alias(f"s{i}") for i in range(SHORT_LONGS)]
+            named = labelled.join(active.select("node", *short), "node")
+            rest = postings.join(unsettled.select("shingle"), "shingle").join(named, "group").drop("group")
+            differing = sum(F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(SHORT_LONGS))
+            found = _side(rest, "a").join(
+                _side(rest, "b"),
+                (F.col("shingle_a") == F.col("shingle_b"))
+                & (F.col("node_a") < F.col("node_b"))
+                & (F.col("label_a") != F.col("label_b"))
+                & _fitting(percent)
+                & _near(differing, percent),
             )
         pairs = found.where("label_a <> label_b").select("node_a", "node_b")
         new = store(_verify(pairs, active, docs, size, percent), "shingle_links")
