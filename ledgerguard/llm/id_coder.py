@@ -19,10 +19,10 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2048
-_ZONE_BITS, _COUNT_BITS = 12, 20
-_LAST, _PAIR = 8, 9  # bits of the order-1 and order-2 tables
-_MOST2, _MOST1 = np.int32(3500), np.int32(500)  # the most that either predictor is trusted, of 4096
+BLOCK_IDS = 1024
+_ZONE_BITS, _COUNT_BITS = 16, 20
+_LAST, _PAIR = 7, 8  # bits of the order-1 and order-2 tables
+_MOST2, _MOST1 = np.int32(64000), np.int32(60000)  # the most that a predictor is trusted, of 65536
 _WORD, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 _U32 = np.uint64(1 << 32)
 
@@ -59,19 +59,22 @@ class _Model:
         entry, guess1 = self.pair[self.at2], self.last[self.at1]
         guess2, self.sure = entry >> np.uint32(2), entry & np.uint32(3)
         self.state = (lane << 3) + (self.sure << np.uint32(1)) + (guess2 == guess1)
-        self.zone2, self.zone1 = self.trust2[self.state], self.trust1[self.state]
-        return guess2, guess1, self.zone2.astype(np.uint64), self.zone1.astype(np.uint64)
+        self.held2, self.held1 = self.trust2[self.state], self.trust1[self.state]
+        zone2 = self.held2.astype(np.uint64)
+        zone1 = (np.uint64(1 << _ZONE_BITS) - zone2) * self.held1.astype(np.uint64) >> np.uint64(_ZONE_BITS)
+        return guess2, guess1, zone2, zone1
 
     def learn(self, n: int, ids: np.ndarray, hit2: np.ndarray, hit1: np.ndarray) -> None:
         """Remember what followed, and move the two trusts a sixteenth of the way to what happened.
 
-        Together they stay below the whole scale, so all three zones have room.
+        Order 1 is trusted with a share of what order 2 leaves.  Neither trust reaches
+        zero or the whole, so all three zones always have room.
         """
         sure = np.where(hit2, np.minimum(self.sure + np.uint32(1), np.uint32(3)), self.sure >> np.uint32(1))
         self.pair[self.at2] = ids << np.uint32(2) | sure
         self.last[self.at1] = ids
-        self.trust2[self.state] = self.zone2 + ((hit2 * _MOST2 - self.zone2) >> 4) + 1
-        self.trust1[self.state] = self.zone1 + ((hit1 * _MOST1 - self.zone1) >> 4) + 1
+        self.trust2[self.state] = self.held2 + ((hit2 * _MOST2 - self.held2) >> 4) + 4
+        self.trust1[self.state] = self.held1 + ((hit1 * _MOST1 - self.held1) >> 4) + 4
         self.two[:n], self.one[:n] = self.one[:n], ids
 
 
