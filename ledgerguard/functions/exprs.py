@@ -68,6 +68,6 @@ def quote_ident(c: Column | str, reserved: tuple[str, ...] = RESERVED_WORDS) ->
     bare; any other name is wrapped in double quotes with inner quotes doubled.
     """
     c = F.col(c) if isinstance(c, str) else c
-    bare = c.rlike("^[a-z_][a-z0-9_]*$") & ~c.isin(list(reserved))
+    bare = c.rlike(r"^[a-z_][a-z0-9_]*\z") & ~c.isin(list(reserved))
     quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(bare, c).otherwise(quoted)

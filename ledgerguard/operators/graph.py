@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerguard.session import ensure_checkpoint_dir, materialize
 
-MAX_ROUNDS = 200
 HOPS_PER_ROUND = 2
 
 
@@ -34,7 +33,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     if nodes is not None:
         all_nodes = all_nodes.union(nodes.select("node"))
     labels = all_nodes.distinct().withColumn("label", F.col("node")).transform(materialize)
-    for _ in range(MAX_ROUNDS):
+    while True:
         # Two hops of min-label propagation, then one shortcut, per checkpoint.
         hooked = labels.select("node", "label", F.col("label").alias("_old"))
         for _hop in range(HOPS_PER_ROUND):
@@ -55,10 +54,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         labels = jumped.select("node", "label")
         if not jumped.filter(F.col("label") != F.col("_old")).limit(1).count():
             return labels
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
 
-def dependency_levels(nodes: DataFrame, deps: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def dependency_levels(nodes: DataFrame, deps: DataFrame) -> DataFrame:
     """``(node, level)`` for every node: 0 without dependencies, else one more
     than its deepest dependency; NULL on a dependency cycle or behind one.
 
@@ -82,7 +80,7 @@ def dependency_levels(nodes: DataFrame, deps: DataFrame, max_rounds: int = 100_0
         "level", F.lit(0)
     ).transform(materialize)
     pending = deps
-    for _ in range(max_rounds):
+    while True:
         known = levels.select(F.col("node").alias("dep"), F.col("level").alias("_dl"))
         ready = (
             pending.join(known, "dep", "left")

@@ -51,6 +51,10 @@ def value_node(c) -> F.Column:
     return F.concat(F.lit("v"), c)
 
 
+def _held_by_another(keys: set | None, key) -> bool:
+    return bool(keys) and (len(keys) > 1 or key not in keys)
+
+
 def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replay sorted (component, kind, seq) rows: base rows (kind 0) set up a
     component's state, then its requests (kind 1) are judged in seq order."""
@@ -89,7 +93,7 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     why = NOT_FOUND
                 elif blank:
                     why = REQUIRED
-                elif frozen or (holders.get(value, set()) - {key}):
+                elif frozen or _held_by_another(holders.get(value), key):
                     why = DUPLICATE
                 else:
                     old = value_of.get(key)
@@ -118,7 +122,8 @@ def judge_requests(
 
     ``base`` holds the current rows (``key``, ``value``); ``requests`` the
     feed (``seq``, ``op``, ``key``, ``value``), where rows repeating a seq
-    are one request.
+    are one request.  An insert without a key lacks a required value, and an
+    update without one finds no row; neither affects other requests.
     """
     req = first_per_key(requests.select(seq, op, key, value), seq).select(
         F.col(seq).alias("_seq"), F.col(op).alias("_op"), F.col(key).alias("_key"),
@@ -128,6 +133,12 @@ def judge_requests(
         F.col("_seq").alias("seq"), F.lit(False).alias("accepted"), F.lit(INVALID_OP).alias("reason")
     )
     req = req.filter(F.col("_op").isin(INSERT, UPDATE))
+    keyless = req.filter(F.col("_key").isNull()).select(
+        F.col("_seq").alias("seq"),
+        F.lit(False).alias("accepted"),
+        F.when(F.col("_op") == INSERT, REQUIRED).otherwise(NOT_FOUND).alias("reason"),
+    )
+    req = req.filter(F.col("_key").isNotNull())
     named = req.select("_key").distinct()
     rows = base.select(F.col(key).alias("_key"), F.col(value).alias("_value"), is_blank(value).alias("_blank"))
     frozen = (
@@ -153,7 +164,7 @@ def judge_requests(
 
     def tagged(df: DataFrame, kind: int) -> DataFrame:
         if kind == 0:
-            df = df.withColumn("_seq", F.lit(None).cast("long")).withColumn("_op", F.lit(None).cast("string"))
+            df = df.withColumn("_seq", F.lit(0).cast("long")).withColumn("_op", F.lit(None).cast("string"))
         return df.withColumn("_kind", F.lit(kind)).withColumn("_node", key_node(F.col("_key"))).join(
             comp_of_key, "_node"
         ).select("_comp", "_kind", "_seq", "_op", "_key", "_value", "_frozen", "_blank")
@@ -165,7 +176,7 @@ def judge_requests(
         .sortWithinPartitions("_comp", "_kind", "_seq")
         .mapInPandas(_replay, _OUT)
     )
-    return judged.unionByName(other)
+    return judged.unionByName(other).unionByName(keyless)
 
 
 def request_groups(base: DataFrame, requests: DataFrame, key: str = "customer_id", value: str = "email",

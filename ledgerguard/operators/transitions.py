@@ -80,7 +80,8 @@ def validate_transitions(
 
 
 def _rule_pairs(rules: DataFrame) -> list[tuple[str, str]]:
-    rows = rules.select("from_state", "to_state").distinct().limit(MAX_RULES + 1).collect()
+    """The distinct edges; a rule with a NULL state matches nothing."""
+    rows = rules.select("from_state", "to_state").dropna().distinct().limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"rule table has more than {MAX_RULES} distinct edges")
     return sorted((r[0], r[1]) for r in rows)

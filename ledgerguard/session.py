@@ -30,6 +30,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "led
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "16g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -52,7 +53,7 @@ def work_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {WORK_ROOT_KEY} to a shared folder before running jobs that write")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerguard-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
