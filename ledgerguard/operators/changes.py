@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerguard.operators.common import as_list, first_per_key
-from ledgerguard.operators.scans import chunk_span, dense_positions, last_before
+from ledgerguard.operators.scans import dense_positions, last_before
 from ledgerguard.session import materialize
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
@@ -63,15 +63,14 @@ def delete_rows(base: DataFrame, keys: DataFrame, key: str | Sequence[str]) -> D
 
 
 def assign_ids(
-    rows: DataFrame, base: DataFrame, id_col: str, order: str, name: str = "new_id", span: int | None = None
+    rows: DataFrame, base: DataFrame, id_col: str, order: str, name: str = "new_id", pieces: int | None = None
 ) -> DataFrame:
     """Number ``rows`` densely by ``order`` from the largest ``base`` id plus 1.
 
     The numbering is repeatable: the same input gives the same ids.
     """
     start = base.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).first()[0]
-    span = span or chunk_span(rows, order)
-    numbered = dense_positions(rows, order, "_pos", span)
+    numbered = dense_positions(rows, order, "_pos", pieces)
     return numbered.withColumn(name, F.lit(start) + F.col("_pos")).drop("_pos")
 
 
@@ -88,7 +87,7 @@ def judge_feed(
     id_field: str,
     seq: str = "seq",
     op: str = "op",
-    span: int | None = None,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Decide which changes of a feed apply, in ``seq`` order.
 
@@ -102,11 +101,8 @@ def judge_feed(
     feed = first_per_key(changes, seq).withColumn(
         "_id", F.coalesce(F.col(f"after.{id_field}"), F.col(f"before.{id_field}"))
     )
-    if not feed.isStreaming:
-        feed = materialize(feed)
-    span = span or chunk_span(feed, seq)
     marker = F.when(F.col(op) == INSERT, F.lit(True)).when(F.col(op) == DELETE, F.lit(False))
-    scanned = last_before(feed, "_id", seq, marker, "_was", span)
+    scanned = last_before(feed, "_id", seq, marker, "_was", pieces)
     existing = rows.select(F.col(id_field).alias("_id")).distinct().withColumn("_exists", F.lit(True))
     j = scanned.join(existing, "_id", "left")
     present = F.coalesce(F.col("_was"), F.col("_exists").isNotNull())
@@ -119,6 +115,7 @@ def apply_feed(rows: DataFrame, judged: DataFrame, id_field: str, seq: str = "se
 
     Rows never changed keep their values; others take those of their last
     applied change, and a row whose last applied change deletes it is gone.
+    A change without new values leaves a row of NULLs that keeps its id.
     """
     last = (
         judged.filter(F.col("applied"))
@@ -126,8 +123,10 @@ def apply_feed(rows: DataFrame, judged: DataFrame, id_field: str, seq: str = "se
         .agg(F.max_by(F.struct(F.col(op).alias("_op"), F.col("after").alias("_after")), F.col(seq)).alias("_l"))
     )
     kept = rows.join(last.select(F.col("_id").alias(id_field)), id_field, "left_anti")
-    changed = last.filter(F.col("_l._op") != DELETE).select("_l._after.*")
-    return kept.unionByName(changed.select(*rows.columns))
+    values = {c: F.col(f"_l._after.{c}") for c in rows.columns}
+    values[id_field] = F.coalesce(values[id_field], F.col("_id"))
+    changed = last.filter(F.col("_l._op") != DELETE).select(*(v.alias(c) for c, v in values.items()))
+    return kept.unionByName(changed)
 
 
 def touched_keys(judged: DataFrame, key_field: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Ordered scans that stay parallel when one key holds most of the rows.
 
 A window partitioned by key alone sends every row of a key to one task.
-These scans cut each key's rows into seq-range chunks: the chunks are
-scanned in parallel, and only one summary row per chunk is carried across
-chunks, so a hot key costs many small tasks plus a pass over its chunk
-summaries.
+These scans first cut the rows, in order, into pieces of about equal row
+counts.  The pieces are scanned in parallel, and only one summary row per
+piece is carried across pieces, so neither a hot key nor an outlying order
+value can fill one task.
 """
 
 from __future__ import annotations
@@ -12,82 +12,78 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SPAN = 1 << 20
-MAX_CHUNKS = 4096
+from ledgerguard.session import materialize
 
+PIECE = "_piece"
+_BEFORE = (Window.unboundedPreceding, -1)
 
-def chunk_span(df: DataFrame, seq: str, base: int = DEFAULT_SPAN, max_chunks: int = MAX_CHUNKS) -> int:
-    """A chunk width of at least ``base`` seq values that cuts the whole seq
-    range into at most ``max_chunks`` chunks."""
-    lo, hi = df.agg(F.min(seq), F.max(seq)).first()
-    if lo is None:
-        return base
-    return max(base, -(-(int(hi) - int(lo) + 1) // max_chunks))
 
+def cut_pieces(df: DataFrame, *order: str, pieces: int | None = None) -> DataFrame:
+    """``df`` plus the number of the piece that each row lies in.
 
-def last_before(df: DataFrame, key: str, seq: str, value: Column, name: str, span: int) -> DataFrame:
+    Pieces follow ``order`` and hold about equally many rows.  Their number is
+    that of the session's shuffle partitions unless ``pieces`` is given.  The
+    result is written once, since range bounds come from a sample: a second
+    run could cut elsewhere.
+    """
+    dealt = df.repartitionByRange(pieces, *order) if pieces else df.repartitionByRange(*order)
+    return materialize(dealt.sortWithinPartitions(*order).withColumn(PIECE, F.spark_partition_id()))
+
+
+def last_before(df: DataFrame, key: str, seq: str, value: Column, name: str, pieces: int | None = None) -> DataFrame:
     """``df`` plus column ``name``: the last non-NULL ``value`` among the rows
     of the same ``key`` with a smaller ``seq`` (NULL when there is none)."""
-    chunk = F.floor(F.col(seq) / F.lit(span)).cast("long")
-    d = df.withColumn("_chunk", chunk).withColumn("_v", value)
-    inner = Window.partitionBy(key, "_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = d.withColumn("_in", F.last("_v", ignorenulls=True).over(inner))
-    # One summary row per chunk that holds rows (a key has at most MAX_CHUNKS):
-    # its last non-NULL value, carried forward to the chunks after it.
-    ends = d.groupBy(key, "_chunk").agg(
-        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col(seq))).alias("_end")
+    d = cut_pieces(df.withColumn("_v", value), key, seq, pieces=pieces)
+    inner = Window.partitionBy(key, PIECE).orderBy(seq).rowsBetween(*_BEFORE)
+    ends = d.groupBy(key, PIECE).agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col(seq))).alias("_end"))
+    outer = Window.partitionBy(key).orderBy(PIECE).rowsBetween(*_BEFORE)
+    carry = ends.select(
+        F.col(key).alias("_carry_key"), F.col(PIECE).alias("_carry_piece"),
+        F.last("_end", ignorenulls=True).over(outer).alias("_carry"),
+    ).where("_carry is not null")
+    # A piece continues at most one key from the piece before it, so there is at most one such row per piece.
+    same = F.col(key).eqNullSafe(F.col("_carry_key")) & (F.col(PIECE) == F.col("_carry_piece"))
+    out = d.withColumn("_in", F.last("_v", ignorenulls=True).over(inner)).join(F.broadcast(carry), same, "left")
+    return out.withColumn(name, F.coalesce("_in", "_carry")).drop(
+        PIECE, "_v", "_in", "_carry", "_carry_key", "_carry_piece"
     )
-    outer = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = ends.select(key, "_chunk", F.last("_end", ignorenulls=True).over(outer).alias("_carry"))
-    out = scanned.join(carry, [key, "_chunk"], "left")
-    return out.withColumn(name, F.coalesce(F.col("_in"), F.col("_carry"))).drop("_chunk", "_v", "_in", "_carry")
 
 
-def dense_positions(df: DataFrame, order: str, name: str, span: int) -> DataFrame:
+def dense_positions(df: DataFrame, order: str, name: str, pieces: int | None = None) -> DataFrame:
     """``df`` plus column ``name``: the 1-based position of each row when all
     rows are ordered by ``order``, whose values must be distinct.
 
-    Rows are numbered within fixed-width ranges of ``order`` and each range
-    is offset by the row counts of the ranges before it, so no step sends
-    all rows to one task.
+    Rows are numbered within pieces, and each piece is offset by the row
+    counts of the pieces before it, one broadcast row per piece.
     """
-    bucket = F.floor(F.col(order) / F.lit(span)).cast("long")
-    d = df.withColumn("_bucket", bucket)
-    counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_bucket", "_offset")
-    within = Window.partitionBy("_bucket").orderBy(order)
+    d = cut_pieces(df, order, pieces=pieces)
+    counts = d.groupBy(PIECE).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(PIECE).rowsBetween(*_BEFORE))
+    offsets = counts.select(PIECE, F.coalesce(before, F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(PIECE).orderBy(order))
     return (
-        d.withColumn("_rn", F.row_number().over(within))
-        .join(F.broadcast(offsets), "_bucket")
+        d.withColumn("_rn", within)
+        .join(F.broadcast(offsets), PIECE)
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_bucket", "_rn", "_offset")
+        .drop(PIECE, "_rn", "_offset")
     )
 
 
-def running_max_before(df: DataFrame, order: str, value: str, name: str, span: int) -> DataFrame:
+def running_max_before(df: DataFrame, order: str, value: str, name: str, pieces: int | None = None) -> DataFrame:
     """``df`` plus column ``name``: the largest ``value`` among all rows with a
     smaller ``order`` value (NULL for the first row).
 
-    Rows are scanned within fixed-width ranges of ``order``; each range adds
-    the maximum of the ranges before it, taken from one summary row per range.
+    Rows are scanned within pieces; each piece adds the maximum of the pieces
+    before it, taken from one broadcast row per piece.
     """
-    bucket = F.floor(F.col(order) / F.lit(span)).cast("long")
-    d = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = d.withColumn("_in", F.max(value).over(inner))
-    tops = d.groupBy("_bucket").agg(F.max(value).alias("_top"))
-    carry = tops.select(
-        "_bucket",
-        F.max("_top").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-    out = scanned.join(F.broadcast(carry), "_bucket")
-    best = F.when(F.col("_in").isNull(), F.col("_carry")).when(F.col("_carry").isNull(), F.col("_in")).otherwise(
-        F.greatest("_in", "_carry")
+    d = cut_pieces(df, order, pieces=pieces)
+    tops = d.groupBy(PIECE).agg(F.max(value).alias("_top"))
+    carry = tops.select(PIECE, F.max("_top").over(Window.orderBy(PIECE).rowsBetween(*_BEFORE)).alias("_carry"))
+    within = F.max(value).over(Window.partitionBy(PIECE).orderBy(order).rowsBetween(*_BEFORE))
+    # greatest() skips NULLs, so the first piece and the first row of each piece need no case of their own.
+    return (
+        d.withColumn("_in", within)
+        .join(F.broadcast(carry), PIECE)
+        .withColumn(name, F.greatest("_in", "_carry"))
+        .drop(PIECE, "_in", "_carry")
     )
-    return out.withColumn(name, best).drop("_bucket", "_in", "_carry")

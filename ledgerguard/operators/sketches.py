@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerguard.operators.common import checked_broadcast
-
 _UNIT = float(1 << 53)
 
 
@@ -25,32 +23,24 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
     return df.filter(hash_draw(F.col(key), seed) < F.lit(fraction))
 
 
-def heavy_keys(
-    rows: DataFrame,
-    key: str,
-    row_id: str,
-    min_share: float,
-    report_share: float,
-    sample_rows: int = 200_000,
-    seed: int = 17,
-) -> DataFrame:
+def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their share.
 
-    A hash sample of about ``sample_rows`` rows nominates candidates whose
-    sampled share is at least half of ``min_share``; there can be at most
-    ``2 / min_share`` of them, so they are broadcast and counted exactly in
-    one pass.  Keys whose exact share reaches ``report_share`` (between
-    half of ``min_share`` and ``min_share``) are reported.
+    Rows are first counted per hash bucket, which costs no more than one small
+    row per bucket and task.  A bucket holds at least as many rows as each of
+    its keys, so only the keys of the few buckets that reach the share are
+    counted one by one, and none is missed.
     """
-    total = rows.count()
-    if total == 0:
-        return rows.sparkSession.createDataFrame([], f"{key} bigint, estimated_share double")
-    fraction = min(1.0, sample_rows / total)
-    sample = bernoulli_sample(rows.select(key, row_id), row_id, fraction, seed)
-    sampled_total = max(sample.count(), 1)
-    drawn = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    cand = drawn.filter(F.col("_n") >= F.lit(min_share / 2 * sampled_total)).select(key)
-    exact = rows.join(checked_broadcast(cand, int(2 / min_share) + 1), key, "left_semi").groupBy(key).agg(
-        (F.count(F.lit(1)) / F.lit(total)).alias("estimated_share")
+    bucket = F.pmod(F.xxhash64(key), F.lit(int(16 / min_share)))
+    sizes = rows.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.agg(F.sum("_n").alias("_total"))
+    least = F.lit(min_share) * F.col("_total")
+    full = sizes.join(F.broadcast(total)).where(F.col("_n") >= least).select("_bucket", "_total")
+    return (
+        rows.select(key, bucket.alias("_bucket"))
+        .join(F.broadcast(full), "_bucket")
+        .groupBy(key, "_total")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= least)
+        .select(key, (F.col("_n") / F.col("_total")).alias("estimated_share"))
     )
-    return exact.filter(F.col("estimated_share") >= F.lit(report_share))

@@ -5,45 +5,36 @@ non-NULL, even a state the rules do not know) or when one rule leads
 directly from the current state to the new one.  A NULL on either side is
 rejected, NULL to NULL included.  States compare as exact text.
 
-``validate_transitions`` judges independent (old, new) pairs with one
-broadcast join to the rule table.  ``replay_transitions`` judges ordered
-attempts per key against the last *accepted* state, which is a fold and not
-a window: after a rejected attempt the next one is judged from the state
-before it.  The fold is split into seq-range chunks so that a key holding a
-large share of the requests is replayed by many tasks:
-
-1. every chunk is replayed once from each possible non-trivial start state
-   (the rule table's from-states; any other start state can only be kept);
-2. the end states of the chunks are composed per key, in chunk order, to
-   find the true start state of each chunk;
-3. each request takes the variant of its chunk's true start state.
+``validate_transitions`` judges independent (old, new) pairs with one join to
+the rule table.  ``replay_transitions`` judges ordered attempts per key
+against the last *accepted* state, which is a fold and not a window: after a
+rejected attempt the next one is judged from the state before it.  The
+attempts are cut, in order, into pieces of about equal row counts, so that a
+key holding a large share of them is replayed by many tasks:
+
+1. for each key that spans several pieces, every piece is summed up as the
+   moves it makes: which state it leads to from each state that it leaves;
+2. the moves are applied in order, one row per key and piece, to find the
+   state in which each piece really starts;
+3. every piece is replayed once from there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerguard.operators.common import checked_broadcast
-from ledgerguard.session import ensure_checkpoint_dir, materialize
+from ledgerguard.operators.guards import require_all_accepted
+from ledgerguard.operators.scans import PIECE, cut_pieces
 
 INVALID_TRANSITION = "INVALID_TRANSITION"
 NOT_FOUND = "NOT_FOUND"
 
-# Largest rule table that the replay ships to every task.
-MAX_RULES = 100_000
-# Each chunk is replayed once per distinct from-state of the rules, so the
-# replay's work grows with their number; a state diagram has a handful.
-MAX_START_STATES = 256
-# Seq values per replay chunk; a chunk is the unit of parallel work.
-DEFAULT_CHUNK_SPAN = 1 << 20
-# Chunks per key are kept below this by widening the span for long feeds.
-MAX_CHUNKS_PER_KEY = 4096
-
 
 def allowed(old, new, rule_hit) -> F.Column:
     """The verdict for one pair; never NULL."""
@@ -51,86 +42,126 @@ def allowed(old, new, rule_hit) -> F.Column:
     return same | F.coalesce(rule_hit, F.lit(False))
 
 
+def _refusal(old: str, new: str) -> F.Column:
+    return F.format_string(
+        "transition from %s to %s is not allowed",
+        F.coalesce(F.col(old), F.lit("NULL")), F.coalesce(F.col(new), F.lit("NULL")),
+    )
+
+
 def validate_transitions(
-    pairs: DataFrame, rules: DataFrame, old: str = "old_status", new: str = "new_status"
+    pairs: DataFrame, rules: DataFrame, old: str = "old_status", new: str = "new_status", strict: bool = False
 ) -> DataFrame:
     """``pairs`` plus ``accepted``, ``reason`` and ``message`` (naming both
     states of a rejected pair), judging each pair on its own.
 
     ``rules`` holds ``from_state`` and ``to_state``, already restricted to
-    one table and column.
+    one table and column.  With ``strict``, any rejection raises instead.
     """
-    edges = checked_broadcast(
+    edges = (
         rules.select(F.col("from_state").alias("_from"), F.col("to_state").alias("_to"))
         .distinct()
         .withColumn("_rule", F.lit(True))
     )
     j = pairs.join(edges, (F.col(old) == F.col("_from")) & (F.col(new) == F.col("_to")), "left")
-    ok = allowed(F.col(old), F.col(new), F.col("_rule"))
-    message = F.format_string(
-        "transition from %s to %s is not allowed",
-        F.coalesce(F.col(old), F.lit("NULL")), F.coalesce(F.col(new), F.lit("NULL")),
-    )
-    return (
-        j.withColumn("accepted", ok)
+    judged = (
+        j.withColumn("accepted", allowed(F.col(old), F.col(new), F.col("_rule")))
         .drop("_from", "_to", "_rule")
         .withColumn("reason", F.when(~F.col("accepted"), F.lit(INVALID_TRANSITION)))
-        .withColumn("message", F.when(~F.col("accepted"), message))
+        .withColumn("message", F.when(~F.col("accepted"), _refusal(old, new)))
     )
+    return require_all_accepted(judged) if strict else judged
+
 
+def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moves of each key and piece, from rows in replay order.
 
-def _rule_pairs(rules: DataFrame) -> list[tuple[str, str]]:
-    """The distinct edges; a rule with a NULL state matches nothing."""
-    rows = rules.select("from_state", "to_state").dropna().distinct().limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} distinct edges")
-    return sorted((r[0], r[1]) for r in rows)
-
-
-def _chunk_span(requests: DataFrame, seq: str, base: int) -> int:
-    lo, hi = requests.agg(F.min(seq), F.max(seq)).first()
-    if lo is None:
-        return base
-    return max(base, -(-(hi - lo + 1) // MAX_CHUNKS_PER_KEY))
-
-
-def _variant_replayer(pairs: list[tuple[str, str]], starts: list[str]):
-    """A mapInPandas function: rows sorted by (key, chunk, seq) come in, and
-    for every start state in ``starts`` the state before and after each
-    request comes out, replaying each (key, chunk) group from that state."""
-    edges = set(pairs)
-    n = len(starts)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = None
-        cur = list(starts)
-        for pdf in batches:
-            keys = pdf["_key"].tolist()
-            chunks = pdf["_chunk"].tolist()
-            news = pdf["_new"].tolist()
-            before = [[None] * len(pdf) for _ in range(n)]
-            after = [[None] * len(pdf) for _ in range(n)]
-            for i in range(len(pdf)):
-                g = (keys[i], chunks[i])
-                if g != group:
-                    group = g
-                    cur = list(starts)
-                new = news[i]
-                for k in range(n):
-                    s = cur[k]
-                    before[k][i] = s
-                    if new is not None and s is not None and (s == new or (s, new) in edges):
-                        cur[k] = new
-                    after[k][i] = cur[k]
-            out = pdf[["_seq", "_key", "_chunk", "_new"]].copy()
-            for k in range(n):
-                out[f"_b{k}"] = before[k]
-                out[f"_a{k}"] = after[k]
-            yield out
+    Start states that have reached the same state stay together from then on,
+    so ``at`` keeps one list of start states per state reached.
+    """
+    group, at, left, schema = None, {}, set(), None
+
+    def moves() -> pa.RecordBatch:
+        pairs = [(start, end) for end, starts in at.items() for start in starts]
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((*group, pairs), schema)], schema=schema)
+
+    for batch in batches:
+        schema = schema or pa.schema([
+            batch.schema.field("_key"), batch.schema.field(PIECE), pa.field("_moves", pa.map_(pa.string(), pa.string()))
+        ])
+        for key, piece, new, sources in zip(*(batch[c].to_pylist() for c in ("_key", PIECE, "_new", "_sources"))):
+            if (key, piece) != group:
+                if group:
+                    yield moves()
+                group, at, left = (key, piece), {}, set()
+            joined = at.pop(new, [])
+            for source in sources or ():
+                joined += at.pop(source, [])
+                if source not in left:
+                    left.add(source)
+                    joined.append(source)
+            if joined:
+                at[new] = joined
+    if group:
+        yield moves()
+
+
+def _replayer(schema: pa.Schema):
+    """Replay the rows of each key, in order, from the ``_start`` of its first row in the piece."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = state = None
+        for batch in batches:
+            before, after, accepted = [], [], []
+            columns = (batch[c].to_pylist() for c in ("_key", PIECE, "_start", "_new", "_sources"))
+            for key, piece, start, new, sources in zip(*columns):
+                if (key, piece) != group:
+                    group, state = (key, piece), start
+                ok = state is not None and new is not None and (state == new or state in (sources or ()))
+                before.append(state)
+                state = new if ok else state
+                after.append(state)
+                accepted.append(ok)
+            yield pa.RecordBatch.from_arrays(
+                [batch["_seq"], batch["_key"], pa.array(before, pa.string()), batch["_new"], pa.array(accepted, pa.bool_()),
+                 pa.array(after, pa.string())],
+                schema=schema,
+            )
 
     return run
 
 
+def _real_starts(attempts: DataFrame, key_type: T.DataType) -> DataFrame:
+    """The state in which each piece of a key starts, for keys that span several pieces.
+
+    Such a key is the first or last one of each of its pieces, so there are at
+    most two rows per piece, here and in the result.
+    """
+    ends = attempts.groupBy(PIECE).agg(F.array_distinct(F.array(F.min("_key"), F.max("_key"))).alias("_keys"))
+    split = ends.select(F.explode("_keys").alias("_key")).groupBy("_key").count().where("count > 1").select("_key")
+    moves = attempts.join(F.broadcast(split), "_key").sortWithinPartitions("_key", "_seq").mapInArrow(
+        _sum_up,
+        T.StructType([
+            T.StructField("_key", key_type), T.StructField(PIECE, T.IntegerType()),
+            T.StructField("_moves", T.MapType(T.StringType(), T.StringType())),
+        ]),
+    )
+    first = attempts.join(F.broadcast(split), "_key").groupBy("_key").agg(F.first("_init").alias("_init"))
+    steps = moves.groupBy("_key").agg(
+        F.array_sort(F.collect_list(F.struct(PIECE, F.map_entries("_moves").alias("_moves")))).alias("_steps")
+    )
+
+    def step(done, piece):
+        state = done["state"]
+        moved = F.coalesce(F.try_element_at(F.map_from_entries(piece["_moves"]), F.coalesce(state, F.lit(""))), state)
+        here = F.struct(piece[PIECE].alias(PIECE), state.alias("_real"))
+        return F.struct(F.when(state.isNotNull(), moved).alias("state"), F.concat(done["starts"], F.array(here)).alias("starts"))
+
+    none = F.array().cast(f"array<struct<{PIECE}:int,_real:string>>")
+    walked = F.aggregate("_steps", F.struct(F.col("_init").alias("state"), none.alias("starts")), step)
+    return steps.join(first, "_key").select("_key", F.inline(walked["starts"]))
+
+
 def replay_transitions(
     requests: DataFrame,
     initial: DataFrame,
@@ -139,105 +170,60 @@ def replay_transitions(
     seq: str = "seq",
     new: str = "new_status",
     state: str = "status",
-    chunk_span: int = DEFAULT_CHUNK_SPAN,
+    pieces: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Judge each key's requests in ``seq`` order against its last accepted state.
 
     ``requests`` holds one row per ``seq`` with ``key`` and ``new``;
     ``initial`` one row per key with its starting ``state``.  Returns ``seq``,
-    ``key``, ``state_before``, ``new``, ``accepted``, ``reason`` and
-    ``state_after``.  A request for a key missing from ``initial`` is
-    ``NOT_FOUND`` with NULL states.
+    ``key``, ``state_before``, ``new``, ``accepted``, ``reason``,
+    ``state_after`` and ``message``.  A request for a key missing from
+    ``initial`` is ``NOT_FOUND`` with NULL states; a rule with a NULL state
+    matches nothing.  With ``strict``, any rejection raises instead.
     """
-    ensure_checkpoint_dir(requests.sparkSession)
-    pairs = _rule_pairs(rules)
-    starts = sorted({a for a, _ in pairs})
-    if len(starts) > MAX_START_STATES:
-        raise ValueError(f"rules leave {len(starts)} states; the replay supports at most {MAX_START_STATES}")
-    span = _chunk_span(requests, seq, chunk_span)
-    n = len(starts)
-
-    r = requests.select(F.col(seq).alias("_seq"), F.col(key).alias("_key"), F.col(new).alias("_new")).join(
-        initial.select(F.col(key).alias("_key"), F.col(state).alias("_init"), F.lit(True).alias("_found")),
-        "_key",
-        "left",
-    )
-    r = r.withColumn("_chunk", F.floor(F.col("_seq") / F.lit(span)).cast("long")).transform(materialize)
-    found = r.filter(F.col("_found").isNotNull())
-
-    # 1. Replay every chunk from each non-trivial start state.
-    fields = [
-        T.StructField("_seq", T.LongType()),
-        T.StructField("_key", requests.schema[key].dataType),
-        T.StructField("_chunk", T.LongType()),
-        T.StructField("_new", T.StringType()),
-    ]
-    for k in range(n):
-        fields += [T.StructField(f"_b{k}", T.StringType()), T.StructField(f"_a{k}", T.StringType())]
-    variants = (
-        found.select("_key", "_chunk", "_seq", "_new")
-        .repartition("_key", "_chunk")
-        .sortWithinPartitions("_key", "_chunk", "_seq")
-        .mapInPandas(_variant_replayer(pairs, starts), T.StructType(fields))
-        .transform(materialize)
-    )
-
-    # 2. Compose the chunks of each key in order to find each chunk's start state.
-    ends = variants.groupBy("_key", "_chunk").agg(
-        F.max_by(F.array(*[F.col(f"_a{k}") for k in range(n)]) if n else F.array().cast("array<string>"),
-                 F.col("_seq")).alias("_ends")
+    sources = (
+        rules.select("from_state", F.col("to_state").alias("_new")).dropna().groupBy("_new")
+        .agg(F.collect_set("from_state").alias("_sources"))
     )
-    inits = found.select("_key", "_init").dropDuplicates(["_key"])
-    per_key = ends.join(inits, "_key").groupBy("_key").agg(
-        F.first("_init").alias("_init"),
-        F.array_sort(F.collect_list(F.struct("_chunk", "_ends"))).alias("_chunks"),
+    stored = initial.select(F.col(key).alias("_key"), F.col(state).alias("_init"), F.lit(True).alias("_found"))
+    asked = (
+        requests.select(F.col(seq).cast("long").alias("_seq"), F.col(key).alias("_key"), F.col(new).alias("_new"))
+        .join(stored, "_key", "left")
+        .join(sources, "_new", "left")
+        .select("_seq", "_key", "_new", "_init", "_found", "_sources")
     )
-    start_states = F.array(*[F.lit(s) for s in starts]) if n else F.array().cast("array<string>")
-
-    def step(acc, x):
-        pos = F.coalesce(F.array_position(start_states, acc["cur"]), F.lit(0))
-        nxt = F.when(pos > 0, F.element_at(x["_ends"], pos.cast("int"))).otherwise(acc["cur"])
-        entry = F.array(F.struct(x["_chunk"].alias("_chunk"), acc["cur"].alias("_start")))
-        return F.struct(nxt.alias("cur"), F.concat(acc["starts"], entry).alias("starts"))
-
-    zero = F.struct(
-        F.col("_init").alias("cur"),
-        F.array().cast("array<struct<_chunk:bigint,_start:string>>").alias("starts"),
-    )
-    chunk_starts = per_key.select(
-        "_key", F.inline(F.aggregate("_chunks", zero, step)["starts"])
-    )
-
-    # 3. Each request takes the variant of its chunk's start state.
-    j = variants.join(chunk_starts, ["_key", "_chunk"])
-    pos = F.coalesce(F.array_position(start_states, F.col("_start")), F.lit(0))
-    before = F.col("_start")
-    # A start state that no rule leaves can only be kept.
-    after = F.col("_start")
-    for k in range(n):
-        before = F.when(pos == k + 1, F.col(f"_b{k}")).otherwise(before)
-        after = F.when(pos == k + 1, F.col(f"_a{k}")).otherwise(after)
-    judged = j.select("_seq", "_key", before.alias("_before"), "_new", after.alias("_after"))
-    accepted = F.col("_before").isNotNull() & F.col("_new").isNotNull() & (F.col("_after") == F.col("_new"))
-    judged = judged.select(
-        F.col("_seq").alias(seq),
-        F.col("_key").alias(key),
-        F.col("_before").alias("state_before"),
-        F.col("_new").alias(new),
-        accepted.alias("accepted"),
-        F.when(~accepted, F.lit(INVALID_TRANSITION)).alias("reason"),
-        F.col("_after").alias("state_after"),
+    attempts = cut_pieces(asked, "_key", "_seq", pieces=pieces)
+    key_type = requests.schema[key].dataType
+    found = attempts.where("_found")
+    starts = _real_starts(found, key_type).withColumnsRenamed({"_key": "_split", PIECE: "_at"})
+    # Rows stay in their pieces: both this join and the sort leave partitions as they are.
+    located = found.join(
+        F.broadcast(starts), (F.col("_key") == F.col("_split")) & (F.col(PIECE) == F.col("_at")), "left"
+    ).withColumn("_start", F.coalesce("_real", "_init"))
+    verdicts = T.StructType([
+        T.StructField("_seq", T.LongType()), T.StructField("_key", key_type), T.StructField("state_before", T.StringType()),
+        T.StructField("_new", T.StringType()), T.StructField("accepted", T.BooleanType()),
+        T.StructField("state_after", T.StringType()),
+    ])
+    judged = (
+        located.select("_seq", "_key", PIECE, "_start", "_new", "_sources")
+        .sortWithinPartitions("_key", "_seq")
+        .mapInArrow(_replayer(to_arrow_schema(verdicts)), verdicts)
+        .withColumn("reason", F.when(~F.col("accepted"), F.lit(INVALID_TRANSITION)))
+        .withColumn("message", F.when(~F.col("accepted"), _refusal("state_before", "_new")))
     )
-    missing = r.filter(F.col("_found").isNull()).select(
-        F.col("_seq").alias(seq),
-        F.col("_key").alias(key),
-        F.lit(None).cast("string").alias("state_before"),
-        F.col("_new").alias(new),
-        F.lit(False).alias("accepted"),
+    nothing = F.lit(None).cast("string")
+    missing = attempts.where("_found is null").select(
+        "_seq", "_key", "_new", nothing.alias("state_before"), F.lit(False).alias("accepted"), nothing.alias("state_after"),
         F.lit(NOT_FOUND).alias("reason"),
-        F.lit(None).cast("string").alias("state_after"),
+        F.format_string(f"{key} %s does not exist", F.coalesce(F.col("_key").cast("string"), F.lit("NULL"))).alias("message"),
+    )
+    out = judged.unionByName(missing).select(
+        F.col("_seq").alias(seq), F.col("_key").alias(key), "state_before", F.col("_new").alias(new),
+        "accepted", "reason", "state_after", "message",
     )
-    return judged.unionByName(missing)
+    return require_all_accepted(out) if strict else out
 
 
 def latest_per_key(requests: DataFrame, key: str, seq: str, cols: list[str]) -> DataFrame:

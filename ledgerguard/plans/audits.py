@@ -9,7 +9,7 @@ from ledgerguard.functions.exprs import MONEY_SUM, amount_sum, line_amount
 from ledgerguard.operators import audits as A
 from ledgerguard.operators.common import checked_broadcast
 from ledgerguard.operators.graph import dependency_levels
-from ledgerguard.operators.scans import chunk_span, running_max_before
+from ledgerguard.operators.scans import running_max_before
 from ledgerguard.plans.billing import INVOICE_KEY, TOTAL, amount, known_states, status_rules, tables
 from ledgerguard.session import run_folder
 from ledgerguard.sources.tables import read_table, write_table
@@ -401,8 +401,7 @@ def find_backdated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     row carries the latest date among the smaller ids."""
     (bills,) = tables(spark, data_dir, "bills")
     picked = bills.select(INVOICE_KEY, "invoice_date")
-    span = chunk_span(picked, INVOICE_KEY)
-    scanned = running_max_before(picked, INVOICE_KEY, "invoice_date", "latest_earlier_date", span)
+    scanned = running_max_before(picked, INVOICE_KEY, "invoice_date", "latest_earlier_date")
     return scanned.filter(F.col("invoice_date") < F.col("latest_earlier_date"))
 
 

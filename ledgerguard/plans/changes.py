@@ -47,7 +47,7 @@ last AS (SELECT lid, arg_max_null(op, seq) AS lop, arg_max_null(after, seq) AS l
 final_lines AS (
   SELECT * FROM bill_lines l WHERE NOT EXISTS (SELECT 1 FROM last WHERE last.lid = l.invoice_line_id)
   UNION ALL
-  SELECT la.invoice_line_id, la.invoice_id, la.track_id, la.unit_price, la.quantity FROM last WHERE lop <> 'DELETE'
+  SELECT coalesce(la.invoice_line_id, lid), la.invoice_id, la.track_id, la.unit_price, la.quantity FROM last WHERE lop <> 'DELETE'
 ),
 touched AS (
   SELECT invoice_id, count(*) AS changes FROM (

@@ -63,5 +63,5 @@ def approx_heavy_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice ids holding at least 1% of all invoice lines (unknown invoices
     included), found from a sample and confirmed by exact counts."""
     (lines,) = tables(spark, data_dir, "bill_lines")
-    return S.heavy_keys(lines, INVOICE_KEY, "invoice_line_id", min_share=0.01, report_share=0.0075)
+    return S.heavy_keys(lines, INVOICE_KEY, min_share=0.01)
 

@@ -70,7 +70,7 @@ def replay_requests(bills: DataFrame, requests: DataFrame, rules: DataFrame) ->
         bills.select(INVOICE_KEY, "status"),
         status_rules(rules),
         key=INVOICE_KEY,
-    )
+    ).drop("message")
 
 
 def replay_status_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def stream_transitions(
         judged = replay_transitions(
             timely, current.filter(F.col("found")).select(key, "status"), rules, key=key, seq=seq, new=new,
             state="status",
-        )
+        ).drop("message")
         verdicts = judged.unionByName(late)
         write_batch(verdicts, f"{root}/verdicts", batch_id)
         done = spark.read.parquet(f"{root}/verdicts/batch_id={batch_id}").filter(F.col("reason").isNull() | (F.col("reason") != LATE))

@@ -34,12 +34,12 @@ def test_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, d), duck(sql, d))
 
 
-def test_running_max_crosses_ranges(spark):
+def test_running_max_crosses_pieces(spark):
     from ledgerguard.operators.scans import running_max_before
 
     rows = spark.createDataFrame([(i, v) for i, v in [(1, 5), (2, 3), (7, 9), (8, 1), (15, 2), (16, 20)]],
                                  "k long, v long")
-    got = {r.k: r.m for r in running_max_before(rows, "k", "v", "m", span=5).collect()}
+    got = {r.k: r.m for r in running_max_before(rows, "k", "v", "m", pieces=3).collect()}
     assert got == {1: None, 2: 5, 7: 5, 8: 9, 15: 9, 16: 9}
 
 

@@ -59,8 +59,8 @@ def test_random_feeds_equal_one_at_a_time_model(spark):
     feed += feed[:10]  # repeated deliveries of the same seq
     base = spark.createDataFrame(lines, LINE)
     changes = spark.createDataFrame(feed, FEED)
-    for span in (5, 50, 10_000):
-        judged = C.judge_feed(base, changes, "invoice_line_id", span=span)
+    for pieces in (1, 4, 25):
+        judged = C.judge_feed(base, changes, "invoice_line_id", pieces=pieces)
         got = sorted(tuple(r) for r in C.apply_feed(base, judged, "invoice_line_id").collect())
         assert got == model(lines, feed)
 
@@ -68,5 +68,5 @@ def test_random_feeds_equal_one_at_a_time_model(spark):
 def test_dense_ids_continue_from_largest(spark):
     rows = spark.createDataFrame([(s,) for s in (40, 3, 17, 1000, 5)], "seq long")
     base = spark.createDataFrame([(7,), (12,)], "customer_id long")
-    got = C.assign_ids(rows, base, "customer_id", "seq", span=10).collect()
+    got = C.assign_ids(rows, base, "customer_id", "seq", pieces=3).collect()
     assert sorted((r.seq, r.new_id) for r in got) == [(3, 13), (5, 14), (17, 15), (40, 16), (1000, 17)]

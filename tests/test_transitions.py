@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from conftest import assert_same, data_dir, duck
+from ledgerguard.operators.guards import RejectedRows
 from ledgerguard.operators.transitions import replay_transitions, validate_transitions
 from ledgerguard.plans import transitions as P
 
@@ -51,10 +52,10 @@ def model(initial, requests, rules):
     return out
 
 
-def run(spark, initial, requests, span):
+def run(spark, initial, requests, pieces):
     got = replay_transitions(
         spark.createDataFrame(requests, REQ), spark.createDataFrame(list(initial.items()), INIT),
-        spark.createDataFrame(RULES, RULE_SCHEMA), key="k", chunk_span=span,
+        spark.createDataFrame(RULES, RULE_SCHEMA), key="k", pieces=pieces,
     ).collect()
     return {r.seq: (r.state_before, r.accepted, r.reason, r.state_after) for r in got}
 
@@ -62,8 +63,8 @@ def run(spark, initial, requests, span):
 def test_rejection_keeps_last_accepted_state(spark):
     # OPEN -> PAID, PAID -> CANCELLED, rejected CANCELLED -> OPEN, then PAID is judged from CANCELLED.
     reqs = [(1, 1, "PAID"), (2, 1, "CANCELLED"), (3, 1, "OPEN"), (4, 1, "PAID")]
-    for span in (1, 2, 100):
-        got = run(spark, {1: "OPEN"}, reqs, span)
+    for pieces in (1, 2, 4):
+        got = run(spark, {1: "OPEN"}, reqs, pieces)
         assert [got[s][1] for s in (1, 2, 3, 4)] == [True, True, False, False]
         assert got[4] == ("CANCELLED", False, "INVALID_TRANSITION", "CANCELLED")
 
@@ -84,8 +85,8 @@ def test_random_feeds_equal_one_at_a_time_model(spark):
     initial = {k: rnd.choice(states) for k in range(6)}
     reqs = [(s, rnd.randrange(8), rnd.choice(states)) for s in rnd.sample(range(1, 400), 150)]
     expected = model(initial, reqs, set(RULES))
-    for span in (3, 17, 1000):
-        assert run(spark, initial, reqs, span) == expected
+    for pieces in (1, 5, 40):
+        assert run(spark, initial, reqs, pieces) == expected
 
 
 def test_validate_pairs_are_independent(spark):
@@ -109,8 +110,45 @@ STATES = st.sampled_from(["OPEN", "PAID", "CANCELLED", "paid", "X", None])
 @given(
     initial=st.dictionaries(st.integers(0, 4), STATES, max_size=5),
     requests=st.lists(st.tuples(st.integers(0, 6), STATES), min_size=1, max_size=40),
-    span=st.integers(1, 12),
+    pieces=st.integers(1, 12),
 )
-def test_replay_equals_model_for_generated_feeds(spark, initial, requests, span):
+def test_replay_equals_model_for_generated_feeds(spark, initial, requests, pieces):
     reqs = [(seq, k, new) for seq, (k, new) in enumerate(requests, start=1)]
-    assert run(spark, initial, reqs, span) == model(initial, reqs, set(RULES))
+    assert run(spark, initial, reqs, pieces) == model(initial, reqs, set(RULES))
+
+
+def test_hot_key_with_many_states_and_an_outlying_seq(spark):
+    states = [f"S{i}" for i in range(300)]
+    rules = list(zip(states, states[1:])) + [("S299", "S0"), (None, "S5"), ("S7", None)]
+    rnd = random.Random(3)
+    asked = [(s, 1, states[(s + rnd.choice([0, 0, 0, 1])) % 300]) for s in range(1, 900)] + [(10**15, 1, "S1"), (10**15 + 1, 2, "S1")]
+    got = replay_transitions(
+        spark.createDataFrame(asked, REQ), spark.createDataFrame([(1, "S0"), (2, "S0")], INIT),
+        spark.createDataFrame(rules, RULE_SCHEMA), key="k", pieces=7,
+    ).collect()
+    expected = model({1: "S0", 2: "S0"}, asked, set(rules))
+    assert {r.seq: (r.state_before, r.accepted, r.reason, r.state_after) for r in got} == expected
+
+
+@pytest.mark.parametrize("old,new,accepted,final", [
+    ("OPEN", "PAID", True, "PAID"),
+    ("OPEN", "CANCELLED", True, "CANCELLED"),
+    ("PAID", "CANCELLED", True, "CANCELLED"),
+    ("PAID", "OPEN", False, "PAID"),
+    ("CANCELLED", "OPEN", False, "CANCELLED"),
+    ("CANCELLED", "PAID", False, "CANCELLED"),
+    ("OPEN", "OPEN", True, "OPEN"),
+])
+def test_each_transition_of_the_invoice_diagram(spark, old, new, accepted, final):
+    got = run(spark, {1: old}, [(1, 1, new)], 1)[1]
+    assert (got[1], got[3]) == (accepted, final)
+
+
+def test_strict_mode_names_the_refused_states(spark):
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    pairs = spark.createDataFrame([("PAID", "OPEN")], "old_status string, new_status string")
+    with pytest.raises(RejectedRows, match="from PAID to OPEN"):
+        validate_transitions(pairs, rules, strict=True)
+    asked, start = spark.createDataFrame([(1, 1, "OPEN")], REQ), spark.createDataFrame([(1, "PAID")], INIT)
+    with pytest.raises(RejectedRows, match="from PAID to OPEN"):
+        replay_transitions(asked, start, rules, key="k", strict=True)
