@@ -12,7 +12,7 @@ Requests interact only through shared keys and values, so the feed is
 split into the connected components of the key-value graph and each
 component is replayed in seq order by one task.  One cut keeps a value
 shared by many rows from gluing everything together: a value held by a
-base row whose key no request names can never be freed, so every request
+base row whose key no update names can never be freed, so every request
 for it is a ``DUPLICATE`` whatever the order, and it links nothing.
 """
 
@@ -28,21 +28,13 @@ from pyspark.sql import types as T
 from ledgerguard.functions.exprs import is_blank
 from ledgerguard.operators.common import first_per_key
 from ledgerguard.operators.graph import connected_components
+from ledgerguard.operators.guards import require_all_accepted
 from ledgerguard.session import materialize
 
 INSERT, UPDATE = "INSERT", "UPDATE"
 REQUIRED, DUPLICATE, DUPLICATE_KEY = "REQUIRED", "DUPLICATE", "DUPLICATE_KEY"
 NOT_FOUND, INVALID_OP = "NOT_FOUND", "INVALID_OP"
 
-_OUT = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-
 def key_node(c) -> F.Column:
     return F.concat(F.lit("k"), c.cast("string"))
 
@@ -63,7 +55,7 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     value_of: dict = {}
     holders: dict = {}
     for pdf in batches:
-        seqs, oks, whys = [], [], []
+        seqs, ops, keys, values, whys = [], [], [], [], []
         for comp_i, kind, seq, op, key, value, frozen, blank in zip(
             pdf["_comp"], pdf["_kind"], pdf["_seq"], pdf["_op"], pdf["_key"], pdf["_value"],
             pdf["_frozen"], pdf["_blank"],
@@ -103,11 +95,27 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     holders.setdefault(value, set()).add(key)
             else:
                 why = INVALID_OP
-            seqs.append(seq)
-            oks.append(why is None)
-            whys.append(why)
-        yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "accepted": pd.Series(oks, dtype=bool),
-                            "reason": pd.Series(whys, dtype=object)})
+            for column, item in zip((seqs, ops, keys, values, whys), (seq, op, key, value, why)):
+                column.append(item)
+        yield pd.DataFrame({
+            "_seq": pd.Series(seqs, dtype="int64"), "_op": pd.Series(ops, dtype=object),
+            "_key": pd.Series(keys, dtype=pdf["_key"].dtype), "_value": pd.Series(values, dtype=object),
+            "reason": pd.Series(whys, dtype=object),
+        })
+
+
+def _message(key: str, value: str) -> F.Column:
+    """What is wrong with a rejected request, naming the value at fault."""
+    named = {c: F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in ("_op", "_key", "_value")}
+    reason = F.col("reason")
+    return (
+        F.when((reason == REQUIRED) & F.col("_key").isNull(), F.lit(f"{key} is required"))
+        .when(reason == REQUIRED, F.lit(f"{value} is required"))
+        .when(reason == DUPLICATE, F.format_string(f"{value} %s is already in use", named["_value"]))
+        .when(reason == DUPLICATE_KEY, F.format_string(f"{key} %s already exists", named["_key"]))
+        .when(reason == NOT_FOUND, F.format_string(f"{key} %s does not exist", named["_key"]))
+        .when(reason == INVALID_OP, F.format_string("operation %s is not known", named["_op"]))
+    )
 
 
 def judge_requests(
@@ -117,33 +125,35 @@ def judge_requests(
     value: str = "email",
     seq: str = "seq",
     op: str = "op",
+    strict: bool = False,
 ) -> DataFrame:
-    """``seq``, ``accepted`` and ``reason`` for each distinct request.
+    """``seq``, ``accepted``, ``reason`` and ``message`` for each distinct request.
 
     ``base`` holds the current rows (``key``, ``value``); ``requests`` the
     feed (``seq``, ``op``, ``key``, ``value``), where rows repeating a seq
     are one request.  An insert without a key lacks a required value, and an
-    update without one finds no row; neither affects other requests.
+    update without one finds no row; neither affects other requests.  With
+    ``strict``, any rejection raises instead.
     """
     req = first_per_key(requests.select(seq, op, key, value), seq).select(
         F.col(seq).alias("_seq"), F.col(op).alias("_op"), F.col(key).alias("_key"),
         F.col(value).alias("_value"), is_blank(value).alias("_blank"),
     )
     other = req.filter(~F.col("_op").isin(INSERT, UPDATE) | F.col("_op").isNull()).select(
-        F.col("_seq").alias("seq"), F.lit(False).alias("accepted"), F.lit(INVALID_OP).alias("reason")
+        "_seq", "_op", "_key", "_value", F.lit(INVALID_OP).alias("reason")
     )
     req = req.filter(F.col("_op").isin(INSERT, UPDATE))
     keyless = req.filter(F.col("_key").isNull()).select(
-        F.col("_seq").alias("seq"),
-        F.lit(False).alias("accepted"),
+        "_seq", "_op", "_key", "_value",
         F.when(F.col("_op") == INSERT, REQUIRED).otherwise(NOT_FOUND).alias("reason"),
     )
     req = req.filter(F.col("_key").isNotNull())
     named = req.select("_key").distinct()
+    changed = req.filter(F.col("_op") == UPDATE).select("_key").distinct()
     rows = base.select(F.col(key).alias("_key"), F.col(value).alias("_value"), is_blank(value).alias("_blank"))
     frozen = (
         rows.filter(~F.col("_blank"))
-        .join(named, "_key", "left_anti")
+        .join(changed, "_key", "left_anti")
         .select("_value")
         .distinct()
         .withColumn("_frozen", F.lit(True))
@@ -169,14 +179,23 @@ def judge_requests(
             comp_of_key, "_node"
         ).select("_comp", "_kind", "_seq", "_op", "_key", "_value", "_frozen", "_blank")
 
+    judgements = T.StructType([
+        T.StructField("_seq", T.LongType()), T.StructField("_op", T.StringType()),
+        T.StructField("_key", requests.schema[key].dataType), T.StructField("_value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ])
     judged = (
         tagged(rows, 0)
         .unionByName(tagged(req, 1))
         .repartition("_comp")
         .sortWithinPartitions("_comp", "_kind", "_seq")
-        .mapInPandas(_replay, _OUT)
+        .mapInPandas(_replay, judgements)
+    )
+    out = judged.unionByName(other).unionByName(keyless).select(
+        F.col("_seq").alias("seq"), F.col("reason").isNull().alias("accepted"), "reason",
+        _message(key, value).alias("message"),
     )
-    return judged.unionByName(other).unionByName(keyless)
+    return require_all_accepted(out) if strict else out
 
 
 def request_groups(base: DataFrame, requests: DataFrame, key: str = "customer_id", value: str = "email",
@@ -185,11 +204,13 @@ def request_groups(base: DataFrame, requests: DataFrame, key: str = "customer_id
 
     Nodes are keys and non-blank values; every base row and every request
     links its key to its value.  Two requests share a group when their keys
-    share a component.  Returns ``seq``, ``group_id`` (the smallest seq of
+    share a component.  A base row that no request names has one link, which
+    joins nothing, so such rows stay out of the search.  Returns ``seq``, ``group_id`` (the smallest seq of
     the group) and ``group_size`` (its number of distinct seqs).
     """
     req = first_per_key(requests.select(seq, key, value), seq)
-    pairs = req.select(key, value).union(base.select(key, value)).filter(~is_blank(value))
+    held = base.select(key, value).join(req.select(key).distinct(), key, "left_semi")
+    pairs = req.select(key, value).union(held).filter(~is_blank(value))
     edges = pairs.select(key_node(F.col(key)).alias("src"), value_node(F.col(value)).alias("dst"))
     comps = connected_components(edges, req.select(key_node(F.col(key)).alias("node")))
     tagged = req.select(seq, key_node(F.col(key)).alias("node")).join(comps, "node")
@@ -198,15 +219,15 @@ def request_groups(base: DataFrame, requests: DataFrame, key: str = "customer_id
 
 
 def insert_unique(base: DataFrame, requests: DataFrame, key: str = "customer_id", value: str = "email",
-                  seq: str = "seq", op: str = "op") -> DataFrame:
+                  seq: str = "seq", op: str = "op", strict: bool = False) -> DataFrame:
     """Judge only the insert requests, each seeing the inserts accepted before it."""
-    return judge_requests(base, requests.filter(F.col(op) == INSERT), key, value, seq, op)
+    return judge_requests(base, requests.filter(F.col(op) == INSERT), key, value, seq, op, strict)
 
 
 def update_unique(base: DataFrame, requests: DataFrame, key: str = "customer_id", value: str = "email",
-                  seq: str = "seq", op: str = "op") -> DataFrame:
+                  seq: str = "seq", op: str = "op", strict: bool = False) -> DataFrame:
     """Judge only the update requests, each seeing the updates accepted before it."""
-    return judge_requests(base, requests.filter(F.col(op) == UPDATE), key, value, seq, op)
+    return judge_requests(base, requests.filter(F.col(op) == UPDATE), key, value, seq, op, strict)
 
 
 replay_unique = judge_requests

@@ -54,7 +54,7 @@ FROM customer_requests
 def judge(shoppers: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests with their verdicts, materialized once."""
     ensure_checkpoint_dir(requests.sparkSession)
-    verdicts = R.judge_requests(shoppers, requests, KEY, VALUE)
+    verdicts = R.judge_requests(shoppers, requests, KEY, VALUE).drop("message")
     return requests.select("seq", "op", KEY, VALUE).join(verdicts, "seq").transform(materialize)
 
 

@@ -82,7 +82,9 @@ def stream_requests(
         batch = batch.persist()
         late = batch.filter(F.col(seq) < F.lit(high)) if high is not None else batch.limit(0)
         timely = batch.filter(F.col(seq) >= F.lit(high)) if high is not None else batch
-        judged = timely.select(seq, "op", key, value).join(R.judge_requests(current, timely, key, value), seq)
+        judged = timely.select(seq, "op", key, value).join(
+            R.judge_requests(current, timely, key, value).drop("message"), seq
+        )
         judged = judged.unionByName(
             late.select(seq, "op", key, value, F.lit(False).alias("accepted"), F.lit(LATE).alias("reason"))
         )

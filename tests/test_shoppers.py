@@ -1,12 +1,14 @@
 """Shopper request jobs against plain one-request-at-a-time models."""
 
 import os
+from collections import Counter
 
 import pandas as pd
 import pytest
 
 from conftest import assert_same, data_dir, duck
 from ledgerguard.operators import requests as R
+from ledgerguard.operators.guards import RejectedRows
 from ledgerguard.plans import shoppers as P
 
 
@@ -165,3 +167,38 @@ def test_insert_and_update_rules_alone(spark):
     upd = {r.seq: r.reason for r in R.update_unique(base, req).collect()}
     assert ins == {1: "DUPLICATE", 3: "DUPLICATE"}
     assert upd == {2: None}
+
+
+def test_rejected_requests_name_the_value_at_fault(spark):
+    # Invented addresses.
+    base = spark.createDataFrame([(1, "a@x")], "customer_id long, email string")
+    feed = spark.createDataFrame(
+        [(1, "INSERT", 2, "a@x"), (2, "INSERT", 1, "b@x"), (3, "UPDATE", 9, "c@x"), (4, "INSERT", 3, " "), (5, "MERGE", 1, "d@x"),
+         (6, "INSERT", 4, "e@x")],
+        "seq long, op string, customer_id long, email string",
+    )
+    assert {r.seq: r.message for r in R.judge_requests(base, feed).collect()} == {
+        1: "email a@x is already in use", 2: "customer_id 1 already exists", 3: "customer_id 9 does not exist",
+        4: "email is required", 5: "operation MERGE is not known", 6: None,
+    }
+    with pytest.raises(RejectedRows, match="a@x is already in use"):
+        R.insert_unique(base, feed.where("seq = 1"), strict=True)
+
+
+def test_outcomes_by_operation_add_up(spark):
+    d = data_dir("sf0.001")
+    judged = P.admit_customer_requests(spark, d).collect()
+    expected = Counter((r.op, r.reason) for r in judged)
+    per_op = Counter(r.op for r in judged)
+    got = {(r.op, r.reason): (r.requests, r.share) for r in P.request_rejection_summary(spark, d).collect()}
+    assert got == {k: (n, pytest.approx(n / per_op[k[0]])) for k, n in expected.items()}
+
+
+def test_written_shoppers_and_quarantine_hold_the_verdicts(spark, tmp_path):
+    judged = {r.seq: r for r in P.admit_customer_requests(spark, data_dir("sf0.001"), str(tmp_path)).collect()}
+    refused = {r.seq: r.reason for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()}
+    assert refused == {s: r.reason for s, r in judged.items() if not r.accepted}
+    before = {r[0] for r in spark.read.parquet(f"{data_dir('sf0.001')}/shoppers.parquet").select("customer_id").collect()}
+    after = {r[0] for r in spark.read.parquet(f"{tmp_path}/shoppers").select("customer_id").collect()}
+    assert after - before == {r.customer_id for r in judged.values() if r.accepted and r.op == "INSERT"}
+    assert before <= after
