@@ -18,7 +18,7 @@ ANCHOR_WORDS = 8
 SKETCH_ROWS = 2
 CELL_BITS = 27
 PIECE_BITS = 21
-LOCAL_BYTES = 1 << 22
+LOCAL_BYTES = 1 << 21
 SPANS = "doc long, print long, anchor long, first int, last int, hashes binary"
 
 
@@ -77,19 +77,25 @@ def count_anchors(texts: DataFrame, window: int) -> list[np.ndarray]:
                     )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
+        current, held = None, np.zeros(1 << PIECE_BITS, np.uint8)
+
+        def repeated() -> pa.RecordBatch:
+            bits = np.packbits(held > 1, bitorder="little").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([bits])], ["piece", "repeated"])
+
         for batch in batches:
             for piece, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if piece != current:
+                    if current is not None:
+                        yield repeated()
+                    current, held[:] = piece, 0
                 found = np.frombuffer(cells.as_buffer(), "<u4")
-                held = counts.setdefault(piece, np.zeros(1 << PIECE_BITS, np.uint8))
                 held[found >> 1] = np.minimum(held[found >> 1] + 1 + (found & 1).astype(np.uint8), 2)
-        for piece, held in counts.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([piece]), pa.array([np.packbits(held > 1, bitorder="little").tobytes()])], ["piece", "repeated"]
-            )
+        if current is not None:
+            yield repeated()
 
     partial = texts.mapInArrow(sketch, "piece long, cells binary")
-    merged = partial.repartition("piece").mapInArrow(add, "piece long, repeated binary")
+    merged = partial.repartition("piece").sortWithinPartitions("piece").mapInArrow(add, "piece long, repeated binary")
     rows = [np.zeros(1 << (CELL_BITS - 3), np.uint8) for _ in range(SKETCH_ROWS)]
     size = 1 << (PIECE_BITS - 3)
     for r in merged.toLocalIterator():
