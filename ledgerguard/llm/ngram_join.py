@@ -152,7 +152,7 @@ def _near(differing: Column, percent: int) -> Column:
 
 
 def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (``node_a``, ``node_b``) whose sets are similar enough.
+    """The labels (``src``, ``dst``) of those pairs of ``node`` and ``label`` whose sets are similar enough.
 
     The places where two parity bitmaps differ are at most as many as the
     shingles that only one set has, so most pairs fall without their sets, and
@@ -171,7 +171,7 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perc
         .join(_side(maps, "b"), "node_b")
         .where(_fitting(percent))
         .where(_near(differing, percent))
-        .select("node_a", "node_b", "n_a", "n_b"),
+        .select("node_a", "node_b", "label_a", "label_b", "n_a", "n_b"),
         "shingle_pairs",
     )
     paired = likely.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
@@ -182,7 +182,8 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perc
         likely.join(_side(sets, "a"), "node_a")
         .join(_side(sets, "b"), "node_b")
         .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
-        .select(F.col("node_a").alias("src"), F.col("node_b").alias("dst"))
+        .select(F.col("label_a").alias("src"), F.col("label_b").alias("dst"))
+        .distinct()
     )
 
 
@@ -222,13 +223,8 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     shared = posted.groupBy("shingle").agg(F.sum("members").alias("all")).where("all > 1").select("shingle")
     postings = store(posted.join(shared, "shingle").select("shingle", "group", "n"), "shingle_postings")
     active = nodes.join(postings.select("group").distinct(), "group", "left_semi")
-    members = active.select("group", "node")
-    links = None
-    labels = members.select("node", F.col("node").alias("label"))
+    labelled = active.select("group", "node", F.col("node").alias("label"))
     for turn in range(STAR_ROUNDS + 1):
-        labelled = members.join(labels, "node", "left").select(
-            "group", "node", F.coalesce("label", "node").alias("label")
-        )
         spans = labelled.groupBy("group").agg(
             F.min("label").alias("low"),
             F.max("label").alias("high"),
@@ -259,11 +255,17 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
                 & _fitting(percent)
                 & _near(differing, percent),
             )
-        pairs = found.where("label_a <> label_b").select("node_a", "node_b")
-        new = store(_verify(pairs, active, docs, size, percent), "shingle_links")
-        links = new if links is None else links.unionByName(new)
-        labels = connected_components(links).select("node", "label")
-    return _components(signed, nodes, labels)
+        pairs = found.where("label_a <> label_b").select("node_a", "node_b", "label_a", "label_b")
+        links = store(_verify(pairs, active, docs, size, percent), "shingle_links")
+        if links.isEmpty():
+            continue
+        # links only join components found before, so it is their labels that are connected now
+        joined = connected_components(links).select(F.col("node").alias("label"), F.col("label").alias("least"))
+        labelled = store(
+            labelled.join(joined, "label", "left").select("group", "node", F.coalesce("least", "label").alias("label")),
+            "shingle_labels",
+        )
+    return _components(signed, nodes, labelled.select("node", "label"))
 
 
 def _components(signed: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
