@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from billing_data import assert_same, data_dir, duck
 from ledgerguard.plans import audits as P
 
 CASES = [

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from billing_data import assert_same, data_dir, duck
 from ledgerguard.operators import changes as C
 from ledgerguard.plans import changes as P
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, duck
+from billing_data import data_dir, duck
 from ledgerguard.plans import estimates as P
 
 CALC = """

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from billing_data import data_dir
 from ledgerguard.operators import audits as A
 from ledgerguard.operators import changes as C
 from ledgerguard.operators import requests as R

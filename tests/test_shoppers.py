@@ -6,7 +6,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from billing_data import assert_same, data_dir, duck
 from ledgerguard.operators import requests as R
 from ledgerguard.operators.guards import RejectedRows
 from ledgerguard.plans import shoppers as P

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import PROJECT_TABLES, data_dir, duck, rows_of
+from billing_data import PROJECT_TABLES, data_dir, duck, rows_of
 from ledgerguard.plans import loading, shoppers, streams, transitions, changes
 
 FEEDS = {

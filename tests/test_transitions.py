@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
-from conftest import assert_same, data_dir, duck
+from billing_data import assert_same, data_dir, duck
 from ledgerguard.operators.guards import RejectedRows
 from ledgerguard.operators.transitions import replay_transitions, validate_transitions
 from ledgerguard.plans import transitions as P
