@@ -297,9 +297,11 @@ def list_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in BASE]
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *counts,
+        "doc_id", *map(count, BASE),
         F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(*BASE))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
