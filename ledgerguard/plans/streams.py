@@ -24,6 +24,7 @@ from ledgerguard.streaming import requests as SR
 from ledgerguard.streaming import totals as ST
 from ledgerguard.streaming import transitions as STR
 from ledgerguard.streaming.sinks import read_batches, run_to_end
+from ledgerguard.streaming.state import COMPACT_EVERY, StreamState
 
 VERDICT = T.StructType([T.StructField("accepted", T.BooleanType()), T.StructField("reason", T.StringType())])
 
@@ -36,6 +37,15 @@ def _with(schema: T.StructType, *extra: T.StructField) -> T.StructType:
     return T.StructType(list(schema.fields) + list(extra))
 
 
+def _stored_status_judge(spark: SparkSession, data_dir: str, keep: list[str] | None = None):
+    """Judges the requests of a micro-batch against the statuses stored when the
+    stream starts, of which it reads only the hash buckets that the batch names."""
+    bills, rules = tables(spark, data_dir, "bills", "state_rules")
+    stored = StreamState(spark, run_folder(spark, "stored_statuses"), bills=[INVOICE_KEY])
+    stored.begin(bills=bills.select(INVOICE_KEY, "status"))
+    return lambda batch: judge_status_requests(stored.read("bills", None, batch), batch, rules, keep)
+
+
 def stream_staff_guard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -80,10 +90,9 @@ def stream_status_guard(
     """Each arriving status request judged on its own against the stored status;
     invalid ones quarantined."""
     out = out_dir or run_folder(spark, "stream_status_guard")
-    bills, rules = tables(spark, data_dir, "bills", "state_rules")
     q = SG.stream_guard(
         _feed(spark, data_dir, "status_requests", max_files_per_trigger),
-        lambda b: judge_status_requests(bills, b, rules),
+        _stored_status_judge(spark, data_dir),
         f"{out}/accepted", f"{out}/quarantine", f"{out}/_checkpoint", dedup_key="seq",
     )
     run_to_end(q)
@@ -112,7 +121,7 @@ def stream_status_transitions(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = ST.COMPACT_EVERY,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Status requests replayed as they arrive, each invoice's last accepted state
     kept across micro-batches."""
@@ -133,12 +142,10 @@ def stream_hourly_status_verdicts(
 ) -> DataFrame:
     """Streamed status requests counted per hour and channel, split by verdict."""
     out = out_dir or run_folder(spark, "stream_hourly_status_verdicts")
-    bills, rules = tables(spark, data_dir, "bills", "state_rules")
     feed = _feed(spark, data_dir, "status_requests", max_files_per_trigger).dropDuplicates(["seq"])
-    judged = judge_status_requests(bills, feed, rules, keep=["requested_at", "channel"])
-    q = SM.hourly_verdicts(judged, f"{out}/counts", f"{out}/_checkpoint")
-    run_to_end(q)
-    return SM.latest_counts(spark.read.parquet(f"{out}/counts").drop("batch_id"))
+    judge = _stored_status_judge(spark, data_dir, keep=["requested_at", "channel"])
+    run_to_end(SM.hourly_verdicts(feed, judge, out, f"{out}/_checkpoint"))
+    return SM.latest_counts(spark, out)
 
 
 def stream_invoice_totals(
@@ -146,7 +153,7 @@ def stream_invoice_totals(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = ST.COMPACT_EVERY,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Lines and totals kept current from the line change stream; the current
     totals with whether any batch touched each invoice."""
@@ -156,7 +163,7 @@ def stream_invoice_totals(
         _feed(spark, data_dir, "line_changes", max_files_per_trigger), bills, lines, out, f"{out}/_checkpoint",
         amount(), compact_every=compact_every,
     ))
-    return ST.current_totals(spark, bills, out)
+    return ST.current_totals(spark, bills, lines, out, amount())
 
 
 def stream_customer_requests(
@@ -164,7 +171,7 @@ def stream_customer_requests(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = ST.COMPACT_EVERY,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Shopper requests judged as they arrive, accepted e-mails and ids kept across batches."""
     out = out_dir or run_folder(spark, "stream_customer_requests")

@@ -7,7 +7,6 @@ fail at read time instead of producing silently different results.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -175,12 +174,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 
 
 def stream_source(path: str) -> str:
-    """The path to hand a file stream source: a folder as it is, and a single
-    file as a glob that matches only that file (a file source needs a folder
-    or a pattern)."""
-    if os.path.isfile(path):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    """The path to hand a file stream source, as a pattern that matches only
+    it: the source takes folders and patterns, but no single file."""
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

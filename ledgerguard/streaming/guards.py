@@ -34,11 +34,13 @@ def stream_guard(
         stream = stream.dropDuplicates([dedup_key])
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a guard may look at it more than once
         judged = guard(batch).persist()
         ok = judged.filter(F.col("accepted"))
         write_batch(ok.select(*accepted_cols) if accepted_cols else ok, accepted_path, batch_id)
         write_batch(judged.filter(~F.col("accepted")), rejected_path, batch_id)
         judged.unpersist()
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer

@@ -2,38 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerguard.operators.transitions import INVALID_TRANSITION, NOT_FOUND
-from ledgerguard.streaming.sinks import write_batch
+from ledgerguard.streaming.sinks import LOG, publish, published_before
+from ledgerguard.streaming.state import COMPACT_EVERY, StreamState
+
+HOUR = ["window_start", "channel"]
+COUNTS = ["requests", "accepted", "not_found", "invalid"]
+SCHEMA = "window_start timestamp_ntz, channel string, requests long, accepted long, not_found long, invalid long"
+
 
+def _counts(root: str, spark) -> StreamState:
+    state = StreamState(spark, root, counts=HOUR)
+    state.begin(counts=spark.createDataFrame([], SCHEMA))
+    return state
 
-def hourly_verdicts(judged: DataFrame, out_path: str, checkpoint: str, time_col: str = "requested_at",
-                    trigger_once: bool = True) -> StreamingQuery:
-    """Count judged requests per hour and channel, split by verdict.
 
-    No watermark is set, so a late row still counts in its own hour; in
-    update mode each micro-batch writes only the windows it changed, and
-    :func:`latest_counts` keeps the newest row per window.
+def hourly_verdicts(requests: DataFrame, judge: Callable[[DataFrame], DataFrame], root: str, checkpoint: str,
+                    time_col: str = "requested_at", trigger_once: bool = True,
+                    compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Count arriving requests per hour and channel, split by verdict.
+
+    ``judge`` adds ``accepted`` and ``reason`` to the rows of a micro-batch.  Counts
+    never expire, so a late row still counts in its own hour.
     """
-    counts = judged.groupBy(F.window(time_col, "1 hour").start.alias("window_start"), "channel").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted"),
-        F.count(F.when(F.col("reason") == NOT_FOUND, F.lit(1))).alias("not_found"),
-        F.count(F.when(F.col("reason") == INVALID_TRANSITION, F.lit(1))).alias("invalid"),
-    )
+    spark = requests.sparkSession
+    state = _counts(root, spark)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("_batch", F.lit(batch_id)), out_path, batch_id)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+        prev = published_before(spark, root, batch_id)
+        batch = batch.persist()
+        counts = judge(batch).groupBy(F.date_trunc("hour", time_col).cast("timestamp_ntz").alias(HOUR[0]), HOUR[1]).agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted"),
+            F.count(F.when(F.col("reason") == NOT_FOUND, F.lit(1))).alias("not_found"),
+            F.count(F.when(F.col("reason") == INVALID_TRANSITION, F.lit(1))).alias("invalid"),
+        ).persist()
+        # Old counts of the same hours are added; those of their other channels are written again as they are.
+        both = state.read("counts", prev, counts).unionByName(counts)
+        state.write("counts", both.groupBy(*HOUR).agg(*[F.sum(c).alias(c) for c in COUNTS]), batch_id)
+        state.compact(prev, batch_id, compact_every)
+        counts.unpersist()
+        batch.unpersist()
+        publish(spark, f"{root}/{LOG}", batch_id)
+
+    writer = requests.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
-def latest_counts(written: DataFrame) -> DataFrame:
-    """The newest counts of every window and channel."""
-    newest = Window.partitionBy("window_start", "channel").orderBy(F.col("_batch").desc())
-    return written.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn", "_batch")
+def latest_counts(spark, root: str) -> DataFrame:
+    """The newest counts of every hour and channel."""
+    return _counts(root, spark).read("counts", published_before(spark, root, 1 << 62))

@@ -1,60 +1,29 @@
 """Shopper insert and e-mail requests judged as they arrive.
 
-Each micro-batch is judged with the batch rules against the current
-shoppers: the stored rows overridden by the newest rows written by earlier
-batches.  It writes only the shopper rows it changed, its verdicts and its
-quarantine under its batch id, and publishes the batch last, with the
-highest seq judged so far; a replayed batch reads only what was published
-before it.  A request whose seq is below the highest seq judged in an
-earlier batch is ``LATE`` and changes nothing.  Every ``compact_every``
-batches the current shoppers are written whole, so a batch reads a bounded
-history.
+The stream keeps the shoppers, and who holds which e-mail, in hash buckets.  Each
+micro-batch reads the shoppers that it names and those who hold an e-mail that it
+asks for, and judges its requests against them with the batch rules; no other
+shopper can matter.  It writes its verdicts, its quarantine, and the rows it
+changed under its batch id, and publishes the batch last, with the highest seq
+judged so far; a replayed batch reads only what was published before it.  A
+request whose seq is below the highest seq judged in an earlier batch is
+``LATE`` and changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerguard.operators import requests as R
-from ledgerguard.streaming.sinks import (
-    COMPACT_EVERY,
-    LOG,
-    compacted_path,
-    due_for_compaction,
-    history,
-    last_compaction,
-    publish,
-    published_before,
-    record_compaction,
-    write_batch,
-)
+from ledgerguard.operators.changes import insert_rows
+from ledgerguard.streaming.sinks import LOG, publish, published_before, read_log, write_batch
+from ledgerguard.streaming.state import COMPACT_EVERY, StreamState
 
 LATE = "LATE"
 
 
-def current_shoppers(spark: SparkSession, shoppers: DataFrame, root: str, upto: int | None = None,
-                     key: str = "customer_id") -> DataFrame:
-    """The shoppers as of batch ``upto`` (the newest published batch when None):
-    the newest compaction, or the stored rows, overridden by the rows written
-    by later batches."""
-    if upto is None:
-        upto = published_before(spark, root, 1 << 62)
-    if upto is None:
-        return shoppers
-    done = last_compaction(spark, root, upto)
-    base = shoppers if done is None else spark.read.parquet(compacted_path(root, done, "shoppers"))
-    written = history(spark, f"{root}/shoppers", done, upto)
-    if written is None:
-        return base.select(*shoppers.columns)
-    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    latest = written.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).select(
-        *shoppers.columns
-    )
-    return base.select(*shoppers.columns).join(latest.select(key), key, "left_anti").unionByName(latest)
-
-
 def stream_requests(
     requests: DataFrame,
     shoppers: DataFrame,
@@ -71,49 +40,49 @@ def stream_requests(
     changed shopper rows to ``<root>/shoppers``."""
     spark = requests.sparkSession
     cols = shoppers.columns
+    state = StreamState(spark, root, shoppers=[key], holders=[value, key])
+
+    def holdings(rows: DataFrame, held: bool) -> DataFrame:
+        return rows.where(F.col(value).isNotNull()).select(value, key, F.lit(held).alias("held"))
+
+    state.begin(shoppers=shoppers, holders=holdings(shoppers, True))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = published_before(spark, root, batch_id)
-        if prev is None:
-            current, high = shoppers, None
-        else:
-            current = current_shoppers(spark, shoppers, root, prev, key)
-            high = spark.read.parquet(f"{root}/{LOG}").filter(F.col("batch_id") == prev).first()["max_seq"]
+        high = None if prev is None else read_log(spark, f"{root}/{LOG}", after=prev - 1, upto=prev)[0]["max_seq"]
         batch = batch.persist()
         late = batch.filter(F.col(seq) < F.lit(high)) if high is not None else batch.limit(0)
         timely = batch.filter(F.col(seq) >= F.lit(high)) if high is not None else batch
-        judged = timely.select(seq, "op", key, value).join(
-            R.judge_requests(current, timely, key, value).drop("message"), seq
-        )
+        current = state.read("shoppers", prev, timely).persist()
+        holders = state.read("holders", prev, timely).where("held").select(key, value)
+        base = current.select(key, value).unionByName(holders).dropDuplicates([key])
+        judged = timely.select(seq, "op", key, value).join(R.judge_requests(base, timely, key, value).drop("message"), seq)
         judged = judged.unionByName(
             late.select(seq, "op", key, value, F.lit(False).alias("accepted"), F.lit(LATE).alias("reason"))
         )
         write_batch(judged.select(seq, "op", key, "accepted", "reason"), f"{root}/verdicts", batch_id)
         verdicts = spark.read.parquet(f"{root}/verdicts/batch_id={batch_id}")
-        accepted = verdicts.filter(F.col("accepted")).select(seq)
-        inserts = timely.filter(F.col("op") == R.INSERT).join(accepted, seq, "left_semi")
-        updates = timely.filter(F.col("op") == R.UPDATE).join(accepted, seq, "left_semi")
-        new_rows = inserts.select(*[c for c in cols if c in inserts.columns]).unionByName(
-            shoppers.limit(0).select(*[c for c in cols if c in inserts.columns]), allowMissingColumns=True
+        accepted = timely.join(verdicts.filter(F.col("accepted")).select(seq), seq, "left_semi")
+        grown = insert_rows(current, accepted.filter(F.col("op") == R.INSERT))
+        last_value = accepted.filter(F.col("op") == R.UPDATE).groupBy(key).agg(
+            F.max_by(F.struct(value), F.col(seq)).alias("_last")
         )
-        new_rows = new_rows.select(*[F.col(c) if c in new_rows.columns else F.lit(None).cast(shoppers.schema[c].dataType).alias(c)
-                                     for c in cols])
-        last_email = updates.groupBy(key).agg(F.max_by(value, F.col(seq)).alias("_email"))
-        grown = current.unionByName(new_rows)
-        changed = grown.join(last_email, key).withColumn(value, F.col("_email")).drop("_email")
-        touched = new_rows.join(last_email.select(key), key, "left_anti").unionByName(changed)
-        write_batch(touched.select(*cols), f"{root}/shoppers", batch_id)
+        touched = state.write("shoppers", (
+            grown.join(accepted.select(key).distinct(), key, "left_semi").join(last_value, key, "left")
+            .withColumn(value, F.when(F.col("_last").isNotNull(), F.col("_last")[value]).otherwise(F.col(value)))
+            .select(*cols)
+        ), batch_id)
+        before = current.join(touched.select(key), key, "left_semi")
+        # An e-mail given up and taken back within the batch is still held.
+        moved = holdings(before, False).unionByName(holdings(touched, True))
+        state.write("holders", moved.groupBy(value, key).agg(F.max("held").alias("held")), batch_id)
         write_batch(batch.join(verdicts.filter(~F.col("accepted")).select(seq, "reason"), seq), f"{root}/quarantine",
                     batch_id)
-        if due_for_compaction(batch_id, compact_every):
-            current_shoppers(spark, shoppers, root, batch_id, key).write.mode("overwrite").parquet(
-                compacted_path(root, batch_id, "shoppers")
-            )
-            record_compaction(spark, root, batch_id)
+        state.compact(prev, batch_id, compact_every)
         top = timely.agg(F.max(seq)).first()[0]
-        newest = max(x for x in (high, top) if x is not None) if (high is not None or top is not None) else None
+        current.unpersist()
         batch.unpersist()
-        publish(spark, f"{root}/{LOG}", batch_id, max_seq=newest)
+        publish(spark, f"{root}/{LOG}", batch_id, max_seq=max((x for x in (high, top) if x is not None), default=None))
 
     writer = requests.dropDuplicates([seq]).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer

@@ -43,53 +43,30 @@ def run_to_end(query: StreamingQuery) -> None:
 LOG = "_commits"
 
 
-def published_before(spark: SparkSession, root: str, batch_id: int):
-    """The newest batch id published under ``root`` before ``batch_id``, or None.
-
-    A batch replayed after a failure starts from the version published
-    before it, so it computes the same output again."""
+def read_log(spark: SparkSession, path: str, after: int | None = None, upto: int | None = None) -> list:
+    """The rows of a log with one small row per batch, for batches after ``after`` up to ``upto``."""
     try:
-        log = spark.read.parquet(f"{root}/{LOG}")
-    except Exception as err:
+        log = spark.read.parquet(path)
+    except Exception as err:  # a stream that has not written yet has no log
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
+            return []
         raise
-    return log.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-
-
-COMPACTIONS = "_compactions"
-# Batches between compactions of a stream's written history into new state.
-COMPACT_EVERY = 64
-
+    if after is not None:
+        log = log.filter(F.col("batch_id") > after)
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    return log.collect()
 
-def compacted_path(root: str, batch_id: int, table: str) -> str:
-    return f"{root}/compacted/batch_id={batch_id}/{table}"
 
+def published_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The newest batch id published under ``root`` before ``batch_id``, or None.
 
-def last_compaction(spark: SparkSession, root: str, upto: int | None) -> int | None:
-    """The newest compaction written by a batch up to ``upto``, or None."""
-    if upto is None:
-        return None
+    A batch replayed after a failure starts from the version published
+    before it, so it computes the same output again."""
     try:
-        log = spark.read.parquet(f"{root}/{COMPACTIONS}")
+        log = spark.read.parquet(f"{root}/{LOG}")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
-    return log.filter(F.col("batch_id") <= upto).agg(F.max("batch_id")).first()[0]
-
-
-def record_compaction(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/{COMPACTIONS}")
-
-
-def history(spark: SparkSession, path: str, after: int | None, upto: int | None) -> DataFrame | None:
-    """The rows written under ``path`` by batches after ``after`` up to ``upto``."""
-    if upto is None or (after is not None and upto <= after):
-        return None
-    rows = spark.read.parquet(path).filter(F.col("batch_id") <= upto)
-    return rows if after is None else rows.filter(F.col("batch_id") > after)
-
-
-def due_for_compaction(batch_id: int, every: int | None) -> bool:
-    return bool(every) and (batch_id + 1) % every == 0
+    return log.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]

@@ -1,27 +1,21 @@
 """Invoice lines and totals kept current from a line change stream.
 
-Each micro-batch works vectorized with the batch operators and writes only
-what it changed, so its writes are proportional to the micro-batch:
-
-1. The current state of the lines it names: the stored lines, overridden by
-   the newest state written for them by earlier batches.
-2. Its changes are judged in seq order against that state (a repeated seq,
-   or one not above the last change applied to its line in an earlier
-   batch, is skipped), and the new state of every changed line is written.
-3. Per invoice, the change in the exact sum of its lines is written; a
-   touched invoice's total becomes its stored line sum plus all sum changes
-   so far, which is the sum of its current lines, and is written too.
-4. The batch id is published last.
-
-Every folder is written under the batch id, and a batch replayed after a
-failure reads only what was published before it, so it writes the same
-output again.  The per-batch history it reads (changed lines and sum
-changes) grows with the changes processed, not with the tables.
+The stream keeps two tables in hash buckets: the state of every line, and of
+every invoice its total and the exact sum of its lines.  Each micro-batch reads
+the lines and invoices that it names, judges its changes in seq order, and
+writes the lines and invoices that changed:
+
+1. A repeated seq, or one not above the last change applied to its line in an
+   earlier batch, is skipped.
+2. Each changed line leaves its old invoice's sum and joins its new one's.  A
+   touched invoice's total becomes its sum, so earlier drift on it is repaired.
+3. The batch id is published last.  A batch replayed after a failure starts
+   from what was published before it, so it writes the same rows again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,25 +23,23 @@ from ledgerguard.functions.exprs import MONEY_SUM
 from ledgerguard.operators import changes as C
 from ledgerguard.operators.audits import sum_by_key
 from ledgerguard.operators.totals import money_cast
-from ledgerguard.streaming.sinks import (
-    COMPACT_EVERY,
-    LOG,
-    compacted_path,
-    due_for_compaction,
-    history,
-    last_compaction,
-    publish,
-    published_before,
-    record_compaction,
-    write_batch,
-)
+from ledgerguard.streaming.sinks import LOG, publish, published_before
+from ledgerguard.streaming.state import COMPACT_EVERY, StreamState
 
 LINE_ID, KEY = "invoice_line_id", "invoice_id"
 
 
-def _newest(df: DataFrame, key: str) -> DataFrame:
-    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
+def _state(spark: SparkSession, bills: DataFrame, lines: DataFrame, root: str, amount: Column) -> StreamState:
+    """The stream's tables, stored from ``bills`` and ``lines`` when it first starts."""
+    state = StreamState(spark, root, lines=[LINE_ID], invoices=[KEY])
+    nothing = F.lit(0).cast(MONEY_SUM)
+    state.begin(
+        lines=lines.withColumn("present", F.lit(True)).withColumn("last_seq", F.lit(None).cast("long")),
+        invoices=bills.select(KEY, "total", F.lit(False).alias("touched"))
+        .join(sum_by_key(lines, KEY, amount, "line_sum"), KEY, "left")
+        .withColumn("line_sum", F.coalesce("line_sum", nothing).cast(MONEY_SUM)),
+    )
+    return state
 
 
 def stream_totals(
@@ -62,63 +54,23 @@ def stream_totals(
 ) -> StreamingQuery:
     """Keep the billing lines and totals current from a change stream.
 
-    Writes ``<root>/lines`` (changed line states), ``<root>/sums`` (per-invoice
-    line-sum changes) and ``<root>/totals`` (recomputed totals) per batch, and
-    the commit log ``<root>/_commits``.  Every ``compact_every`` batches the
-    history is folded into ``<root>/compacted/batch_id=<n>`` (all line states,
-    line sums and totals), so a batch reads only the newest compaction and the
-    history after it.
+    Writes the changed rows of ``<root>/lines`` and ``<root>/invoices`` per batch
+    and the commit log ``<root>/_commits``.  Every ``compact_every`` batches the
+    changes are folded into a new stored version.
     """
     spark = changes.sparkSession
     line_cols = lines.columns
-    base = bills.select(KEY, F.col("total").alias("stored_total")).join(
-        sum_by_key(lines, KEY, amount, "stored_sum"), KEY, "left"
-    ).withColumn("stored_sum", F.coalesce(F.col("stored_sum"), F.lit(0).cast(MONEY_SUM)))
-    base.write.mode("overwrite").parquet(f"{root}/_base")
+    state = _state(spark, bills, lines, root, amount)
     total_type = bills.schema["total"].dataType
 
-    def line_states(done: int | None) -> DataFrame:
-        """Every line's state as of compaction ``done`` (the stored lines before any)."""
-        if done is None:
-            return lines.withColumn("present", F.lit(True)).withColumn("last_seq", F.lit(None).cast("long"))
-        return spark.read.parquet(compacted_path(root, done, "lines"))
-
-    def base_sums(done: int | None) -> DataFrame:
-        return spark.read.parquet(f"{root}/_base" if done is None else compacted_path(root, done, "base"))
-
-    def compact(done: int | None, upto: int) -> None:
-        """Fold the history of batches after ``done`` up to ``upto`` into new
-        stored state; a replayed batch rewrites the same folders."""
-        states = line_states(done)
-        changed = history(spark, f"{root}/lines", done, upto)
-        if changed is not None:
-            newest = _newest(changed, LINE_ID).drop("batch_id")
-            states = states.join(newest.select(LINE_ID), LINE_ID, "left_anti").unionByName(newest)
-        states.write.mode("overwrite").parquet(compacted_path(root, upto, "lines"))
-        moved = history(spark, f"{root}/sums", done, upto).groupBy(KEY).agg(F.sum("delta").alias("_moved"))
-        base_sums(done).join(moved, KEY, "left").select(
-            KEY, "stored_total",
-            (F.col("stored_sum") + F.coalesce(F.col("_moved"), F.lit(0))).cast(MONEY_SUM).alias("stored_sum"),
-        ).write.mode("overwrite").parquet(compacted_path(root, upto, "base"))
-        totals_as_of(spark, root, done, upto).write.mode("overwrite").parquet(compacted_path(root, upto, "totals"))
-        record_compaction(spark, root, upto)
-
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = published_before(spark, root, batch_id)
-        done = last_compaction(spark, root, prev)
-        feed = batch.withColumn("_id", F.coalesce(F.col(f"after.{LINE_ID}"), F.col(f"before.{LINE_ID}")))
-        ids = feed.select(F.col("_id").alias(LINE_ID)).distinct()
-        stored = line_states(done).join(ids, LINE_ID, "left_semi")
-        changed = history(spark, f"{root}/lines", done, prev)
-        if changed is not None:
-            newest = _newest(changed.join(ids, LINE_ID, "left_semi"), LINE_ID).drop("batch_id")
-            stored = stored.join(newest.select(LINE_ID), LINE_ID, "left_anti").unionByName(newest)
-        current = stored.persist()
+        feed = batch.withColumn("_id", F.coalesce(F.col(f"after.{LINE_ID}"), F.col(f"before.{LINE_ID}"))).persist()
+        current = state.read("lines", prev, feed.select(F.col("_id").alias(LINE_ID))).persist()
         seen = current.select(F.col(LINE_ID).alias("_id"), F.col("last_seq").alias("_last"))
         fresh = feed.join(seen, "_id", "left").filter(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
-        fresh = fresh.drop("_id", "_last")
         present = current.filter(F.col("present")).select(*line_cols)
-        judged = C.judge_feed(present, fresh, LINE_ID).persist()
+        judged = C.judge_feed(present, fresh.drop("_id", "_last"), LINE_ID).persist()
         last = (
             judged.filter(F.col("applied"))
             .groupBy("_id")
@@ -127,44 +79,30 @@ def stream_totals(
                 F.max("seq").alias("last_seq"),
             )
         )
-        new_state = last.select(
+        written = state.write("lines", last.select(
             F.col("_id").alias(LINE_ID),
             *[F.col(f"_l._after.{c}").alias(c) for c in line_cols if c != LINE_ID],
             (F.col("_l._op") != C.DELETE).alias("present"),
             "last_seq",
-        )
-        write_batch(new_state, f"{root}/lines", batch_id)
-        written = spark.read.parquet(f"{root}/lines/batch_id={batch_id}")
+        ), batch_id)
 
-        # Sum changes: each changed line leaves its start invoice and joins its end invoice.
-        start = current.join(written.select(LINE_ID), LINE_ID, "left_semi").filter(F.col("present"))
-        moves = start.select(KEY, (-amount).alias("_d")).unionByName(
+        left = current.join(written.select(LINE_ID), LINE_ID, "left_semi").filter(F.col("present"))
+        moves = left.select(KEY, (-amount).alias("_d")).unionByName(
             written.filter(F.col("present")).select(KEY, amount.alias("_d"))
         )
-        sums = moves.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-            F.coalesce(F.sum("_d"), F.lit(0)).cast(MONEY_SUM).alias("delta")
-        )
-        write_batch(sums, f"{root}/sums", batch_id)
-
-        touched = C.touched_keys(judged, KEY).select(KEY)
-        all_sums = history(spark, f"{root}/sums", done, batch_id)
-        so_far = all_sums.join(touched, KEY, "left_semi").groupBy(KEY).agg(F.sum("delta").alias("_moved"))
-        totals = (
-            base_sums(done)
-            .join(touched, KEY, "left_semi")
-            .join(so_far, KEY, "left")
-            .select(
-                KEY,
-                money_cast(
-                    F.col("stored_sum") + F.coalesce(F.col("_moved"), F.lit(0).cast(MONEY_SUM)), total_type
-                ).alias("total"),
-            )
-        )
-        write_batch(totals, f"{root}/totals", batch_id)
-        if due_for_compaction(batch_id, compact_every):
-            compact(done, batch_id)
-        judged.unpersist()
-        current.unpersist()
+        moved = moves.groupBy(KEY).agg(F.sum("_d").alias("_moved"))
+        named = C.touched_keys(judged, KEY).select(KEY, F.lit(True).alias("_named"))
+        # A late change may take a line from an invoice that it doesn't name: that one's sum moves, its total stays.
+        changed = moved.join(named, KEY, "full").persist()
+        line_sum = (F.col("line_sum") + F.coalesce("_moved", F.lit(0))).cast(MONEY_SUM)
+        totals = state.read("invoices", prev, changed).join(changed, KEY).withColumn("line_sum", line_sum).withColumns({
+            "total": F.when(F.col("_named"), money_cast(F.col("line_sum"), total_type)).otherwise(F.col("total")),
+            "touched": F.col("touched") | F.coalesce("_named", F.lit(False)),
+        })
+        state.write("invoices", totals, batch_id)
+        state.compact(prev, batch_id, compact_every)
+        for df in (feed, current, judged, changed):
+            df.unpersist()
         publish(spark, f"{root}/{LOG}", batch_id)
 
     writer = changes.dropDuplicates(["seq"]).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -172,32 +110,7 @@ def stream_totals(
     return writer.start()
 
 
-def totals_as_of(spark: SparkSession, root: str, done: int | None, upto: int) -> DataFrame:
-    """The newest total of every touched invoice as of batch ``upto``: the
-    compaction ``done`` overridden by the totals written after it."""
-    parts = []
-    if done is not None:
-        parts.append(spark.read.parquet(compacted_path(root, done, "totals")).withColumn("batch_id", F.lit(done)))
-    later = history(spark, f"{root}/totals", done, upto)
-    if later is not None:
-        parts.append(later.select(KEY, "total", F.col("batch_id").cast("int")))
-    if not parts:
-        return spark.createDataFrame([], f"{KEY} bigint, total decimal(10,2)")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1].withColumn("batch_id", F.col("batch_id").cast("int")))
-    return _newest(rows.withColumn("batch_id", F.col("batch_id").cast("int")), KEY).select(KEY, "total")
-
-
-def current_totals(spark: SparkSession, bills: DataFrame, root: str) -> DataFrame:
+def current_totals(spark: SparkSession, bills: DataFrame, lines: DataFrame, root: str, amount: Column) -> DataFrame:
     """Every bill with its current total and whether any batch touched it."""
-    last = published_before(spark, root, 1 << 62)
-    if last is None:
-        return bills.select(KEY, "total", F.lit(False).alias("touched"))
-    latest = totals_as_of(spark, root, last_compaction(spark, root, last), last).select(
-        KEY, F.col("total").alias("_total")
-    )
-    j = bills.select(KEY, "total").join(latest, KEY, "left")
-    return j.select(
-        KEY,
-        F.when(F.col("_total").isNotNull(), F.col("_total")).otherwise(F.col("total")).alias("total"),
-        F.col("_total").isNotNull().alias("touched"),
-    )
+    state = _state(spark, bills, lines, root, amount)
+    return state.read("invoices", published_before(spark, root, 1 << 62)).select(KEY, "total", "touched")

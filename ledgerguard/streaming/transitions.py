@@ -1,37 +1,24 @@
 """Status requests judged as they arrive, against each key's last accepted state.
 
-Each micro-batch starts every key it names from the newest state written by
-earlier batches (its last accepted status and the last seq judged for it),
-or from the stored status for a key seen for the first time.  A request
-whose seq is below that last judged seq is ``LATE`` and changes nothing; the
-others are replayed with the batch replay, which splits a hot key into
-seq-range chunks.  Verdicts and the changed key states are written under
-the batch id and the batch is published last, so a replayed batch writes
-the same output.  Every ``compact_every`` batches the written states are
-folded into one compacted table, so a batch reads a bounded history.  States never expire: forgetting a final state would
-reopen it.
+The stream keeps each key's last accepted status and the last seq judged for it
+in hash buckets.  Each micro-batch reads the keys that it names.  A request whose
+seq is below the key's last judged one is ``LATE`` and changes nothing; the
+others are replayed with the batch replay, which splits a hot key into pieces.
+Verdicts and changed states are written under the batch id and the batch is
+published last, so a replayed batch writes the same output.  States never
+expire: forgetting a final state would reopen it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerguard.operators.transitions import NOT_FOUND, replay_transitions
-from ledgerguard.streaming.sinks import (
-    COMPACT_EVERY,
-    LOG,
-    compacted_path,
-    due_for_compaction,
-    history,
-    last_compaction,
-    publish,
-    published_before,
-    record_compaction,
-    write_batch,
-)
+from ledgerguard.streaming.sinks import LOG, publish, published_before, write_batch
+from ledgerguard.streaming.state import COMPACT_EVERY, StreamState
 
 LATE = "LATE"
 
@@ -50,32 +37,6 @@ def verdict_schema(key_type: T.DataType, key: str = "key") -> T.StructType:
     )
 
 
-def _newest(rows: DataFrame, key: str) -> DataFrame:
-    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn", "batch_id")
-
-
-def key_states(spark: SparkSession, root: str, upto: int | None, keys: DataFrame | None, key: str) -> DataFrame | None:
-    """The newest written state of each key as of batch ``upto`` (only ``keys``
-    when given): the newest compaction overridden by the states written after it."""
-    if upto is None:
-        return None
-    done = last_compaction(spark, root, upto)
-    parts = []
-    if done is not None:
-        parts.append(spark.read.parquet(compacted_path(root, done, "states")).withColumn("batch_id", F.lit(done)))
-    later = history(spark, f"{root}/states", done, upto)
-    if later is not None:
-        parts.append(later)
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1].withColumn("batch_id", F.col("batch_id").cast("int")))
-    rows = rows.withColumn("batch_id", F.col("batch_id").cast("int"))
-    if keys is not None:
-        rows = rows.join(keys, key, "left_semi")
-    return _newest(rows, key)
-
-
 def stream_transitions(
     requests: DataFrame,
     initial: DataFrame,
@@ -96,19 +57,15 @@ def stream_transitions(
     gets ``NOT_FOUND``.  Repeated seqs are judged once, even across batches.
     """
     spark = requests.sparkSession
+    states = StreamState(spark, root, states=[key])
+    states.begin(states=initial.select(
+        key, F.col(state).alias("status"), F.lit(True).alias("found"), F.lit(None).cast("long").alias("last_seq")
+    ))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = published_before(spark, root, batch_id)
         reqs = batch.select(seq, key, new).persist()
-        keys = reqs.select(key).distinct()
-        stored = initial.select(key, F.col(state).alias("status")).join(keys, key, "left_semi").withColumn(
-            "found", F.lit(True)
-        ).withColumn("last_seq", F.lit(None).cast("long"))
-        newest = key_states(spark, root, prev, keys, key)
-        current = stored if newest is None else stored.join(newest.select(key), key, "left_anti").unionByName(
-            newest.select(key, "status", "found", "last_seq")
-        )
-        current = current.persist()
+        current = states.read("states", prev, reqs).persist()
         tagged = reqs.join(current.select(key, "status", "last_seq"), key, "left")
         late = tagged.filter(F.col("last_seq").isNotNull() & (F.col(seq) < F.col("last_seq"))).select(
             seq, key, F.col("status").alias("state_before"), new, F.lit(False).alias("accepted"),
@@ -122,17 +79,12 @@ def stream_transitions(
         verdicts = judged.unionByName(late)
         write_batch(verdicts, f"{root}/verdicts", batch_id)
         done = spark.read.parquet(f"{root}/verdicts/batch_id={batch_id}").filter(F.col("reason").isNull() | (F.col("reason") != LATE))
-        states = done.groupBy(key).agg(
+        states.write("states", done.groupBy(key).agg(
             F.max_by("state_after", F.col(seq)).alias("status"),
             F.max(seq).alias("last_seq"),
             F.max(F.when(F.col("reason") == NOT_FOUND, F.lit(0)).otherwise(F.lit(1))).cast("boolean").alias("found"),
-        )
-        write_batch(states, f"{root}/states", batch_id)
-        if due_for_compaction(batch_id, compact_every):
-            key_states(spark, root, batch_id, None, key).write.mode("overwrite").parquet(
-                compacted_path(root, batch_id, "states")
-            )
-            record_compaction(spark, root, batch_id)
+        ), batch_id)
+        states.compact(prev, batch_id, compact_every)
         current.unpersist()
         reqs.unpersist()
         publish(spark, f"{root}/{LOG}", batch_id)

@@ -4,9 +4,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from billing_data import PROJECT_TABLES, data_dir, duck, rows_of
 from ledgerguard.plans import loading, shoppers, streams, transitions, changes
+from ledgerguard.streaming import totals
+from ledgerguard.streaming.sinks import LOG, publish
+from ledgerguard.streaming.state import StreamState
 
 FEEDS = {
     "stream_staff_guard": ("staff", "employee_id"),
@@ -233,3 +237,42 @@ def test_compacting_streams_with_restart_equal_batch_job(spark, name, tmp_path):
     got = getattr(streams, name)(spark, d, out_dir=out, max_files_per_trigger=1, compact_every=1).toPandas()
     assert os.path.isdir(os.path.join(out, "compacted"))
     assert rows_of(got) == rows_of(batch_result(spark, name, d))
+
+
+def test_small_batches_read_only_the_buckets_they_name(spark, tmp_path):
+    root = str(tmp_path)
+    rows = spark.range(5000).select(F.col("id").alias("key"), F.lit("old").alias("value"))
+    state = StreamState(spark, root, items=["key"])
+    state.begin(items=rows)
+    few = rows.where("key in (17, 18)")
+    state.write("items", few.withColumn("value", F.lit("new")), 0)
+    publish(spark, f"{root}/{LOG}", 0)
+    got = state.read("items", 0, few)
+    assert {tuple(r) for r in got.collect()} == {(17, "new"), (18, "new")}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [bucket") + plan.count("PartitionFilters: [isnotnull(bucket") >= 2, plan
+    again = StreamState(spark, root, items=["key"])
+    again.begin(items=rows.limit(0))  # what the source holds now no longer matters
+    assert again.read("items", 0).count() == 5000
+    assert again.read("items", None).where("value = 'new'").count() == 0
+
+
+def test_replayed_batch_gives_the_same_tables(spark, tmp_path, monkeypatch):
+    """The stream stops after its second batch has written everything but before it is published."""
+    d = str(tmp_path / "data")
+    parts = split_copy(data_dir("sf0.001"), d, "line_changes", "seq", 3)
+    for i, part in enumerate(parts):
+        write_part(d, "line_changes", i, part)
+    out = str(tmp_path / "out")
+
+    def stop_at_second(spark, log, batch_id, **facts):
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+        publish(spark, log, batch_id, **facts)
+
+    monkeypatch.setattr(totals, "publish", stop_at_second)
+    with pytest.raises(Exception, match="stopped"):
+        streams.stream_invoice_totals(spark, d, out_dir=out, max_files_per_trigger=1, compact_every=2)
+    monkeypatch.setattr(totals, "publish", publish)
+    got = streams.stream_invoice_totals(spark, d, out_dir=out, max_files_per_trigger=1, compact_every=2).toPandas()
+    assert rows_of(got) == rows_of(batch_result(spark, "stream_invoice_totals", d))
