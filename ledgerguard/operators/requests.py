@@ -8,33 +8,33 @@ holds the value; an accepted update frees the key's old value.  Any other
 operation is ``INVALID_OP``.  Each request sees the accepted requests
 before it, so a rejected request reserves nothing.
 
-Requests interact only through shared keys and values, so the feed is
-split into the connected components of the key-value graph and each
-component is replayed in seq order by one task.  One cut keeps a value
-shared by many rows from gluing everything together: a value held by a
-base row whose key no update names can never be freed, so every request
-for it is a ``DUPLICATE`` whatever the order, and it links nothing.
+Requests are judged in parallel, in rounds.  Each round takes a guess of which
+requests are accepted, works out what every key and value looked like before
+each request, and judges all of them by that.  The first request is right after
+one round, and every request is once those it depends on are, so a round that
+changes no verdict ends the replay with the verdicts of a one-at-a-time run.
+The feed is cut by seq into pieces of about equal row counts, and keys and
+values are scanned piece by piece, so one that a large share of all requests
+name is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerguard.functions.exprs import is_blank
 from ledgerguard.operators.common import first_per_key
 from ledgerguard.operators.graph import connected_components
 from ledgerguard.operators.guards import require_all_accepted
+from ledgerguard.operators.scans import PIECE, cut_pieces
 from ledgerguard.session import materialize
 
 INSERT, UPDATE = "INSERT", "UPDATE"
 REQUIRED, DUPLICATE, DUPLICATE_KEY = "REQUIRED", "DUPLICATE", "DUPLICATE_KEY"
 NOT_FOUND, INVALID_OP = "NOT_FOUND", "INVALID_OP"
 
+
 def key_node(c) -> F.Column:
     return F.concat(F.lit("k"), c.cast("string"))
 
@@ -43,65 +43,44 @@ def value_node(c) -> F.Column:
     return F.concat(F.lit("v"), c)
 
 
-def _held_by_another(keys: set | None, key) -> bool:
-    return bool(keys) and (len(keys) > 1 or key not in keys)
-
-
-def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay sorted (component, kind, seq) rows: base rows (kind 0) set up a
-    component's state, then its requests (kind 1) are judged in seq order."""
-    comp = None
-    exists: set = set()
-    value_of: dict = {}
-    holders: dict = {}
-    for pdf in batches:
-        seqs, ops, keys, values, whys = [], [], [], [], []
-        for comp_i, kind, seq, op, key, value, frozen, blank in zip(
-            pdf["_comp"], pdf["_kind"], pdf["_seq"], pdf["_op"], pdf["_key"], pdf["_value"],
-            pdf["_frozen"], pdf["_blank"],
-        ):
-            if comp_i != comp:
-                comp, exists, value_of, holders = comp_i, set(), {}, {}
-            if kind == 0:
-                exists.add(key)
-                value_of[key] = None if (blank or frozen) else value
-                if not (blank or frozen):
-                    holders.setdefault(value, set()).add(key)
-                continue
-            why = None
-            if op == INSERT:
-                if blank:
-                    why = REQUIRED
-                elif frozen or holders.get(value):
-                    why = DUPLICATE
-                elif key in exists:
-                    why = DUPLICATE_KEY
-                else:
-                    exists.add(key)
-                    value_of[key] = value
-                    holders.setdefault(value, set()).add(key)
-            elif op == UPDATE:
-                if key not in exists:
-                    why = NOT_FOUND
-                elif blank:
-                    why = REQUIRED
-                elif frozen or _held_by_another(holders.get(value), key):
-                    why = DUPLICATE
-                else:
-                    old = value_of.get(key)
-                    if old is not None:
-                        holders[old].discard(key)
-                    value_of[key] = value
-                    holders.setdefault(value, set()).add(key)
-            else:
-                why = INVALID_OP
-            for column, item in zip((seqs, ops, keys, values, whys), (seq, op, key, value, why)):
-                column.append(item)
-        yield pd.DataFrame({
-            "_seq": pd.Series(seqs, dtype="int64"), "_op": pd.Series(ops, dtype=object),
-            "_key": pd.Series(keys, dtype=pdf["_key"].dtype), "_value": pd.Series(values, dtype=object),
-            "reason": pd.Series(whys, dtype=object),
-        })
+def _carried(requests: DataFrame, by: str, summary: F.Column, fold, name: str) -> DataFrame:
+    """What the earlier pieces hand on to each piece of a key or value."""
+    earlier = Window.partitionBy(by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    ends = requests.groupBy(by, PIECE).agg(summary.alias("_end"))
+    return ends.select(by, PIECE, fold("_end").over(earlier).alias(name)).where(F.col(name).isNotNull())
+
+
+def _judge_by_guess(asked: DataFrame) -> DataFrame:
+    """One round: judge every request as if those marked ``_ok`` were the accepted ones."""
+    accepted = F.when(F.col("_ok"), F.col("_value"))
+    before = Window.partitionBy("_key", PIECE).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    last = _carried(
+        asked, "_key", F.max_by("_value", F.when(F.col("_ok"), F.col("_seq"))), lambda c: F.last(c, ignorenulls=True), "_carry"
+    )
+    known = (
+        asked.withColumn("_in", F.last(accepted, ignorenulls=True).over(before)).join(last, ["_key", PIECE], "left")
+        .withColumn("_taken", F.coalesce("_in", "_carry"))
+        .withColumn("_exists", F.col("_stored") | F.col("_taken").isNotNull())
+        .withColumn("_own", F.coalesce("_taken", "_stored_value"))
+        .drop("_in", "_carry", "_taken")
+    )
+    # An accepted request takes its value, and an update gives up the one its key had.
+    freed = known.where(F.col("_ok") & (F.col("_op") == UPDATE) & F.col("_own").isNotNull()).select(
+        F.col("_own").alias("_value"), "_seq", PIECE, F.lit(-1).alias("_holders")
+    )
+    events = known.withColumn("_holders", F.col("_ok").cast("int")).unionByName(freed, allowMissingColumns=True)
+    sooner = Window.partitionBy("_value", PIECE).orderBy("_seq").rangeBetween(Window.unboundedPreceding, -1)
+    held = _carried(events, "_value", F.sum("_holders"), F.sum, "_carry")
+    counted = events.withColumn("_in", F.sum("_holders").over(sooner)).where("_op is not null").join(held, ["_value", PIECE], "left")
+    holders = sum((F.coalesce(c, F.lit(0)) for c in ("_in", "_carry")), F.col("_stored_holders"))
+    others = holders - F.coalesce(F.col("_exists") & (F.col("_own") == F.col("_value")), F.lit(False)).cast("int")
+    insert = F.when(F.col("_blank"), REQUIRED).when(holders > 0, DUPLICATE).when(F.col("_exists"), DUPLICATE_KEY)
+    update = F.when(~F.col("_exists"), NOT_FOUND).when(F.col("_blank"), REQUIRED).when(others > 0, DUPLICATE)
+    judged = counted.withColumn("reason", F.when(F.col("_op") == INSERT, insert).otherwise(update))
+    return judged.select(
+        *[c for c in asked.columns if c not in ("_ok", "_changed", "reason")],
+        F.col("reason").isNull().alias("_ok"), (F.col("_ok") != F.col("reason").isNull()).alias("_changed"), "reason",
+    )
 
 
 def _message(key: str, value: str) -> F.Column:
@@ -126,6 +105,7 @@ def judge_requests(
     seq: str = "seq",
     op: str = "op",
     strict: bool = False,
+    pieces: int | None = None,
 ) -> DataFrame:
     """``seq``, ``accepted``, ``reason`` and ``message`` for each distinct request.
 
@@ -148,49 +128,18 @@ def judge_requests(
         F.when(F.col("_op") == INSERT, REQUIRED).otherwise(NOT_FOUND).alias("reason"),
     )
     req = req.filter(F.col("_key").isNotNull())
-    named = req.select("_key").distinct()
-    changed = req.filter(F.col("_op") == UPDATE).select("_key").distinct()
-    rows = base.select(F.col(key).alias("_key"), F.col(value).alias("_value"), is_blank(value).alias("_blank"))
-    frozen = (
-        rows.filter(~F.col("_blank"))
-        .join(changed, "_key", "left_anti")
-        .select("_value")
-        .distinct()
-        .withColumn("_frozen", F.lit(True))
-    )
-    req = req.join(frozen, "_value", "left").withColumn("_frozen", F.col("_frozen").isNotNull())
-    rows = rows.join(named, "_key", "left_semi").join(frozen, "_value", "left").withColumn(
-        "_frozen", F.col("_frozen").isNotNull()
-    )
-    if not req.isStreaming:
-        req, rows = materialize(req), materialize(rows)
-    links = F.col("_blank") | F.col("_frozen")
-    edges = (
-        req.filter(~links).select(key_node(F.col("_key")).alias("src"), value_node(F.col("_value")).alias("dst"))
-        .union(rows.filter(~links).select(key_node(F.col("_key")).alias("src"), value_node(F.col("_value")).alias("dst")))
-    )
-    comps = connected_components(edges, named.select(key_node(F.col("_key")).alias("node")))
-    comp_of_key = comps.select(F.col("node").alias("_node"), F.col("label").alias("_comp"))
-
-    def tagged(df: DataFrame, kind: int) -> DataFrame:
-        if kind == 0:
-            df = df.withColumn("_seq", F.lit(0).cast("long")).withColumn("_op", F.lit(None).cast("string"))
-        return df.withColumn("_kind", F.lit(kind)).withColumn("_node", key_node(F.col("_key"))).join(
-            comp_of_key, "_node"
-        ).select("_comp", "_kind", "_seq", "_op", "_key", "_value", "_frozen", "_blank")
-
-    judgements = T.StructType([
-        T.StructField("_seq", T.LongType()), T.StructField("_op", T.StringType()),
-        T.StructField("_key", requests.schema[key].dataType), T.StructField("_value", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ])
-    judged = (
-        tagged(rows, 0)
-        .unionByName(tagged(req, 1))
-        .repartition("_comp")
-        .sortWithinPartitions("_comp", "_kind", "_seq")
-        .mapInPandas(_replay, judgements)
+    rows = base.select(F.col(key).alias("_key"), F.when(~is_blank(value), F.col(value)).alias("_value"))
+    stored = rows.select("_key", F.col("_value").alias("_stored_value"), F.lit(True).alias("_stored"))
+    holders = rows.where("_value is not null").groupBy("_value").agg(F.count(F.lit(1)).alias("_stored_holders"))
+    asked = req.join(stored, "_key", "left").join(holders, "_value", "left").fillna(False, ["_stored"]).fillna(0, ["_stored_holders"])
+    judged = cut_pieces(asked, "_seq", pieces=pieces).withColumn(
+        "_ok", ~F.col("_blank") & (F.col("_stored_holders") == 0) & (F.col("_stored") == (F.col("_op") == UPDATE))
     )
+    while True:
+        judged = materialize(_judge_by_guess(judged))
+        if not judged.where("_changed").limit(1).count():
+            break
+    judged = judged.select("_seq", "_op", "_key", "_value", "reason")
     out = judged.unionByName(other).unionByName(keyless).select(
         F.col("_seq").alias("seq"), F.col("reason").isNull().alias("accepted"), "reason",
         _message(key, value).alias("message"),

@@ -74,6 +74,23 @@ def test_random_interacting_requests_equal_model(spark, seed):
     assert {r.seq: (r.accepted, r.reason) for r in got} == requests_model(base, reqs)
 
 
+def test_dominant_group_is_replayed_in_pieces(spark):
+    """A third of all requests fight for one invented address, which changes hands again and again."""
+    rnd = random.Random(8)
+    base = [(k, f"own{k}@x") for k in range(40)]
+    reqs = []
+    for seq in range(1, 1501):
+        wanted = "hot@x" if rnd.random() < 0.33 else f"{rnd.choice(['own', 'new'])}{rnd.randrange(60)}@x"
+        reqs.append((seq, rnd.choice(["INSERT", "UPDATE", "UPDATE", "UPDATE"]), rnd.randrange(60), wanted))
+    got = R.judge_requests(
+        spark.createDataFrame(base, "customer_id long, email string"),
+        spark.createDataFrame(reqs, "seq long, op string, customer_id long, email string"), pieces=7,
+    ).collect()
+    want = requests_model(base, reqs)
+    assert {r.seq: (r.accepted, r.reason) for r in got} == want
+    assert sum(want[seq][0] for seq, _, _, value in reqs if value == "hot@x") > 5
+
+
 # Invented addresses; a pool this small makes requests interact.
 VALUES = st.sampled_from([None, "", " ", "a@x", "A@x", "b@x", "hub@x"])
 
