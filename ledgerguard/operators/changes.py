@@ -129,6 +129,23 @@ def apply_feed(rows: DataFrame, judged: DataFrame, id_field: str, seq: str = "se
     return kept.unionByName(changed)
 
 
+def changed_rows(
+    rows: DataFrame, judged: DataFrame, id_field: str, seq: str = "seq", op: str = "op", pieces: int | None = None
+) -> DataFrame:
+    """The applied changes of a judged feed with the row as it really was before
+    (``had``) and is after (``has``); NULL where it was or is absent.
+
+    The feed's own ``before`` may be out of date where changes were skipped.
+    """
+    applied = judged.where("applied").select(seq, op, "_id", F.col("after").alias("has"))
+    traced = last_before(applied, "_id", seq, F.struct("has"), "_last", pieces)
+    stored = rows.select(F.col(id_field).alias("_id"), F.struct(*[F.col(c) for c in applied.schema["has"].dataType.names]).alias("_row"))
+    had = F.when(F.col(op) == INSERT, None).when(F.col("_last").isNotNull(), F.col("_last.has")).otherwise(F.col("_row"))
+    return traced.join(stored, "_id", "left").select(
+        seq, F.col("_id").alias(id_field), had.alias("had"), F.when(F.col(op) != DELETE, F.col("has")).alias("has")
+    )
+
+
 def touched_keys(judged: DataFrame, key_field: str) -> DataFrame:
     """The parent keys touched by applied changes, with the number of changes
     touching each; a change that moves a row counts for both parents."""

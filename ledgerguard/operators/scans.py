@@ -9,9 +9,12 @@ value can fill one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerguard.operators.common import as_list
 from ledgerguard.session import materialize
 
 PIECE = "_piece"
@@ -49,6 +52,51 @@ def last_before(df: DataFrame, key: str, seq: str, value: Column, name: str, pie
     )
 
 
+def _handed_on(df: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with what neighbouring pieces hand on to a piece of a key.
+
+    A piece shares at most one key with the piece before it and one with the
+    piece after it, so ``carry`` has at most one row per piece.
+    """
+    names = {c: f"_carry_{i}" for i, c in enumerate([*keys, PIECE])}
+    same = [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()]
+    return df.join(F.broadcast(carry.withColumnsRenamed(names)), same, "left").drop(*names.values())
+
+
+def running_sums(
+    df: DataFrame, key: str | Sequence[str], seq: str, sums: dict[str, Column], pieces: int | None = None
+) -> DataFrame:
+    """``df`` plus, for each name in ``sums``, the sum of its values over the rows
+    of the same ``key`` up to and including this one.  ``seq`` is unique per key."""
+    keys = as_list(key)
+    values = {name: f"_value_{i}" for i, name in enumerate(sums)}
+    d = cut_pieces(df.withColumns({values[n]: v for n, v in sums.items()}), *keys, seq, pieces=pieces)
+    inner = Window.partitionBy(*keys, PIECE).orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outer = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(*_BEFORE)
+    ends = d.groupBy(*keys, PIECE).agg(*[F.sum(v).alias(v) for v in values.values()])
+    carry = ends.select(
+        *keys, PIECE, *[F.sum(v).over(outer).alias(f"{v}_before") for v in values.values()],
+        F.count(F.lit(1)).over(outer).alias("_earlier"),
+    ).where("_earlier > 0").drop("_earlier")
+    summed = _handed_on(d.withColumns({n: F.sum(v).over(inner) for n, v in values.items()}), carry, keys)
+    totals = {n: F.coalesce(n, F.lit(0)) + F.coalesce(f"{v}_before", F.lit(0)) for n, v in values.items()}
+    return summed.withColumns(totals).drop(PIECE, *values.values(), *[f"{v}_before" for v in values.values()])
+
+
+def next_after(
+    df: DataFrame, key: str | Sequence[str], seq: str, value: str, name: str, pieces: int | None = None
+) -> DataFrame:
+    """``df`` plus column ``name``: ``value`` of the next row of the same ``key`` by ``seq`` (NULL for the last)."""
+    keys = as_list(key)
+    d = cut_pieces(df, *keys, seq, pieces=pieces)
+    firsts = d.groupBy(*keys, PIECE).agg(F.min_by(F.struct(value), seq).alias("_first"))
+    following = F.lead("_first").over(Window.partitionBy(*keys).orderBy(PIECE))
+    carry = firsts.select(*keys, PIECE, following.alias("_later")).where("_later is not null")
+    inner = Window.partitionBy(*keys, PIECE).orderBy(seq)
+    found = _handed_on(d.withColumn("_next", F.lead(F.struct(value)).over(inner)), carry, keys)
+    return found.withColumn(name, F.coalesce("_next", "_later")[value]).drop(PIECE, "_next", "_later")
+
+
 def dense_positions(df: DataFrame, order: str, name: str, pieces: int | None = None) -> DataFrame:
     """``df`` plus column ``name``: the 1-based position of each row when all
     rows are ordered by ``order``, whose values must be distinct.

@@ -21,7 +21,7 @@ key holding a large share of them is replayed by many tasks:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgerguard.operators.common import as_list
 from ledgerguard.operators.guards import require_all_accepted
 from ledgerguard.operators.scans import PIECE, cut_pieces
 
@@ -166,10 +167,10 @@ def replay_transitions(
     requests: DataFrame,
     initial: DataFrame,
     rules: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     seq: str = "seq",
     new: str = "new_status",
-    state: str = "status",
+    state: str | F.Column = "status",
     pieces: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -181,20 +182,27 @@ def replay_transitions(
     ``state_after`` and ``message``.  A request for a key missing from
     ``initial`` is ``NOT_FOUND`` with NULL states; a rule with a NULL state
     matches nothing.  With ``strict``, any rejection raises instead.
+
+    ``key`` may be several columns.  ``initial`` is then matched by those of them
+    that it has, and ``state`` may be an expression over its columns and the key;
+    a rule that has some of them holds for the keys with the same values.
     """
+    keys = as_list(key)
+    scope = [c for c in keys if c in rules.columns]
     sources = (
-        rules.select("from_state", F.col("to_state").alias("_new")).dropna().groupBy("_new")
+        rules.select("from_state", F.col("to_state").alias("_new"), *scope).dropna().groupBy("_new", *scope)
         .agg(F.collect_set("from_state").alias("_sources"))
     )
-    stored = initial.select(F.col(key).alias("_key"), F.col(state).alias("_init"), F.lit(True).alias("_found"))
+    known = [c for c in keys if c in initial.columns]
     asked = (
-        requests.select(F.col(seq).cast("long").alias("_seq"), F.col(key).alias("_key"), F.col(new).alias("_new"))
-        .join(stored, "_key", "left")
-        .join(sources, "_new", "left")
-        .select("_seq", "_key", "_new", "_init", "_found", "_sources")
+        requests.select(F.col(seq).cast("long").alias("_seq"), *keys, F.col(new).alias("_new"))
+        .join(initial.withColumn("_found", F.lit(True)), known, "left")
+        .withColumn("_init", F.col(state) if isinstance(state, str) else state)
+        .join(sources, ["_new", *scope], "left")
+        .select("_seq", (F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)).alias("_key"), "_new", "_init", "_found", "_sources")
     )
     attempts = cut_pieces(asked, "_key", "_seq", pieces=pieces)
-    key_type = requests.schema[key].dataType
+    key_type = asked.schema["_key"].dataType
     found = attempts.where("_found")
     starts = _real_starts(found, key_type).withColumnsRenamed({"_key": "_split", PIECE: "_at"})
     # Rows stay in their pieces: both this join and the sort leave partitions as they are.
@@ -217,10 +225,11 @@ def replay_transitions(
     missing = attempts.where("_found is null").select(
         "_seq", "_key", "_new", nothing.alias("state_before"), F.lit(False).alias("accepted"), nothing.alias("state_after"),
         F.lit(NOT_FOUND).alias("reason"),
-        F.format_string(f"{key} %s does not exist", F.coalesce(F.col("_key").cast("string"), F.lit("NULL"))).alias("message"),
+        F.format_string(f"{', '.join(keys)} %s does not exist", F.coalesce(F.col("_key").cast("string"), F.lit("NULL"))).alias("message"),
     )
     out = judged.unionByName(missing).select(
-        F.col("_seq").alias(seq), F.col("_key").alias(key), "state_before", F.col("_new").alias(new),
+        F.col("_seq").alias(seq), *([F.col("_key").alias(keys[0])] if len(keys) == 1 else [F.col("_key")[c].alias(c) for c in keys]),
+        "state_before", F.col("_new").alias(new),
         "accepted", "reason", "state_after", "message",
     )
     return require_all_accepted(out) if strict else out

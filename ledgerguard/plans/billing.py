@@ -16,9 +16,10 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def amount() -> Column:
-    """The amount one invoice line adds to its invoice's total."""
-    return line_amount(F.col("unit_price"), F.col("quantity"))
+def amount(line: str | None = None) -> Column:
+    """The amount one invoice line adds to its invoice's total; ``line`` names a column that holds the line."""
+    prefix = f"{line}." if line else ""
+    return line_amount(F.col(f"{prefix}unit_price"), F.col(f"{prefix}quantity"))
 
 
 def status_rules(rules: DataFrame, table: str = "bills", column: str = "status") -> DataFrame:

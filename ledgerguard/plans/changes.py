@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerguard.functions.exprs import MONEY_SUM
 from ledgerguard.operators import audits as A
 from ledgerguard.operators import changes as C
 from ledgerguard.operators import totals as TT
@@ -186,3 +187,84 @@ SELECT b.invoice_id, b.total AS old_total, CAST(coalesce(s.s, 0) AS DECIMAL(10,2
   b.total IS NULL OR b.total <> CAST(coalesce(s.s, 0) AS DECIMAL(10,2)) AS changed
 FROM bills b LEFT JOIN sums s USING (invoice_id)
 """
+
+
+def _invoice_moves(spark: SparkSession, lines: DataFrame, changes: DataFrame, pieces: int | None = None) -> DataFrame:
+    """What every applied change adds to the invoices it touches."""
+    changed = C.changed_rows(lines, judged_feed(spark, lines, changes), LINE_ID, pieces=pieces)
+    return materialize(TT.parent_moves(changed, INVOICE_KEY, amount))
+
+
+def trace_invoice_totals(spark: SparkSession, data_dir: str, pieces: int | None = None) -> DataFrame:
+    """When and why did an invoice's total move?  Its total before and after every line change that touched it."""
+    bills, lines, changes = tables(spark, data_dir, "bills", "bill_lines", "line_changes")
+    return TT.trace_totals(bills, lines, _invoice_moves(spark, lines, changes, pieces), INVOICE_KEY, TOTAL, amount(), pieces=pieces)
+
+
+# Every applied change with the line it replaced: that of the last applied change before it, or the stored one.
+_MOVES = _APPLIED + """
+, traced AS (
+  SELECT seq, op, lid, after, lag(seq) OVER w AS prev_seq, lag(after) OVER w AS prev
+  FROM applied WINDOW w AS (PARTITION BY lid ORDER BY seq)
+), sides AS (
+  SELECT seq, CASE WHEN prev_seq IS NULL THEN l.invoice_id ELSE prev.invoice_id END AS invoice_id,
+    -(CASE WHEN prev_seq IS NULL THEN l.unit_price * l.quantity ELSE prev.unit_price * prev.quantity END) AS moved
+  FROM traced LEFT JOIN bill_lines l ON l.invoice_line_id = lid WHERE op <> 'INSERT'
+  UNION ALL
+  SELECT seq, after.invoice_id, after.unit_price * after.quantity FROM traced WHERE op <> 'DELETE'
+), moves AS (
+  SELECT seq, invoice_id, coalesce(sum(moved), 0) AS moved FROM sides WHERE invoice_id IS NOT NULL GROUP BY ALL
+), start_sums AS (SELECT invoice_id, coalesce(sum(unit_price * quantity), 0) AS s FROM bill_lines GROUP BY invoice_id)
+"""
+
+TRACE_INVOICE_TOTALS_SQL = _MOVES + """
+, after_each AS (
+  SELECT m.seq, m.invoice_id, b.total, coalesce(s.s, 0) + sum(m.moved) OVER (PARTITION BY m.invoice_id ORDER BY m.seq) AS t
+  FROM moves m JOIN bills b USING (invoice_id) LEFT JOIN start_sums s USING (invoice_id)
+)
+SELECT seq, invoice_id,
+  CAST(CASE WHEN row_number() OVER w = 1 THEN total ELSE lag(t) OVER w END AS DECIMAL(38,2)) AS total_before,
+  CAST(t AS DECIMAL(38,2)) AS total_after
+FROM after_each WINDOW w AS (PARTITION BY invoice_id ORDER BY seq)
+"""
+
+REVENUE_GROUP = ["billing_country", "month"]
+
+
+def maintain_monthly_country_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep revenue per billing country and invoice month in step with the change feed.
+
+    The summary is written as it stands, then moved by the signed amounts of the
+    applied changes alone; no line is summed again.  A rerun writes the same.
+    """
+    out_dir = out_dir or run_folder(spark, "maintain_monthly_country_revenue")
+    bills, lines, changes = tables(spark, data_dir, "bills", "bill_lines", "line_changes")
+    month = F.trunc("invoice_date", "month").alias("month")
+    groups = bills.select(INVOICE_KEY, "billing_country", month)
+
+    def revenue(sums: DataFrame, value: str, how: str) -> DataFrame:
+        total = F.coalesce(F.sum(value), F.lit(0)).cast(MONEY_SUM).alias("revenue")
+        return groups.join(sums, INVOICE_KEY, how).groupBy(*REVENUE_GROUP).agg(total)
+
+    stored = revenue(A.sum_by_key(lines, INVOICE_KEY, amount(), "_sum"), "_sum", "left")
+    before = spark.read.parquet(write_table(stored, f"{out_dir}/revenue_before"))
+    moved = _invoice_moves(spark, lines, changes).groupBy(INVOICE_KEY).agg(F.sum("moved").alias("_sum"))
+    moved = revenue(moved, "_sum", "inner").withColumnRenamed("revenue", "_moved")
+    same = F.col("b.billing_country").eqNullSafe(F.col("m.billing_country")) & F.col("b.month").eqNullSafe(F.col("m.month"))
+    after = before.alias("b").join(moved.alias("m"), same, "left").select(
+        "b.billing_country", "b.month", F.col("revenue").alias("revenue_before"),
+        (F.col("revenue") + F.coalesce("_moved", F.lit(0))).cast(MONEY_SUM).alias("revenue_after"),
+        F.col("_moved").isNotNull().alias("touched"),
+    )
+    return spark.read.parquet(write_table(after, f"{out_dir}/revenue"))
+
+
+# Summed again from all lines, before and after the feed.
+MONTHLY_COUNTRY_REVENUE_SQL = _MOVES + """
+, final_sums AS (SELECT invoice_id, sum(unit_price * quantity) AS s FROM final_lines GROUP BY invoice_id)
+SELECT billing_country, CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+  CAST(coalesce(sum(s.s), 0) AS DECIMAL(38,2)) AS revenue_before, CAST(coalesce(sum(f.s), 0) AS DECIMAL(38,2)) AS revenue_after,
+  bool_or(invoice_id IN (SELECT invoice_id FROM moves)) AS touched
+FROM bills b LEFT JOIN start_sums s USING (invoice_id) LEFT JOIN final_sums f USING (invoice_id)
+GROUP BY 1, 2
+"""

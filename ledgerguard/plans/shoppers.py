@@ -14,6 +14,7 @@ from ledgerguard.operators.common import first_per_key
 from ledgerguard.plans.billing import tables
 from ledgerguard.session import ensure_checkpoint_dir, materialize, run_folder
 from ledgerguard.sources.tables import write_table
+from ledgerguard.sources.versions import publish_tables
 
 KEY, VALUE = "customer_id", "email"
 
@@ -185,3 +186,39 @@ def customer_request_conflict_groups(spark: SparkSession, data_dir: str) -> Data
     """Requests partitioned into groups that can affect each other through shared ids or e-mails."""
     (shoppers,) = tables(spark, data_dir, "shoppers")
     return R.request_groups(shoppers, _requests(spark, data_dir), KEY, VALUE)
+
+
+# Given where a shopper had no address; it belongs to nobody.
+PLACEHOLDER_EMAIL = "no-reply@placeholder.invalid"
+
+
+def merge_duplicate_shoppers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge shoppers who hold the same e-mail into the one with the smallest id, and move their invoices there.
+
+    Both new tables are published together, so no reader ever sees an invoice
+    of a shopper who is gone.  Returns the merged shoppers.
+    """
+    out_dir = out_dir or run_folder(spark, "merge_duplicate_shoppers")
+    shoppers, bills = tables(spark, data_dir, "shoppers", "bills")
+    named = shoppers.where(~is_blank("email") & (F.col("email") != PLACEHOLDER_EMAIL)).select("customer_id", "email")
+    survivors = named.groupBy("email").agg(F.min("customer_id").alias("survivor_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    merged = materialize(named.join(survivors, "email").where("customer_id <> survivor_id").select("customer_id", "survivor_id"))
+    moved = bills.join(merged, "customer_id", "left").withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
+    publish_tables(
+        spark, out_dir, shoppers=shoppers.join(merged, "customer_id", "left_anti").select(*shoppers.columns),
+        bills=moved.select(*bills.columns),
+    )
+    counts = bills.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bills"))
+    return merged.join(counts, "customer_id", "left").select(
+        "customer_id", "survivor_id", F.coalesce("_bills", F.lit(0)).cast("long").alias("bills_moved")
+    )
+
+
+MERGE_DUPLICATE_SHOPPERS_SQL = f"""
+WITH named AS (
+  SELECT customer_id, min(customer_id) OVER (PARTITION BY email) AS survivor_id FROM shoppers
+  WHERE trim(email, ' ') <> '' AND email <> '{PLACEHOLDER_EMAIL}'
+)
+SELECT customer_id, survivor_id, (SELECT count(*) FROM bills b WHERE b.customer_id = named.customer_id) AS bills_moved
+FROM named WHERE customer_id <> survivor_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerguard.operators import transitions as TR
 from ledgerguard.operators.common import first_per_key
 from ledgerguard.operators.guards import staged_constraints
+from ledgerguard.operators.scans import next_after, running_sums
 from ledgerguard.plans.billing import INVOICE_KEY, status_rules, tables
 from ledgerguard.session import materialize, run_folder
 from ledgerguard.sources.tables import write_table
@@ -170,6 +171,100 @@ def enforce_invoice_status(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+STATE_KEY = [INVOICE_KEY, "column_name"]
+# The state of an invoice's delivery before any request; bills does not store it.
+FIRST_DELIVERY_STATE = "QUEUED"
+
+
+def _first_state() -> F.Column:
+    """The state that a column of an invoice starts from; NULL for columns that have none."""
+    return F.when(F.col("column_name") == "status", F.col("status")).when(
+        F.col("column_name") == "delivery_state", F.lit(FIRST_DELIVERY_STATE)
+    )
+
+
+def replay_state_requests(bills: DataFrame, requests: DataFrame, rules: DataFrame, pieces: int | None = None) -> DataFrame:
+    """The requests for every state column of every invoice, each column replayed on its own."""
+    return TR.replay_transitions(
+        first_per_key(requests, "seq").select("seq", *STATE_KEY, "new_state"),
+        bills.select(INVOICE_KEY, "status"),
+        rules.where("table_name = 'bills'").select("column_name", "from_state", "to_state"),
+        key=STATE_KEY, new="new_state", state=_first_state(), pieces=pieces,
+    ).drop("message")
+
+
+def replay_status_requests_at_scale(spark: SparkSession, data_dir: str, pieces: int | None = None) -> DataFrame:
+    """Replay the requests for all state columns, also where one invoice receives a large share of them."""
+    return replay_state_requests(*tables(spark, data_dir, "bills", "state_requests", "state_rules"), pieces)
+
+
+def build_state_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pieces: int | None = None
+) -> DataFrame:
+    """Which state did each invoice hold in which period?  Written as a table.
+
+    Accepted requests that change the state begin a new period; period 1 holds
+    the state before all of them.
+    """
+    out_dir = out_dir or run_folder(spark, "build_state_history")
+    bills, requests, rules = tables(spark, data_dir, "bills", "state_requests", "state_rules")
+    judged = replay_state_requests(bills, requests, rules, pieces)
+    times = first_per_key(requests, "seq").select("seq", F.col("requested_at").alias("valid_from"))
+    changes = (
+        judged.where("accepted and state_before <> new_state").select("seq", *STATE_KEY, F.col("new_state").alias("state"))
+        .join(times, "seq")
+    )
+    columns = F.explode(F.array(F.lit("status"), F.lit("delivery_state"))).alias("column_name")
+    first = bills.select(INVOICE_KEY, "status", columns).select(*STATE_KEY, _first_state().alias("state"))
+    periods = changes.unionByName(first, allowMissingColumns=True).withColumn("_at", F.coalesce("seq", F.lit(-(1 << 63))))
+    numbered = running_sums(periods, STATE_KEY, "_at", {"period": F.lit(1).cast("long")}, pieces)
+    history = next_after(numbered, STATE_KEY, "_at", "valid_from", "valid_to", pieces).select(
+        *STATE_KEY, "period", "state", "seq", "valid_from", "valid_to"
+    )
+    return spark.read.parquet(write_table(history, f"{out_dir}/state_history"))
+
+
+REPLAY_STATE_REQUESTS_SQL = """
+WITH RECURSIVE rules AS (SELECT DISTINCT column_name, from_state, to_state FROM state_rules WHERE table_name = 'bills'),
+req AS (SELECT DISTINCT seq, invoice_id, column_name, new_state FROM state_requests),
+ordered AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.invoice_id, r.column_name ORDER BY r.seq) AS nth,
+    CASE r.column_name WHEN 'status' THEN b.status WHEN 'delivery_state' THEN 'QUEUED' END AS first_state
+  FROM req r JOIN bills b USING (invoice_id)
+), walk AS (
+  SELECT invoice_id, column_name, 0::BIGINT AS nth, NULL::BIGINT AS seq, NULL::VARCHAR AS state_before, NULL::VARCHAR AS new_state, false AS accepted,
+    first_state AS state_after
+  FROM ordered WHERE nth = 1
+  UNION ALL
+  SELECT o.invoice_id, o.column_name, o.nth, o.seq, w.state_after, o.new_state, v.ok,
+    CASE WHEN v.ok THEN o.new_state ELSE w.state_after END
+  FROM walk w JOIN ordered o ON o.invoice_id = w.invoice_id AND o.column_name = w.column_name AND o.nth = w.nth + 1
+  LEFT JOIN rules x ON x.column_name = o.column_name AND x.from_state = w.state_after AND x.to_state = o.new_state,
+  LATERAL (SELECT coalesce(w.state_after = o.new_state, false) OR x.to_state IS NOT NULL AS ok) v
+)
+SELECT seq, invoice_id, column_name, state_before, new_state, accepted,
+  CASE WHEN NOT accepted THEN 'INVALID_TRANSITION' END AS reason, state_after
+FROM walk WHERE nth > 0
+UNION ALL
+SELECT seq, invoice_id, column_name, NULL, new_state, false, 'NOT_FOUND', NULL FROM req
+WHERE invoice_id NOT IN (SELECT invoice_id FROM bills)
+"""
+
+STATE_HISTORY_SQL = """
+WITH changes AS (
+  SELECT r.invoice_id, r.column_name, r.new_state AS state, r.seq, t.requested_at AS valid_from
+  FROM (""" + REPLAY_STATE_REQUESTS_SQL + """) r JOIN (SELECT DISTINCT seq, requested_at FROM state_requests) t USING (seq)
+  WHERE r.accepted AND r.state_before <> r.new_state
+), periods AS (
+  SELECT * FROM changes
+  UNION ALL SELECT invoice_id, 'status', status, NULL, NULL FROM bills
+  UNION ALL SELECT invoice_id, 'delivery_state', 'QUEUED', NULL, NULL FROM bills
+)
+SELECT invoice_id, column_name, row_number() OVER w AS period, state, seq, valid_from, lead(valid_from) OVER w AS valid_to
+FROM periods WINDOW w AS (PARTITION BY invoice_id, column_name ORDER BY seq NULLS FIRST)
+"""
+
+
 def reset_status(bills: DataFrame, requests: DataFrame) -> DataFrame:
     """Bills with the status of their latest request, bypassing the rules."""
     latest = TR.latest_per_key(requests, INVOICE_KEY, "seq", ["new_status"]).withColumn("_req", F.lit(True))

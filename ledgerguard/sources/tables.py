@@ -88,6 +88,15 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("channel", T.StringType()),
         ]
     ),
+    "state_requests": T.StructType(
+        [
+            T.StructField("seq", T.LongType()),
+            T.StructField("invoice_id", T.LongType()),
+            T.StructField("column_name", T.StringType()),
+            T.StructField("new_state", T.StringType()),
+            T.StructField("requested_at", T.TimestampNTZType()),
+        ]
+    ),
     "state_rules": T.StructType(
         [
             T.StructField("rule_id", T.LongType()),

@@ -7,7 +7,8 @@ import duckdb
 import pandas as pd
 
 PROJECT_TABLES = (
-    "staff", "shoppers", "bills", "bill_lines", "line_changes", "status_requests", "state_rules",
+    "staff", "shoppers", "bills", "bill_lines", "line_changes", "status_requests", "state_requests",
+    "state_rules",
     "customer_requests", "catalog_tables", "catalog_columns", "catalog_indexes", "catalog_constraints",
 )
 

@@ -1,12 +1,15 @@
 """Change feed application and total maintenance."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
 from billing_data import assert_same, data_dir, duck
 from ledgerguard.operators import changes as C
+from ledgerguard.operators.totals import parent_moves, trace_totals
 from ledgerguard.plans import changes as P
+from ledgerguard.plans.billing import amount
 
 CASES = [
     (P.upsert_line_changes, P.UPSERT_LINE_CHANGES_SQL),
@@ -16,6 +19,8 @@ CASES = [
     (P.verify_total_maintenance, P.VERIFY_TOTAL_MAINTENANCE_SQL),
     (P.snapshot_invoice_totals, P.SNAPSHOT_INVOICE_TOTALS_SQL),
     (P.repair_invoice_totals, P.REPAIR_INVOICE_TOTALS_SQL),
+    (P.trace_invoice_totals, P.TRACE_INVOICE_TOTALS_SQL),
+    (P.maintain_monthly_country_revenue, P.MONTHLY_COUNTRY_REVENUE_SQL),
 ]
 
 
@@ -46,8 +51,6 @@ def model(lines, feed):
 
 
 def test_random_feeds_equal_one_at_a_time_model(spark):
-    from decimal import Decimal
-
     rnd = random.Random(3)
     lines = [(i, rnd.randrange(4), 1, Decimal("1.50"), rnd.randrange(1, 4)) for i in range(8)]
     feed = []
@@ -65,6 +68,43 @@ def test_random_feeds_equal_one_at_a_time_model(spark):
         assert got == model(lines, feed)
 
 
+def trace_model(totals, lines, feed):
+    """The total of each touched invoice around every change, one change at a time."""
+    state, seen, out = {r[0]: r for r in lines}, {}, []
+    for seq, op, before, after in sorted(feed, key=lambda c: c[0]):
+        lid = (after or before)[0]
+        if (op == "INSERT") == (lid in state):
+            continue
+        old, new = state.pop(lid, None), after if op != "DELETE" else None
+        if new:
+            state[lid] = new
+        for invoice in {r[1] for r in (old, new) if r} & totals.keys():
+            now = sum((r[3] * r[4] for r in state.values() if r[1] == invoice), Decimal(0))
+            out.append((seq, invoice, seen.get(invoice, totals[invoice]), now))
+            seen[invoice] = now
+    return sorted(out)
+
+
+def test_trace_with_an_invoice_that_holds_a_third_of_the_changes(spark):
+    rnd = random.Random(6)
+
+    def line(lid):
+        return lid, 1 if rnd.random() < 0.33 else rnd.randrange(2, 40), 1, Decimal(rnd.choice(["0.99", "2.00"])), rnd.randrange(1, 5)
+
+    lines = [line(i) for i in range(60)]
+    feed = []
+    for seq in range(1, 801):
+        op, row = rnd.choice(["INSERT", "UPDATE", "UPDATE", "DELETE"]), line(rnd.randrange(90))
+        feed.append((seq, op, None if op == "INSERT" else row, None if op == "DELETE" else row))
+    totals = {i: None if i == 7 else Decimal("5.00") for i in range(1, 35)}
+    base, changes = spark.createDataFrame(lines, LINE), spark.createDataFrame(feed, FEED)
+    bills = spark.createDataFrame(list(totals.items()), "invoice_id long, total decimal(10,2)")
+    moves = parent_moves(C.changed_rows(base, C.judge_feed(base, changes, "invoice_line_id"), "invoice_line_id"), "invoice_id", amount)
+    for pieces in (1, 7):
+        got = trace_totals(bills, base, moves, "invoice_id", "total", amount(), pieces=pieces)
+        assert sorted(tuple(r) for r in got.collect()) == trace_model(totals, lines, feed)
+
+
 def test_dense_ids_continue_from_largest(spark):
     rows = spark.createDataFrame([(s,) for s in (40, 3, 17, 1000, 5)], "seq long")
     base = spark.createDataFrame([(7,), (12,)], "customer_id long")

@@ -10,6 +10,7 @@ from billing_data import assert_same, data_dir, duck
 from ledgerguard.operators import requests as R
 from ledgerguard.operators.guards import RejectedRows
 from ledgerguard.plans import shoppers as P
+from ledgerguard.sources.versions import publish_tables, read_published
 
 
 def blank(v):
@@ -202,3 +203,26 @@ def test_written_shoppers_and_quarantine_hold_the_verdicts(spark, tmp_path):
     after = {r[0] for r in spark.read.parquet(f"{tmp_path}/shoppers").select("customer_id").collect()}
     assert after - before == {r.customer_id for r in judged.values() if r.accepted and r.op == "INSERT"}
     assert before <= after
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merged_shoppers_leave_no_invoice_behind(spark, tmp_path, folder):
+    d = data_dir(folder)
+    merged = P.merge_duplicate_shoppers(spark, d, str(tmp_path))
+    assert_same(merged, duck(P.MERGE_DUPLICATE_SHOPPERS_SQL, d))
+    survivor = {r.customer_id: r.survivor_id for r in merged.collect()}
+    bills = {r.invoice_id: r.customer_id for r in read_published(spark, str(tmp_path), "bills").collect()}
+    before = spark.read.parquet(f"{d}/bills.parquet").collect()
+    assert bills == {r.invoice_id: survivor.get(r.customer_id, r.customer_id) for r in before}
+    left = {r.customer_id for r in read_published(spark, str(tmp_path), "shoppers").collect()}
+    assert left == {r.customer_id for r in spark.read.parquet(f"{d}/shoppers.parquet").collect()} - survivor.keys()
+
+
+def test_a_version_that_fails_half_way_is_never_seen(spark, tmp_path):
+    root, old = str(tmp_path), spark.range(3)
+    publish_tables(spark, root, a=old, b=old)
+    with pytest.raises(Exception, match="stopped"):
+        publish_tables(spark, root, a=spark.range(9), b=old.selectExpr("raise_error('stopped') AS id"))
+    assert [read_published(spark, root, t).count() for t in "ab"] == [3, 3]
+    publish_tables(spark, root, a=spark.range(4), b=spark.range(5))
+    assert [read_published(spark, root, t).count() for t in "ab"] == [4, 5]

@@ -152,3 +152,19 @@ def test_strict_mode_names_the_refused_states(spark):
     asked, start = spark.createDataFrame([(1, 1, "OPEN")], REQ), spark.createDataFrame([(1, "PAID")], INIT)
     with pytest.raises(RejectedRows, match="from PAID to OPEN"):
         replay_transitions(asked, start, rules, key="k", strict=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("pieces", [None, 9])
+def test_state_columns_replayed_with_a_hot_invoice(spark, folder, pieces):
+    """Invoice 1 holds a third of the requests; with nine pieces, it spans several."""
+    d = data_dir(folder)
+    assert_same(P.replay_status_requests_at_scale(spark, d, pieces), duck(P.REPLAY_STATE_REQUESTS_SQL, d))
+
+
+@pytest.mark.parametrize("pieces", [None, 9])
+def test_state_history_has_no_gaps(spark, tmp_path, pieces):
+    d = data_dir("sf0.001")
+    history = P.build_state_history(spark, d, str(tmp_path), pieces)
+    assert_same(history, duck(P.STATE_HISTORY_SQL, d))
+    assert_same(spark.read.parquet(f"{tmp_path}/state_history"), duck(P.STATE_HISTORY_SQL, d))
