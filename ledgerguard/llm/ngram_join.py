@@ -146,6 +146,17 @@ def _fitting(percent: int) -> Column:
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
+def _first_common(percent: int) -> Column:
+    """Whether a shingle in these places of two prefixes can be the first that two similar sets share.
+
+    Both sets have at most the shingles from there on in common.  Similar sets
+    pass at the first shingle that they share, so none is lost, and hardly any
+    pair is met once for each of its common shingles.
+    """
+    common = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return (100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))
+
+
 def _near(differing: Column, percent: int) -> Column:
     """Whether sets with so many shingles (or more) that only one of them has can be similar enough."""
     return (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
@@ -206,8 +217,10 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     A-Z count as a-z.  A text with fewer than ``size`` words is one shingle; one
     without words, or NULL, has none, is linked with nothing, and is its own
     component.  Rows that repeat a ``doc_id`` are separate documents; a NULL
-    ``doc_id`` is never the smallest.
+    ``doc_id`` is never the smallest.  ``percent`` is 50 or more.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must lie between 50 and 100")  # bitmaps of sets that differ more in size don't compare
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = store(_sign(docs, size, percent, _frequent(docs, size, percent)), "shingle_signatures")
     nodes = store(
@@ -219,9 +232,9 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
         "shingle_nodes",
     )
     groups = nodes.groupBy("group", "n").agg(F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("members"))
-    posted = groups.select("group", "n", "members", F.explode("prefix").alias("shingle"))
+    posted = groups.select("group", "n", "members", F.posexplode("prefix").alias("at", "shingle"))
     shared = posted.groupBy("shingle").agg(F.sum("members").alias("all")).where("all > 1").select("shingle")
-    postings = store(posted.join(shared, "shingle").select("shingle", "group", "n"), "shingle_postings")
+    postings = store(posted.join(shared, "shingle").select("shingle", "group", "n", "at"), "shingle_postings")
     active = nodes.join(postings.select("group").distinct(), "group", "left_semi")
     labelled = active.select("group", "node", F.col("node").alias("label"))
     for turn in range(STAR_ROUNDS + 1):
@@ -234,14 +247,15 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
         unsettled = open_postings.groupBy("shingle").agg(
             F.min("low").alias("least"),
             F.max("high").alias("most"),
-            F.min_by(F.struct("group", "n", "lead"), F.xxhash64("group", F.lit(turn))).alias("star"),
+            F.min_by(F.struct("group", "n", "at", "lead"), F.xxhash64("group", F.lit(turn))).alias("star"),
         ).where("least < most")
         sides = [_side(labelled, side) for side in "ab"]
         if turn < STAR_ROUNDS:
             stars = postings.join(unsettled, "shingle").select(
-                F.col("star.lead").alias("node_a"), F.col("star.n").alias("n_a"), F.col("group").alias("group_b"), F.col("n").alias("n_b")
+                F.col("star.lead").alias("node_a"), F.col("star.n").alias("n_a"), F.col("star.at").alias("at_a"),
+                F.col("group").alias("group_b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"),
             )
-            found = stars.where(_fitting(percent)).distinct().join(sides[0], "node_a").join(sides[1], "group_b")
+            found = stars.where(_fitting(percent) & _first_common(percent)).drop("at_a", "at_b").distinct().join(sides[0], "node_a").join(sides[1], "group_b")
         else:
             short = [F.get("short", F.lit(i)).alias(f"s{i}") for i in range(SHORT_LONGS)]
             named = labelled.join(active.select("node", *short), "node")
@@ -253,6 +267,7 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
                 & (F.col("node_a") < F.col("node_b"))
                 & (F.col("label_a") != F.col("label_b"))
                 & _fitting(percent)
+                & _first_common(percent)
                 & _near(differing, percent),
             )
         pairs = found.where("label_a <> label_b").select("node_a", "node_b", "label_a", "label_b")
