@@ -7,8 +7,11 @@ fail at read time instead of producing silently different results.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LINE = T.StructType(
@@ -216,3 +219,24 @@ def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
                 f"declared {field.dataType.simpleString()}"
             )
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def write_text_files(df: DataFrame, name: str, text: str, folder: str, suffix: str = "") -> None:
+    """Write column ``text`` of each row to a file of its own, ``<folder>/<name><suffix>``, ended by a newline.
+
+    Tasks write the files under a folder of this run; the driver only renames
+    them.  ``name`` must be unique, and its values good file names.  A file that
+    is there already is an error.
+    """
+    spark = df.sparkSession
+    made = f"{folder}/_{uuid.uuid4().hex}"
+    ended = F.regexp_replace(text, r"\n\z", "").alias("text")  # the writer ends every row with a newline
+    df.select(F.col(name).alias("name"), ended).repartition("name").write.partitionBy("name").text(made)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(made).getFileSystem(spark._jsc.hadoopConfiguration())
+    for file in fs.globStatus(path(f"{made}/name=*/part-*")):
+        part = file.getPath()
+        target = path(folder, unquote(part.getParent().getName().removeprefix("name=")) + suffix)
+        if fs.exists(target) or not fs.rename(part, target):
+            raise FileExistsError(target.toString())
+    fs.delete(path(made), True)
