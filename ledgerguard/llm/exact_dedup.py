@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerguard.llm.storage import store
+from ledgerguard.llm.storage import FILTER_BITS, bit_filter, store
 
 QUOTIENT_BITS = 32
 RANGE_DOCUMENTS = 1_000_000
@@ -70,10 +70,13 @@ def repeated_fingerprints(prints: DataFrame) -> DataFrame:
     return filters.groupBy("range").applyInPandas(_merged, "print long")
 
 
-def _copies(texts: DataFrame) -> DataFrame:
+def _suspects(texts: DataFrame) -> DataFrame:
+    """The fingerprints (``print``) that more than one text has."""
+    return store(repeated_fingerprints(texts.select(F.xxhash64("text").alias("print"))), "repeated_fingerprints")
+
+
+def _copies(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """Groups of equal texts: ``text_sha256``, ``keep_id`` and ``group_size`` of each."""
-    prints = texts.select(F.xxhash64("text").alias("print"))
-    suspects = store(repeated_fingerprints(prints), "repeated_fingerprints")
     return store(
         texts.join(suspects, F.xxhash64("text") == F.col("print"), "left_semi")
         .groupBy("text")
@@ -97,7 +100,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     kept; ``drop_copies`` leaves one of them.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    groups = _copies(texts)
+    groups = _copies(texts, _suspects(texts))
     return (
         texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"))
         .join(groups, "text_sha256", "left")
@@ -111,18 +114,38 @@ def find_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def _where_print(docs: DataFrame, told: np.ndarray, hit: bool) -> DataFrame:
+    """The rows whose column ``__print`` meets the filter, or those that don't."""
+    packed = np.packbits(told)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.unpackbits(packed).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(known[batch["__print"].to_numpy() % FILTER_BITS] == hit))
+
+    return docs.mapInArrow(pick, docs.schema)
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies: one row of each text, with all its columns."""
-    groups = _copies(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
+    """The documents without exact copies: one row of each text, with all its columns.
+
+    A filter of the repeated fingerprints lets most documents pass as they are,
+    so only texts that may have a copy are moved.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    suspects = _suspects(texts)
+    groups = _copies(texts, suspects)
     names = docs.columns
-    marked = docs.withColumn("__text", F.sha2(F.coalesce("text", F.lit("")), 256)).join(
+    told = bit_filter(suspects, "print")
+    printed = docs.withColumn("__print", F.xxhash64(F.coalesce("text", F.lit(""))))
+    marked = _where_print(printed, told, True).withColumn("__text", F.sha2(F.coalesce("text", F.lit("")), 256)).join(
         groups.select(F.col("text_sha256").alias("__text"), F.col("keep_id").alias("__keep"), F.lit(True).alias("__copy")),
         "__text",
         "left",
     )
-    single = marked.where("__copy is null").select(names)
+    single = _where_print(printed, told, False).unionByName(marked.where("__copy is null").select(printed.columns))
     chosen = marked.where(F.col("__copy") & F.col("doc_id").cast("long").eqNullSafe(F.col("__keep")))
-    return single.unionByName(chosen.dropDuplicates(["__text"]).select(names))
+    return single.select(names).unionByName(chosen.dropDuplicates(["__text"]).select(names))
 
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerguard.llm.storage import store
+from ledgerguard.llm.storage import FILTER_BITS, bit_filter, store
 from ledgerguard.llm.words import find_words, hash_spans, mix, text_slices
 
 BASE = ("email", "ip", "card", "phone")
@@ -50,8 +50,6 @@ _SECRET = re.compile(
 _EDGE = np.zeros(256, bool)
 _EDGE[list(b".,;:!?\"'()[]{}<>*$%&#")] = True
 _BATCH_WORDS = 1 << 22
-#: Bits of the filter that tells tasks which terms may be disclosing; a join then decides.
-_FILTER_BITS = 1 << 23
 
 _SEEN = T.StructType([T.StructField(c, T.LongType()) for c in ("value", "term", "surroundings", "n")])
 _SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
@@ -181,16 +179,6 @@ def disclosing_terms(
     return known.groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= threshold)
 
 
-def _filter_of(terms: DataFrame) -> np.ndarray:
-    """One bit for each group of terms that holds a disclosing one.  Its size is fixed, whatever the number of terms."""
-    slot = F.pmod("term", F.lit(_FILTER_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    found = terms.groupBy(F.floor(slot / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    out = np.zeros(_FILTER_BITS // 64, np.int64)
-    out[found["at"].to_numpy(np.int64)] = found["bits"]
-    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool) if len(found) else np.zeros(0, bool)
-
-
 def _marker(schema: pa.Schema, disclosing: np.ndarray):
     packed = np.packbits(disclosing)
 
@@ -202,10 +190,10 @@ def _marker(schema: pa.Schema, disclosing: np.ndarray):
                 letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # positions count characters, not bytes
                 spans = [find_by_form(data[lo:hi].tobytes()) for lo, hi in zip(offsets, offsets[1:])]
                 hits = [[] for _ in spans]
-                if len(wanted):
+                if wanted.any():
                     starts, ends = _terms(data, offsets)
                     hashes = _signed(hash_spans(data, starts, ends, fold_case=True))
-                    for i in np.flatnonzero(wanted[hashes % _FILTER_BITS]):
+                    for i in np.flatnonzero(wanted[hashes % FILTER_BITS]):
                         text = int(np.searchsorted(offsets, starts[i], "right")) - 1
                         a, b = starts[i] - offsets[text], ends[i] - offsets[text]
                         if not any(a < end and start < b for _, start, end in spans[text]):
@@ -243,7 +231,7 @@ def find_personal_data(docs: DataFrame, terms: DataFrame | None = None, with_tex
         T.StructField("row", T.LongType()), T.StructField("spans", T.ArrayType(_SPAN)), T.StructField("hits", T.ArrayType(_HIT)),
     ])
     columns = [F.col(f"`{f.name}`").alias(f"c{i}") for i, f in enumerate(kept)]
-    marked = store(docs.select(*columns, "text").mapInArrow(_marker(to_arrow_schema(schema), _filter_of(terms)), schema), "texts_marked")
+    marked = store(docs.select(*columns, "text").mapInArrow(_marker(to_arrow_schema(schema), bit_filter(terms, "term")), schema), "texts_marked")
     hits = marked.select("row", F.inline("hits")).join(terms, "term")
     span = F.struct(F.lit("term").alias("kind"), "start", "end")
     sure = hits.groupBy("row").agg(

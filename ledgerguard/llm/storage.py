@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,3 +41,21 @@ def with_global_start(df: DataFrame, name: str, length: str) -> DataFrame:
         f"{name}_bases",
     )
     return df.join(bases, "part").withColumn("start", F.col("start") + F.col("base")).drop("base")
+
+
+#: Bits of a :func:`bit_filter`.
+FILTER_BITS = 1 << 23
+
+
+def bit_filter(hashes: DataFrame, column: str) -> np.ndarray:
+    """One bit for each value of ``hash % FILTER_BITS``, set where one of ``hashes`` (long) falls.
+
+    Its size is fixed, whatever the number of hashes, so every task can be told.
+    It only rules rows out; a join decides about the others.
+    """
+    slot = F.pmod(column, F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    found = hashes.groupBy(F.floor(slot / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
