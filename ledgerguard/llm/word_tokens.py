@@ -49,6 +49,41 @@ def _split_marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return np.insert(starts, cut + 1, marks), np.insert(ends, cut, marks)
 
 
+class _Numbers:
+    """Numbers words as they come, and finds the numbers of many words at a time by their hashes."""
+
+    def __init__(self, cells: int = 1 << 16):
+        self.hashes, self.numbers, self.count = np.zeros(cells, np.uint64), np.full(cells, -1, np.int32), 0
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, or -1."""
+        found, rest, last = np.full(len(hashes), -1, np.int64), np.arange(len(hashes)), len(self.hashes) - 1
+        at = (hashes & np.uint64(last)).astype(np.int64)
+        while len(rest):
+            number, same = self.numbers[at], self.hashes[at] == hashes[rest]
+            found[rest[same]] = number[same]
+            further = ~same & (number >= 0)
+            rest, at = rest[further], at[further] + 1 & last
+        return found
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Give new, distinct words the next numbers."""
+        if 2 * (self.count + len(hashes)) > len(self.hashes):
+            used = np.flatnonzero(self.numbers >= 0)
+            known = self.hashes[used[np.argsort(self.numbers[used])]]
+            self.__init__(1 << (4 * (len(known) + len(hashes))).bit_length())
+            self.add(known)
+        rest, last = np.arange(len(hashes)), len(self.hashes) - 1
+        at = (hashes & np.uint64(last)).astype(np.int64)
+        while len(rest):
+            free = self.numbers[at] < 0
+            self.numbers[at[free]] = self.count + rest[free]
+            placed = self.numbers[at] == self.count + rest
+            self.hashes[at[placed]] = hashes[rest[placed]]
+            rest, at = rest[~placed], at[~placed] + 1 & last
+        self.count += len(hashes)
+
+
 class WordTokenizer:
     """Encodes texts with the tokenizer file at ``path``, without special tokens."""
 
@@ -60,7 +95,7 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.known = _Numbers()
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
@@ -74,26 +109,26 @@ class WordTokenizer:
             return [t.id for t in self.tokenizer.model.tokenize(spelled)]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         found = [self._encode_word(w) for w in words]
-        self.slots.update(zip(hashes, range(len(self.slots), len(self.slots) + len(hashes))))
+        self.known.add(hashes)
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a run of texts, each followed by ``end_id``, and the offsets of the texts in them."""
-        if len(self.slots) > KEPT_WORDS:
+        if self.known.count > KEPT_WORDS:
             self.forget()
         starts, ends = _split_marks(data, *find_words(data, offsets))
         codes, distinct = pd.factorize(hash_spans(data, starts, ends, fold_case=True))
-        slots = np.array([self.slots.get(h, -1) for h in distinct.tolist()], np.int64)
-        if len(new := np.flatnonzero(slots < 0)):
+        numbers = self.known.find(distinct)
+        if len(new := np.flatnonzero(numbers < 0)):
             at = np.zeros(len(distinct), np.int64)
             at[codes] = np.arange(len(codes))
             words = [data[starts[i] : ends[i]].tobytes().lower().decode() for i in at[new]]  # lower-cased by the tokenizer too
-            self._learn(distinct[new].tolist(), words)
-            slots[new] = np.arange(len(self.slots) - len(new), len(self.slots))
-        word = slots[codes]
+            self._learn(distinct[new], words)
+            numbers[new] = np.arange(self.known.count - len(new), self.known.count)
+        word = numbers[codes]
         sizes = self.ends[word + 1] - self.ends[word]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.ends[word] - before[:-1], sizes) + np.arange(before[-1])]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerguard.llm import byte_bpe, id_coder, packing, token_files
-from ledgerguard.llm.word_tokens import WORD_TOKENIZER, tokenizer_file
+from ledgerguard.llm.word_tokens import WORD_TOKENIZER, _Numbers, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +93,29 @@ def test_repetitive_ids_shrink():
     assert len(header) + sum(map(len, blocks)) < 2000
 
 
+def test_contexts_save_more_than_counts_alone():
+    rng = np.random.default_rng(5)
+    follower = rng.integers(0, 400, (400, 3))
+    ids = np.zeros(60_000, np.uint32)
+    for i in range(1, len(ids)):
+        ids[i] = follower[ids[i - 1], rng.integers(0, 3)]
+    header, blocks = id_coder.encode(ids)
+    counts = np.unique(ids, return_counts=True)[1]
+    by_counts = -(counts * np.log2(counts / len(ids))).sum() / 8
+    assert len(header) + sum(map(len, blocks)) < 0.5 * by_counts
+    assert np.array_equal(id_coder.decode(header, blocks), ids)
+
+
+def test_word_numbers_survive_growth():
+    hashes = np.random.default_rng(1).permutation(5000).astype(np.uint64)
+    numbers = _Numbers(cells=8)
+    for part in np.split(hashes[:4000], 8):
+        assert (numbers.find(part) == -1).all()
+        numbers.add(part)
+    assert np.array_equal(numbers.find(hashes[:4000]), np.arange(4000))
+    assert (numbers.find(hashes[4000:]) == -1).all()
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(docs):
     path = tokenizer_file(byte_bpe.BYTE_RANKS)
     plain = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
