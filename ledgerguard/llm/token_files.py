@@ -15,7 +15,7 @@ from ledgerguard.llm.storage import with_global_start
 from ledgerguard.llm.word_tokens import END_ID, WORD_TOKENIZER, encode_column, tokenizer_file
 from ledgerguard.session import run_folder
 
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 2_000_000
 SEGMENT_SCHEMA = (
     "part long, start long, n_ids long, doc_ids array<long>, lengths array<long>, header binary, blocks array<binary>"
 )
