@@ -17,6 +17,7 @@ from ledgerguard.operators.scans import dense_positions, last_before
 from ledgerguard.session import materialize
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
+FEED_PROBLEMS = ("INVALID", "PRESENT", "ABSENT", "NO_AFTER", "STALE")
 
 
 def ensure_column(df: DataFrame, name: str, dtype: T.DataType | str, default) -> DataFrame:
@@ -146,6 +147,39 @@ def changed_rows(
     )
 
 
+def audit_feed(
+    rows: DataFrame, judged: DataFrame, id_field: str, seq: str = "seq", op: str = "op", pieces: int | None = None
+) -> DataFrame:
+    """The changes of a judged feed with the row each one ``found`` and its ``problem``.
+
+    Each change is held against the row that the applied changes before it left.
+    The first of these that fits is its problem, otherwise NULL: ``INVALID``
+    (unknown operation, or no row id), ``PRESENT`` (an insert finds its row),
+    ``ABSENT`` (an update or delete finds none), ``NO_AFTER`` (an insert or
+    update without new values), ``STALE`` (``before`` is not the row found).
+    ``rows`` has each id once.
+    """
+    names = rows.columns
+    after = F.struct(*[F.coalesce(f"after.{c}", "_id").alias(c) if c == id_field else F.col(f"after.{c}") for c in names])
+    left = F.when(F.col("applied"), F.struct((F.col(op) == DELETE).alias("gone"), after.alias("row")))
+    traced = last_before(judged, "_id", seq, left, "_last", pieces)
+    stored = rows.select(F.col(id_field).alias("_id"), F.struct(*names).alias("_row"))
+    found = F.when(F.col("_last").isNull(), F.col("_row")).when(~F.col("_last.gone"), F.col("_last.row"))
+    same = F.lit(True)
+    for c in names:
+        same = same & F.col(f"before.{c}").eqNullSafe(F.col(f"found.{c}"))
+    inserts, present = F.col(op) == INSERT, F.col("found").isNotNull()
+    problem = (
+        F.when(F.col("_id").isNull() | ~F.coalesce(F.col(op).isin(INSERT, UPDATE, DELETE), F.lit(False)), "INVALID")
+        .when(inserts & present, "PRESENT")
+        .when(~inserts & ~present, "ABSENT")
+        .when((F.col(op) != DELETE) & F.col("after").isNull(), "NO_AFTER")
+        .when(~inserts & (F.col("before").isNull() | ~same), "STALE")
+    )
+    held = traced.join(stored, "_id", "left").withColumn("found", found)
+    return held.withColumn("problem", problem).drop("_last", "_row")
+
+
 def touched_keys(judged: DataFrame, key_field: str) -> DataFrame:
     """The parent keys touched by applied changes, with the number of changes
     touching each; a change that moves a row counts for both parents."""

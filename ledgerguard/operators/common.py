@@ -5,22 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest rule or lookup table that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it holds at most
-    ``max_rows`` rows; a larger side is left to a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def first_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key, for inputs whose rows with equal keys are copies.
 

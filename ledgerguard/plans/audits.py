@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerguard.functions.exprs import MONEY_SUM, amount_sum, line_amount
 from ledgerguard.operators import audits as A
-from ledgerguard.operators.common import checked_broadcast
 from ledgerguard.operators.graph import dependency_levels
 from ledgerguard.operators.scans import running_max_before
 from ledgerguard.plans.billing import INVOICE_KEY, TOTAL, amount, known_states, status_rules, tables
-from ledgerguard.session import run_folder
+from ledgerguard.session import materialize, run_folder
 from ledgerguard.sources.tables import read_table, write_table
 
 
@@ -200,7 +199,7 @@ FROM {c} x"""
 def find_unknown_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices per stored status value that the status diagram does not know."""
     bills, rules = tables(spark, data_dir, "bills", "state_rules")
-    known = checked_broadcast(known_states(status_rules(rules)))
+    known = known_states(status_rules(rules))
     per_status = bills.groupBy("status").agg(F.count(F.lit(1)).alias("invoices"))
     return per_status.join(known, per_status["status"] == known["state"], "left_anti")
 
@@ -222,7 +221,7 @@ def invoice_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_invoice = lines.groupBy(INVOICE_KEY).agg(
         F.count(F.lit(1)).alias("line_count"), amount_sum(amount()).alias("_calc")
     )
-    known = checked_broadcast(known_states(status_rules(rules)).withColumnRenamed("state", "status"))
+    known = known_states(status_rules(rules)).withColumnRenamed("state", "status")
     known = known.withColumn("_known", F.lit(True))
     customers = shoppers.select("customer_id").distinct().withColumn("_customer", F.lit(True))
     j = (
@@ -309,7 +308,8 @@ def top_invoices_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     per = lines.groupBy(INVOICE_KEY).agg(
         F.count(F.lit(1)).alias("lines"), amount_sum(amount()).alias("calculated_total")
     )
-    top = per.orderBy(F.col("lines").desc(), F.col(INVOICE_KEY).asc()).limit(TOP_INVOICES)
+    # Used twice below; kept, so that the lines are counted once.
+    top = materialize(per.orderBy(F.col("lines").desc(), F.col(INVOICE_KEY).asc()).limit(TOP_INVOICES))
     hits = bills.select(INVOICE_KEY).join(F.broadcast(top.select(INVOICE_KEY)), INVOICE_KEY, "left_semi")
     ranked = top.join(F.broadcast(hits.withColumn("in_bills", F.lit(True))), INVOICE_KEY, "left")
     order = Window.orderBy(F.col("lines").desc(), F.col(INVOICE_KEY).asc())

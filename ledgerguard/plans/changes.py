@@ -60,6 +60,57 @@ touched AS (
 UPSERT_LINE_CHANGES_SQL = _APPLIED + "SELECT * FROM final_lines"
 
 
+def audit_line_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Is the change feed complete, so that every change starts from what the ones before it left?
+
+    Writes the changes with a problem, each with the line as it found it, and
+    returns one row per kind of problem.
+    """
+    out_dir = out_dir or run_folder(spark, "audit_line_changes")
+    lines, changes = tables(spark, data_dir, "bill_lines", "line_changes")
+    audited = C.audit_feed(lines, judged_feed(spark, lines, changes), LINE_ID)
+    faulty = audited.where("problem is not null").select(*changes.columns, "problem", "found")
+    written = spark.read.parquet(write_table(faulty, f"{out_dir}/line_change_problems"))
+    met = written.groupBy("problem").agg(F.count(F.lit(1)).alias("_changes"), F.min("seq").alias("first_seq"))
+    kinds = spark.range(1).select(F.explode(F.array(*map(F.lit, C.FEED_PROBLEMS))).alias("problem"))
+    changes_met = F.coalesce("_changes", F.lit(0))
+    return kinds.join(met, "problem", "left").select(
+        "problem", changes_met.alias("changes"), "first_seq",
+        F.when(changes_met == 0, "PASS").otherwise("FAIL").alias("result"),
+    )
+
+
+AUDIT_LINE_CHANGES_SQL = _APPLIED + """
+, traced AS (
+  SELECT j.*, last_value(CASE WHEN (op = 'INSERT' AND NOT present) OR (op IN ('UPDATE', 'DELETE') AND present)
+      THEN {'op': op, 'line': {'invoice_line_id': lid, 'invoice_id': after.invoice_id, 'track_id': after.track_id,
+                               'unit_price': after.unit_price, 'quantity': after.quantity}} END IGNORE NULLS)
+    OVER (PARTITION BY lid ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM j
+),
+held AS (
+  SELECT t.*, CASE WHEN prior IS NOT NULL THEN prior.line ELSE {'invoice_line_id': l.invoice_line_id,
+      'invoice_id': l.invoice_id, 'track_id': l.track_id, 'unit_price': l.unit_price, 'quantity': l.quantity} END AS line
+  FROM traced t LEFT JOIN bill_lines l ON l.invoice_line_id = t.lid
+),
+problems AS (
+  SELECT seq, CASE
+    WHEN lid IS NULL OR op NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'INVALID'
+    WHEN op = 'INSERT' AND present THEN 'PRESENT'
+    WHEN op <> 'INSERT' AND NOT present THEN 'ABSENT'
+    WHEN op <> 'DELETE' AND after IS NULL THEN 'NO_AFTER'
+    WHEN op <> 'INSERT' AND (before IS NULL
+      OR before.invoice_line_id IS DISTINCT FROM line.invoice_line_id OR before.invoice_id IS DISTINCT FROM line.invoice_id
+      OR before.track_id IS DISTINCT FROM line.track_id OR before.unit_price IS DISTINCT FROM line.unit_price
+      OR before.quantity IS DISTINCT FROM line.quantity) THEN 'STALE' END AS problem
+  FROM held
+)
+SELECT k.problem, count(seq) AS changes, min(seq) AS first_seq, CASE WHEN count(seq) = 0 THEN 'PASS' ELSE 'FAIL' END AS result
+FROM (SELECT unnest(['INVALID', 'PRESENT', 'ABSENT', 'NO_AFTER', 'STALE']) AS problem) k LEFT JOIN problems p USING (problem)
+GROUP BY k.problem
+"""
+
+
 def touched_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose totals the feed obliges to be recomputed, with the number of applied changes touching each."""
     bills, lines, changes = tables(spark, data_dir, "bills", "bill_lines", "line_changes")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ledgerguard.functions.exprs import MONEY_SUM, is_blank
 from ledgerguard.operators import audits as A
 from ledgerguard.operators import sketches as S
-from ledgerguard.operators.common import checked_broadcast
 from ledgerguard.plans.billing import INVOICE_KEY, TOTAL, amount, tables
 
 # Relative standard deviation of the distinct-count sketch; its error stays
@@ -50,7 +49,6 @@ def sampled_incorrect_share(spark: SparkSession, data_dir: str) -> DataFrame:
     n = bills.count()
     fraction = min(1.0, SAMPLE_TARGET / n) if n else 1.0
     drawn = S.bernoulli_sample(bills.select(INVOICE_KEY, TOTAL), INVOICE_KEY, fraction, SAMPLE_SEED)
-    drawn = checked_broadcast(drawn, max_rows=20 * SAMPLE_TARGET)
     their_lines = lines.join(drawn.select(INVOICE_KEY), INVOICE_KEY, "left_semi")
     judged = A.reconcile_totals(drawn, their_lines, INVOICE_KEY, TOTAL, amount())
     return judged.agg(

@@ -13,6 +13,7 @@ from ledgerguard.plans.billing import amount
 
 CASES = [
     (P.upsert_line_changes, P.UPSERT_LINE_CHANGES_SQL),
+    (P.audit_line_changes, P.AUDIT_LINE_CHANGES_SQL),
     (P.touched_invoices, P.TOUCHED_INVOICES_SQL),
     (P.delete_lines_by_feed, P.DELETE_LINES_BY_FEED_SQL),
     (P.sync_line_changes, P.SYNC_LINE_CHANGES_SQL),
@@ -110,3 +111,40 @@ def test_dense_ids_continue_from_largest(spark):
     base = spark.createDataFrame([(7,), (12,)], "customer_id long")
     got = C.assign_ids(rows, base, "customer_id", "seq", pieces=3).collect()
     assert sorted((r.seq, r.new_id) for r in got) == [(3, 13), (5, 14), (17, 15), (40, 16), (1000, 17)]
+
+
+def test_every_change_is_held_against_the_line_it_finds(spark):
+    rnd = random.Random(11)
+
+    def row(lid):
+        return (lid, rnd.randrange(2), 1, Decimal("1.50"), rnd.choice([None, 1, 2]))
+
+    lines = [row(i) for i in range(6)]
+    state, feed, want = {r[0]: r for r in lines}, [], {}
+    for seq in range(300):
+        lid, op = rnd.randrange(9), rnd.choice(["INSERT", "UPDATE", "UPDATE", "DELETE", "NOOP"])
+        here = state.get(lid)
+        before = rnd.choice([here, here, here, row(lid), None]) if op != "INSERT" else None
+        after = rnd.choice([row(lid), row(lid), row(lid), None]) if op != "DELETE" else None
+        feed.append((seq, op, before, after))
+        if op == "NOOP" or (before is None and after is None):
+            want[seq] = ("INVALID", None)
+            continue
+        if op == "INSERT" and here:
+            problem = "PRESENT"
+        elif op != "INSERT" and not here:
+            problem = "ABSENT"
+        elif op != "DELETE" and after is None:
+            problem = "NO_AFTER"
+        else:
+            problem = "STALE" if op != "INSERT" and before != here else None
+        want[seq] = (problem, here)
+        if problem not in ("PRESENT", "ABSENT"):
+            state[lid] = None if op == "DELETE" else after or (lid, None, None, None, None)
+    rnd.shuffle(feed)
+    rows = spark.createDataFrame(lines, LINE)
+    judged = C.judge_feed(rows, spark.createDataFrame(feed + feed[:20], FEED), "invoice_line_id")
+    got = C.audit_feed(rows, judged, "invoice_line_id", pieces=5).collect()
+    found = {r.seq: (r.problem, r.problem != "INVALID" and r.found and tuple(r.found) or None) for r in got}
+    assert len(got) == 300 and found == want
+    assert {p for p, _ in want.values()} == {None, *C.FEED_PROBLEMS}
