@@ -99,9 +99,13 @@ FROM calc WHERE total IS NOT NULL AND total <> calculated_total
 
 
 def find_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoice lines whose invoice does not exist."""
+    """Invoice lines whose invoice does not exist.
+
+    The lines stream past a hash table of the invoice ids, so an invoice that
+    holds a large share of them is not sorted in one task.
+    """
     bills, lines = tables(spark, data_dir, "bills", "bill_lines")
-    return lines.join(bills.select(INVOICE_KEY), INVOICE_KEY, "left_anti").select(
+    return lines.join(bills.select(INVOICE_KEY).hint("shuffle_hash"), INVOICE_KEY, "left_anti").select(
         "invoice_line_id", "invoice_id", line_amount().alias("line_amount")
     )
 

@@ -69,3 +69,20 @@ def test_staff_levels_flag_loops(spark):
     deps = spark.createDataFrame([(2, 1), (3, 2), (4, 5), (5, 4), (6, 4), (1, 1)], "node long, dep long")
     got = {r.node: r.level for r in dependency_levels(nodes, deps).collect()}
     assert got == {1: 0, 2: 1, 3: 2, 4: None, 5: None, 6: None}
+
+
+def test_orphan_lines_are_found_without_sorting_the_lines(spark, tmp_path):
+    """A sort would hold in one task all lines of an invoice that has a large share of them."""
+    spark.range(1, 4).selectExpr("id as invoice_id").write.parquet(f"{tmp_path}/bills.parquet")
+    spark.range(100).selectExpr(
+        "id as invoice_line_id", "if(id = 7, 9L, 1L) as invoice_id", "id as track_id",
+        "cast(2 as decimal(10,2)) as unit_price", "3 as quantity",
+    ).write.parquet(f"{tmp_path}/bill_lines.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        found = P.find_orphan_lines(spark, str(tmp_path))
+        assert [tuple(r) for r in found.collect()] == [(7, 9, 6)]
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
