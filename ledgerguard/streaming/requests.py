@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerguard.operators import requests as R
 from ledgerguard.operators.changes import insert_rows
-from ledgerguard.streaming.sinks import LOG, publish, published_before, read_log, write_batch
+from ledgerguard.streaming.sinks import LOG, publish, published_before, read_log, stored_batch, write_batch
 from ledgerguard.streaming.state import COMPACT_EVERY, StreamState
 
 LATE = "LATE"
@@ -50,7 +50,7 @@ def stream_requests(
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = published_before(spark, root, batch_id)
         high = None if prev is None else read_log(spark, f"{root}/{LOG}", after=prev - 1, upto=prev)[0]["max_seq"]
-        batch = batch.persist()
+        batch = stored_batch(spark, batch, f"{root}/requests", batch_id)
         late = batch.filter(F.col(seq) < F.lit(high)) if high is not None else batch.limit(0)
         timely = batch.filter(F.col(seq) >= F.lit(high)) if high is not None else batch
         current = state.read("shoppers", prev, timely).persist()
@@ -81,7 +81,6 @@ def stream_requests(
         state.compact(prev, batch_id, compact_every)
         top = timely.agg(F.max(seq)).first()[0]
         current.unpersist()
-        batch.unpersist()
         publish(spark, f"{root}/{LOG}", batch_id, max_seq=max((x for x in (high, top) if x is not None), default=None))
 
     writer = requests.dropDuplicates([seq]).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

@@ -16,6 +16,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def stored_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """One micro-batch's rows, written to its own folder and read back by ``spark``.
+
+    A stream turns adaptive execution off for all that is derived from its
+    micro-batches; what is derived from these rows has it again, so that joins
+    and shuffles fit their real sizes.
+    """
+    write_batch(df, root, batch_id)
+    return spark.read.schema(df.schema).parquet(batch_path(root, batch_id))
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Every batch written under ``root`` (empty when none was)."""
     try:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from billing_data import PROJECT_TABLES, data_dir, duck, rows_of
 from ledgerguard.plans import loading, shoppers, streams, transitions, changes
+from ledgerguard.streaming import requests as stream_of_requests
 from ledgerguard.streaming import totals
 from ledgerguard.streaming.sinks import LOG, publish
 from ledgerguard.streaming.state import StreamState
@@ -276,3 +277,17 @@ def test_replayed_batch_gives_the_same_tables(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(totals, "publish", publish)
     got = streams.stream_invoice_totals(spark, d, out_dir=out, max_files_per_trigger=1, compact_every=2).toPandas()
     assert rows_of(got) == rows_of(batch_result(spark, "stream_invoice_totals", d))
+
+
+def test_streamed_requests_are_judged_with_adaptive_execution(spark, monkeypatch):
+    """A stream turns it off for its micro-batches, whose many small shuffles then have all partitions each."""
+    seen = []
+    judge = stream_of_requests.R.judge_requests
+
+    def watched(base, asked, *args):
+        seen.append(asked.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return judge(base, asked, *args)
+
+    monkeypatch.setattr(stream_of_requests.R, "judge_requests", watched)
+    assert streams.stream_customer_requests(spark, data_dir("sf0.001")).count() > 0
+    assert set(seen) == {"true"}
