@@ -35,14 +35,6 @@ REQUIRED, DUPLICATE, DUPLICATE_KEY = "REQUIRED", "DUPLICATE", "DUPLICATE_KEY"
 NOT_FOUND, INVALID_OP = "NOT_FOUND", "INVALID_OP"
 
 
-def key_node(c) -> F.Column:
-    return F.concat(F.lit("k"), c.cast("string"))
-
-
-def value_node(c) -> F.Column:
-    return F.concat(F.lit("v"), c)
-
-
 def _carried(requests: DataFrame, by: str, summary: F.Column, fold, name: str) -> DataFrame:
     """What the earlier pieces hand on to each piece of a key or value."""
     earlier = Window.partitionBy(by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
@@ -151,18 +143,20 @@ def request_groups(base: DataFrame, requests: DataFrame, key: str = "customer_id
                    seq: str = "seq") -> DataFrame:
     """Partition requests into groups that can affect each other.
 
-    Nodes are keys and non-blank values; every base row and every request
-    links its key to its value.  Two requests share a group when their keys
-    share a component.  A base row that no request names has one link, which
-    joins nothing, so such rows stay out of the search.  Returns ``seq``, ``group_id`` (the smallest seq of
-    the group) and ``group_size`` (its number of distinct seqs).
+    Keys are linked when a request or a base row gives them the same non-blank
+    value, and two requests share a group when their keys share a component.
+    Each key of a value is linked to the smallest one, so a value that only one
+    key has stays out of the search, as do base rows that no request names.
+    Returns ``seq``, ``group_id`` (the smallest seq of the group) and
+    ``group_size`` (its number of distinct seqs).
     """
     req = first_per_key(requests.select(seq, key, value), seq)
     held = base.select(key, value).join(req.select(key).distinct(), key, "left_semi")
     pairs = req.select(key, value).union(held).filter(~is_blank(value))
-    edges = pairs.select(key_node(F.col(key)).alias("src"), value_node(F.col(value)).alias("dst"))
-    comps = connected_components(edges, req.select(key_node(F.col(key)).alias("node")))
-    tagged = req.select(seq, key_node(F.col(key)).alias("node")).join(comps, "node")
+    smallest = pairs.groupBy(value).agg(F.min(key).alias("src"), F.max(key).alias("_top")).where("src <> _top")
+    edges = pairs.join(smallest, value).select("src", F.col(key).alias("dst")).where("src <> dst")
+    comps = connected_components(edges, req.select(F.col(key).alias("node")))
+    tagged = req.select(seq, F.col(key).alias("node")).join(comps, "node")
     groups = tagged.groupBy("label").agg(F.min(seq).alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return tagged.join(groups, "label").select(seq, "group_id", "group_size")
 

@@ -226,3 +226,15 @@ def test_a_version_that_fails_half_way_is_never_seen(spark, tmp_path):
     assert [read_published(spark, root, t).count() for t in "ab"] == [3, 3]
     publish_tables(spark, root, a=spark.range(4), b=spark.range(5))
     assert [read_published(spark, root, t).count() for t in "ab"] == [4, 5]
+
+
+def test_only_shared_emails_enter_the_search_for_conflict_groups(spark, monkeypatch):
+    searched = []
+    search = R.connected_components
+    monkeypatch.setattr(R, "connected_components", lambda edges, nodes: searched.extend(edges.collect()) or search(edges, nodes))
+    shoppers = spark.createDataFrame([(1, "a@x.test"), (9, "b@x.test")], "customer_id long, email string")
+    asked = [(1, 1, "c@x.test"), (2, 2, "a@x.test"), (3, 3, "d@x.test"), (4, 4, " "), (5, 2, "e@x.test"), (6, 5, "e@x.test")]
+    feed = spark.createDataFrame(asked, "seq long, customer_id long, email string")
+    groups = {tuple(r) for r in R.request_groups(shoppers, feed).collect()}
+    assert groups == {(1, 1, 4), (2, 1, 4), (5, 1, 4), (6, 1, 4), (3, 3, 1), (4, 4, 1)}
+    assert {tuple(r) for r in searched} == {(1, 2), (2, 5)}
