@@ -46,6 +46,15 @@ def sum_by_key(lines: DataFrame, key: str, amount: Column, name: str = "calculat
     return lines.groupBy(key).agg(amount_sum(amount).alias(name))
 
 
+def lines_of(lines: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The ``lines`` whose ``key`` is in ``parents``.
+
+    The lines stream past a hash table of the keys: a parent that holds a large
+    share of them is never sorted in one task.
+    """
+    return lines.join(parents.select(key).hint("shuffle_hash"), key, "left_semi")
+
+
 def with_calculated_total(
     parents: DataFrame, lines: DataFrame, key: str, amount: Column, name: str = "calculated_total"
 ) -> DataFrame:
@@ -177,8 +186,8 @@ def check_total_change(
     its lines?  A NULL total before fails."""
     picked = keys.select(key).distinct()
     zero = F.lit(0).cast(MONEY_SUM)
-    cb = sum_by_key(lines_before.join(picked, key, "left_semi"), key, amount, "_cb")
-    ca = sum_by_key(lines_after.join(picked, key, "left_semi"), key, amount, "_ca")
+    cb = sum_by_key(lines_of(lines_before, picked, key), key, amount, "_cb")
+    ca = sum_by_key(lines_of(lines_after, picked, key), key, amount, "_ca")
     j = (
         after.select(key, F.col(total).alias("stored_after"))
         .join(picked, key, "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerguard.functions.exprs import MONEY_SUM
-from ledgerguard.operators.audits import sum_by_key
+from ledgerguard.operators.audits import lines_of, sum_by_key
 from ledgerguard.operators.scans import running_sums
 
 
@@ -47,9 +47,9 @@ def maintain_totals(
     """
     dtype = parents.schema[total].dataType
     keys = touched.select(key).distinct()
-    sums = sum_by_key(lines_after.join(keys, key, "left_semi"), key, amount, "_calc")
+    sums = sum_by_key(lines_of(lines_after, keys, key), key, amount, "_calc")
     marked = keys.withColumn("_touched", F.lit(True)).join(sums, key, "left")
-    j = parents.join(marked, key, "left")
+    j = parents.join(marked.hint("shuffle_hash"), key, "left")  # whole parents are not sorted either
     is_touched = F.col("_touched").isNotNull()
     new = F.when(is_touched, money_cast(F.coalesce(F.col("_calc"), F.lit(0)), dtype)).otherwise(F.col(total))
     return j.withColumn(total, new).withColumn("touched", is_touched).select(*parents.columns, "touched")
