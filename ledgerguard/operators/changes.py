@@ -82,6 +82,16 @@ def snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _rows_named(rows: DataFrame, id_field: str, changes: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is the ``_id`` of a change.
+
+    The rows stream past a hash table of the ids, so a large table is neither
+    sorted nor gathered in memory for the sake of the few rows that changed.
+    """
+    named = changes.select(F.col("_id").alias(id_field)).hint("shuffle_hash")
+    return rows.join(named, id_field, "left_semi").select(*rows.columns)
+
+
 def judge_feed(
     rows: DataFrame,
     changes: DataFrame,
@@ -104,7 +114,8 @@ def judge_feed(
     )
     marker = F.when(F.col(op) == INSERT, F.lit(True)).when(F.col(op) == DELETE, F.lit(False))
     scanned = last_before(feed, "_id", seq, marker, "_was", pieces)
-    existing = rows.select(F.col(id_field).alias("_id")).distinct().withColumn("_exists", F.lit(True))
+    existing = _rows_named(rows.select(id_field), id_field, feed).distinct()
+    existing = existing.select(F.col(id_field).alias("_id"), F.lit(True).alias("_exists"))
     j = scanned.join(existing, "_id", "left")
     present = F.coalesce(F.col("_was"), F.col("_exists").isNotNull())
     applied = ((F.col(op) == INSERT) & ~present) | (F.col(op).isin(UPDATE, DELETE) & present)
@@ -123,7 +134,8 @@ def apply_feed(rows: DataFrame, judged: DataFrame, id_field: str, seq: str = "se
         .groupBy("_id")
         .agg(F.max_by(F.struct(F.col(op).alias("_op"), F.col("after").alias("_after")), F.col(seq)).alias("_l"))
     )
-    kept = rows.join(last.select(F.col("_id").alias(id_field)), id_field, "left_anti")
+    # The rows stream past the changed ids and need no sort.
+    kept = rows.join(last.select(F.col("_id").alias(id_field)).hint("shuffle_hash"), id_field, "left_anti")
     values = {c: F.col(f"_l._after.{c}") for c in rows.columns}
     values[id_field] = F.coalesce(values[id_field], F.col("_id"))
     changed = last.filter(F.col("_l._op") != DELETE).select(*(v.alias(c) for c, v in values.items()))
