@@ -175,7 +175,7 @@ def audit_feed(
     after = F.struct(*[F.coalesce(f"after.{c}", "_id").alias(c) if c == id_field else F.col(f"after.{c}") for c in names])
     left = F.when(F.col("applied"), F.struct((F.col(op) == DELETE).alias("gone"), after.alias("row")))
     traced = last_before(judged, "_id", seq, left, "_last", pieces)
-    stored = rows.select(F.col(id_field).alias("_id"), F.struct(*names).alias("_row"))
+    stored = _rows_named(rows, id_field, judged).select(F.col(id_field).alias("_id"), F.struct(*names).alias("_row"))
     found = F.when(F.col("_last").isNull(), F.col("_row")).when(~F.col("_last.gone"), F.col("_last.row"))
     same = F.lit(True)
     for c in names:
