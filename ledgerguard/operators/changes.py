@@ -152,7 +152,9 @@ def changed_rows(
     """
     applied = judged.where("applied").select(seq, op, "_id", F.col("after").alias("has"))
     traced = last_before(applied, "_id", seq, F.struct("has"), "_last", pieces)
-    stored = rows.select(F.col(id_field).alias("_id"), F.struct(*[F.col(c) for c in applied.schema["has"].dataType.names]).alias("_row"))
+    stored = _rows_named(rows, id_field, applied).select(
+        F.col(id_field).alias("_id"), F.struct(*[F.col(c) for c in applied.schema["has"].dataType.names]).alias("_row")
+    )
     had = F.when(F.col(op) == INSERT, None).when(F.col("_last").isNotNull(), F.col("_last.has")).otherwise(F.col("_row"))
     return traced.join(stored, "_id", "left").select(
         seq, F.col("_id").alias(id_field), had.alias("had"), F.when(F.col(op) != DELETE, F.col("has")).alias("has")

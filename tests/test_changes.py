@@ -7,7 +7,8 @@ import pytest
 
 from billing_data import assert_same, data_dir, duck
 from ledgerguard.operators import changes as C
-from ledgerguard.operators.totals import parent_moves, trace_totals
+from ledgerguard.operators.audits import check_total_change
+from ledgerguard.operators.totals import maintain_totals, parent_moves, trace_totals
 from ledgerguard.plans import changes as P
 from ledgerguard.plans.billing import amount
 
@@ -148,3 +149,36 @@ def test_every_change_is_held_against_the_line_it_finds(spark):
     found = {r.seq: (r.problem, r.problem != "INVALID" and r.found and tuple(r.found) or None) for r in got}
     assert len(got) == 300 and found == want
     assert {p for p, _ in want.values()} == {None, *C.FEED_PROBLEMS}
+
+
+def test_large_tables_are_not_sorted_to_find_changed_lines_or_sum_invoices(spark):
+    """A sort would hold in one task all lines of an invoice that has a large share of them."""
+    many = spark.range(1000).selectExpr(
+        "id as invoice_line_id", "id % 2 as invoice_id", "id as track_id", "cast(1 as decimal(10,2)) as unit_price", "1 as quantity"
+    )
+    row = (5, 1, 5, Decimal("1.00"), 1)
+    changes = spark.createDataFrame([(1, "UPDATE", row, row), (2, "DELETE", row, None)], FEED)
+    bills = spark.createDataFrame([(0, Decimal("500.00")), (1, Decimal("500.00"))], "invoice_id long, total decimal(10,2)")
+    judged = C.judge_feed(many, changes, "invoice_line_id").localCheckpoint()
+    touched = C.touched_keys(judged, "invoice_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        for made, rows in [
+            (C.judge_feed(many, changes, "invoice_line_id"), 2),
+            (C.apply_feed(many, judged, "invoice_line_id"), 999),
+            (C.changed_rows(many, judged, "invoice_line_id"), 2),
+            (C.audit_feed(many, judged, "invoice_line_id"), 2),
+            (maintain_totals(bills, many, touched, "invoice_id", "total", amount()), 2),
+            (check_total_change(bills, bills, many, many, touched, "invoice_id", "total", amount()), 1),
+        ]:
+            assert made.count() == rows
+            plan = made._jdf.queryExecution().sparkPlan().toString().splitlines()
+            depths = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+            streamed = [i for i, line in enumerate(plan) if "Range (0, 1000" in line]
+            assert streamed
+            for i in streamed:
+                above = [line for line, depth in zip(plan[:i], depths) if "Join" in line and depth < depths[i]]
+                assert "ShuffledHashJoin" in above[-1], above[-1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
