@@ -79,7 +79,7 @@ def trace_totals(
     starts from the stored total, so it also repairs earlier drift.
     """
     named = moves.select(key).distinct()
-    sums = sum_by_key(lines.join(named, key, "left_semi"), key, amount, "_start")
+    sums = sum_by_key(lines_of(lines, named, key), key, amount, "_start")
     stored = parents.select(key, F.col(total).alias("_stored")).join(named, key, "left_semi").join(sums, key, "left")
     summed = running_sums(moves.join(stored, key), key, seq, {"_moved": F.col("moved"), "_nth": F.lit(1)}, pieces)
     after = (F.coalesce("_start", F.lit(0)) + F.col("_moved")).cast(MONEY_SUM)
