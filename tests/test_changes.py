@@ -7,6 +7,7 @@ import pytest
 
 from billing_data import assert_same, data_dir, duck
 from ledgerguard.operators import changes as C
+from ledgerguard.operators import totals
 from ledgerguard.operators.audits import check_total_change
 from ledgerguard.operators.totals import maintain_totals, parent_moves, trace_totals
 from ledgerguard.plans import changes as P
@@ -182,3 +183,25 @@ def test_large_tables_are_not_sorted_to_find_changed_lines_or_sum_invoices(spark
                 assert "ShuffledHashJoin" in above[-1], above[-1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_tracing_totals_does_not_sort_the_lines(spark, monkeypatch):
+    """The lines of an invoice with a large share of them would all be sorted in one task."""
+    plans, scan = [], totals.running_sums
+
+    def watched(moves, *args):
+        plans.append(moves._jdf.queryExecution().sparkPlan().toString())
+        return scan(moves, *args)
+
+    monkeypatch.setattr(totals, "running_sums", watched)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        lines = spark.range(100).selectExpr("id div 100 + 1 as invoice_id", "cast(1 as decimal(10,2)) as unit_price", "1 as quantity")
+        bills = spark.createDataFrame([(1, Decimal("100.00"))], "invoice_id long, total decimal(10,2)")
+        moves = spark.createDataFrame([(7, 1, Decimal("2.00"))], "seq long, invoice_id long, moved decimal(38,2)")
+        traced = trace_totals(bills, lines, moves, "invoice_id", "total", amount()).collect()
+        assert [tuple(r) for r in traced] == [(7, 1, 100, 102)]
+        assert "ShuffledHashJoin" in plans[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
