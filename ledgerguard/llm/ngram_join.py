@@ -22,6 +22,8 @@ TOLD_FREQUENT = 1 << 20
 STAR_ROUNDS = 2
 #: Longs of the short bitmap that every candidate pair is tested on while it is being joined.
 SHORT_LONGS = 8
+#: How many shingles before a shared one are looked through for one that is shared as well.
+EARLIER = 8
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,6 +159,22 @@ def _first_common(percent: int) -> Column:
     return (100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))
 
 
+def _distinct_lists(postings: DataFrame) -> DataFrame:
+    """The postings of one shingle for each list of groups that shingles share.
+
+    Shingles of a shared passage stand in the same groups and would all bring up
+    the same pairs.  The one that stays comes first in the order of all prefixes,
+    so it is still the first that any two of its groups share.
+    """
+    lists = postings.groupBy("shingle").agg(
+        F.bit_xor(F.xxhash64("group", F.lit(0))).alias("list_a"),
+        F.bit_xor(F.xxhash64("group", F.lit(1))).alias("list_b"),
+        F.min("at").alias("at"),
+    )
+    first = lists.groupBy("list_a", "list_b").agg(F.min_by("shingle", "at").alias("shingle"))
+    return postings.join(first.select("shingle"), "shingle")
+
+
 def _near(differing: Column, percent: int) -> Column:
     """Whether sets with so many shingles (or more) that only one of them has can be similar enough."""
     return (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
@@ -234,7 +252,8 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     groups = nodes.groupBy("group", "n").agg(F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("members"))
     posted = groups.select("group", "n", "members", F.posexplode("prefix").alias("at", "shingle"))
     shared = posted.groupBy("shingle").agg(F.sum("members").alias("all")).where("all > 1").select("shingle")
-    postings = store(posted.join(shared, "shingle").select("shingle", "group", "n", "at"), "shingle_postings")
+    postings = store(posted.join(shared, "shingle").select("shingle", "group", "n", "at"), "shared_shingles")
+    postings = store(_distinct_lists(postings), "shingle_postings")
     active = nodes.join(postings.select("group").distinct(), "group", "left_semi")
     labelled = active.select("group", "node", F.col("node").alias("label"))
     for turn in range(STAR_ROUNDS + 1):
@@ -257,8 +276,10 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
             found = stars.where(_fitting(percent)).distinct().join(sides[0], "node_a").join(sides[1], "group_b")
         else:
             short = [F.get("short", F.lit(i)).alias(f"s{i}") for i in range(SHORT_LONGS)]
-            named = labelled.join(active.select("node", *short), "node")
-            rest = postings.join(unsettled.select("shingle"), "shingle").join(named, "group").drop("group")
+            named = labelled.join(active.select("node", "prefix", *short), "node")
+            earlier = F.slice("prefix", F.greatest(F.col("at") - EARLIER, F.lit(0)) + 1, F.least("at", F.lit(EARLIER)))
+            rest = postings.join(unsettled.select("shingle"), "shingle").join(named, "group").withColumn("earlier", earlier)
+            rest = rest.drop("group", "prefix")
             differing = sum(F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(SHORT_LONGS))
             found = _side(rest, "a").join(
                 _side(rest, "b"),
@@ -267,7 +288,8 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
                 & (F.col("label_a") != F.col("label_b"))
                 & _fitting(percent)
                 & _first_common(percent)
-                & _near(differing, percent),
+                & _near(differing, percent)
+                & ~F.arrays_overlap("earlier_a", "earlier_b"),
             )
         pairs = found.where("label_a <> label_b").select("node_a", "node_b", "label_a", "label_b")
         links = store(_verify(pairs, active, docs, size, percent), "shingle_links")
