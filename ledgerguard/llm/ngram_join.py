@@ -177,8 +177,7 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perc
         F.zip_with(own, other, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n
     )
     likely = store(
-        pairs.distinct()
-        .join(_side(maps, "a"), "node_a")
+        pairs.join(_side(maps, "a"), "node_a")
         .join(_side(maps, "b"), "node_b")
         .where(_fitting(percent))
         .where(_near(differing, percent))
@@ -235,30 +234,32 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     posted = groups.select("group", "n", "members", F.posexplode("prefix").alias("at", "shingle"))
     shared = posted.groupBy("shingle").agg(F.sum("members").alias("all")).where("all > 1").select("shingle")
     postings = store(posted.join(shared, "shingle").select("shingle", "group", "n", "at"), "shingle_postings")
-    active = nodes.join(postings.select("group").distinct(), "group", "left_semi")
-    labelled = active.select("group", "node", F.col("node").alias("label"))
+    active = nodes.drop("prefix").join(postings.select("group").distinct(), "group", "left_semi")
+    active = store(active.withColumn("label", F.col("node")), "shingle_labels")
     for turn in range(STAR_ROUNDS + 1):
-        spans = labelled.groupBy("group").agg(
+        spans = active.groupBy("group").agg(
             F.min("label").alias("low"),
             F.max("label").alias("high"),
-            F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("lead"),
+            F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(turn))).alias("lead"),
         )
-        open_postings = postings.join(spans, "group")
-        unsettled = open_postings.groupBy("shingle").agg(
+        unsettled = postings.join(spans, "group").groupBy("shingle").agg(
             F.min("low").alias("least"),
             F.max("high").alias("most"),
-            F.min_by(F.struct("group", "n", "lead"), F.xxhash64("group", F.lit(turn))).alias("star"),
+            F.min_by(F.struct("n", "lead"), F.xxhash64("group", F.lit(turn))).alias("star"),
         ).where("least < most")
-        sides = [_side(labelled, side) for side in "ab"]
         if turn < STAR_ROUNDS:
             stars = postings.join(unsettled, "shingle").select(
-                F.col("star.lead").alias("node_a"), F.col("star.n").alias("n_a"), F.col("group").alias("group_b"), F.col("n").alias("n_b")
+                F.col("star.lead.node").alias("node_a"),
+                F.col("star.lead.label").alias("label_a"),
+                F.col("star.n").alias("n_a"),
+                F.col("group").alias("group_b"),
+                F.col("n").alias("n_b"),
             )
-            found = stars.where(_fitting(percent)).distinct().join(sides[0], "node_a").join(sides[1], "group_b")
+            found = stars.where(_fitting(percent)).distinct().join(_side(active.select("group", "node", "label"), "b"), "group_b")
         else:
             short = [F.get("short", F.lit(i)).alias(f"s{i}") for i in range(SHORT_LONGS)]
-            named = labelled.join(active.select("node", *short), "node")
-            rest = postings.join(unsettled.select("shingle"), "shingle").join(named, "group").drop("group")
+            open_shingles = store(unsettled.select("shingle"), "shingle_unsettled")  # both sides of the join read it
+            rest = postings.join(open_shingles, "shingle").join(active.select("group", "node", "label", *short), "group").drop("group")
             differing = sum(F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(SHORT_LONGS))
             found = _side(rest, "a").join(
                 _side(rest, "b"),
@@ -268,18 +269,17 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
                 & _fitting(percent)
                 & _first_common(percent)
                 & _near(differing, percent),
-            )
+            ).select("node_a", "node_b", "label_a", "label_b").distinct()
         pairs = found.where("label_a <> label_b").select("node_a", "node_b", "label_a", "label_b")
         links = store(_verify(pairs, active, docs, size, percent), "shingle_links")
         if links.isEmpty():
             continue
         # links only join components found before, so it is their labels that are connected now
-        joined = connected_components(links).select(F.col("node").alias("label"), F.col("label").alias("least"))
-        labelled = store(
-            labelled.join(joined, "label", "left").select("group", "node", F.coalesce("least", "label").alias("label")),
-            "shingle_labels",
+        joined = connected_components(links, hops=1).select(F.col("node").alias("label"), F.col("label").alias("least"))
+        active = store(
+            active.join(joined, "label", "left").withColumn("label", F.coalesce("least", "label")).drop("least"), "shingle_labels"
         )
-    return _components(signed, nodes, labelled.select("node", "label"))
+    return _components(signed, nodes, active.select("node", "label"))
 
 
 def _components(signed: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Connected components of an edge list, as iterated Spark joins.
 
-Each round every node twice takes the smallest label among itself and its
-neighbours, then jumps to its label's label (shortcutting), which roughly
-halves the remaining distance per round.  Labels are materialized with
+Each round every node takes the smallest label among itself and its
+neighbours, twice unless told otherwise, then jumps to its label's label
+(shortcutting), which roughly halves the remaining distance per round.  Labels are materialized with
 ``materialize`` (a cached checkpoint) each round so that the lineage stays short and a lost
 executor only repeats one round.
 """
@@ -17,10 +17,13 @@ from ledgerguard.session import ensure_checkpoint_dir, materialize
 HOPS_PER_ROUND = 2
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, hops: int = HOPS_PER_ROUND) -> DataFrame:
     """``(node, label)`` for every node of ``edges`` (columns ``src``, ``dst``)
     and of ``nodes`` (column ``node``): the label is the smallest node of its
-    component.  Node values only need to be comparable."""
+    component.  Node values only need to be comparable.
+
+    ``hops`` is how often labels spread per round.  Each further hop doubles the
+    plan that the driver holds, so one is best where links mostly form stars."""
     ensure_checkpoint_dir(edges.sparkSession)
     both = (
         edges.select("src", "dst")
@@ -34,9 +37,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         all_nodes = all_nodes.union(nodes.select("node"))
     labels = all_nodes.distinct().withColumn("label", F.col("node")).transform(materialize)
     while True:
-        # Two hops of min-label propagation, then one shortcut, per checkpoint.
+        # The hops of min-label propagation, then one shortcut, per checkpoint.
         hooked = labels.select("node", "label", F.col("label").alias("_old"))
-        for _hop in range(HOPS_PER_ROUND):
+        for _hop in range(hops):
             spread = both.join(hooked.select(F.col("node").alias("src"), "label"), "src").select(
                 F.col("dst").alias("node"), "label", F.lit(None).alias("_old")
             )
@@ -52,7 +55,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
             "_old",
         ).transform(materialize)
         labels = jumped.select("node", "label")
-        if not jumped.filter(F.col("label") != F.col("_old")).limit(1).count():
+        if jumped.filter(F.col("label") != F.col("_old")).isEmpty():
             return labels
 
 

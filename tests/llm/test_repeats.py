@@ -87,6 +87,19 @@ def test_documents_with_repeated_or_missing_ids_are_told_apart(odd_docs):
     assert kept[3, "other text"] == 1 and kept[3, None] == 1 and kept[None, None] == 1 and kept[2, LINE.upper()] == 0
 
 
+def test_steps_of_the_near_copy_join_stay_small(families, monkeypatch):
+    """The driver plans each step anew while it runs, so the length of a plan is what its memory goes to."""
+    steps = []
+
+    def measured(df, name, write=ngram_join.store):
+        steps.append((df._jdf.queryExecution().optimizedPlan().toString().count("\n"), name))
+        return write(df, name)
+
+    monkeypatch.setattr(ngram_join, "store", measured)
+    ngram_join.link_documents(families)
+    assert max(steps) < (60, ""), steps
+
+
 def test_repeated_passages_equal_a_plain_search(docs):
     rows = docs.collect()
     words = [WORDS.findall(r.text or "") for r in rows]
